@@ -31,8 +31,9 @@ class SalesWarehouse:
     """Lazy bronze, silver and gold DataFrames over one snapshot of the extracts.
 
     ``source_dir`` holds the delivered extracts; when ``silver_root`` is given,
-    silver tables are read from ``<silver_root>/silver`` instead of being
-    cleansed on the fly.
+    bronze and silver tables are read from ``<silver_root>/bronze`` and
+    ``<silver_root>/silver`` instead of being derived on the fly, and when
+    ``gold_root`` is given the gold tables are read from ``<gold_root>/gold``.
     """
 
     def __init__(
@@ -42,12 +43,14 @@ class SalesWarehouse:
         as_of: dt.date | str | None = None,
         loaded_at: dt.datetime | None = None,
         silver_root: str | None = None,
+        gold_root: str | None = None,
     ) -> None:
         if source_dir is None and silver_root is None:
             raise ValueError("give the extracts folder or a warehouse root with silver tables")
         self.spark = spark
         self.source_dir = source_dir
         self.silver_root = silver_root
+        self.gold_root = gold_root
         self.as_of = default_as_of(as_of)
         self.loaded_at = loaded_at or dt.datetime.now().replace(microsecond=0)
 
@@ -89,22 +92,32 @@ class SalesWarehouse:
 
     @cached_property
     def dim_customers(self) -> DataFrame:
+        if self.gold_root is not None:
+            return read_table(self.spark, self.gold_root, "gold", "dim_customers")
         return gold.dim_customers(self.customers, self.demographics, self.locations)
 
     @cached_property
     def dim_products(self) -> DataFrame:
+        if self.gold_root is not None:
+            return read_table(self.spark, self.gold_root, "gold", "dim_products")
         return gold.dim_products(self.products, self.categories)
 
     @cached_property
     def fact_sales(self) -> DataFrame:
+        if self.gold_root is not None:
+            return read_table(self.spark, self.gold_root, "gold", "fact_sales")
         return gold.fact_sales(self.sales, self.dim_products, self.dim_customers)
 
     @cached_property
     def report_customers(self) -> DataFrame:
+        if self.gold_root is not None:
+            return read_table(self.spark, self.gold_root, "gold", "report_customers")
         return gold.report_customers(self.fact_sales, self.dim_customers, self.as_of)
 
     @cached_property
     def report_products(self) -> DataFrame:
+        if self.gold_root is not None:
+            return read_table(self.spark, self.gold_root, "gold", "report_products")
         return gold.report_products(self.fact_sales, self.dim_products, self.as_of)
 
     def gold(self, name: str) -> DataFrame:

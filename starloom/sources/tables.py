@@ -47,9 +47,11 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def add_load_timestamp(df: DataFrame, loaded_at: dt.datetime, name: str = "dwh_create_date") -> DataFrame:
-    """Stamp every row with one load time, fixed for the whole run."""
-    return df.withColumn(name, F.lit(loaded_at).cast("timestamp_ntz"))
+def add_load_timestamp(df: DataFrame, loaded_at: dt.datetime | Column, name: str = "dwh_create_date") -> DataFrame:
+    """Stamp every row with its load time: a fixed time for a whole batch run,
+    or an expression such as the micro-batch time of a stream."""
+    value = loaded_at if isinstance(loaded_at, Column) else F.lit(loaded_at)
+    return df.withColumn(name, value.cast("timestamp_ntz"))
 
 
 def retype_column(df: DataFrame, column: str, to_type: str | Column) -> DataFrame:
