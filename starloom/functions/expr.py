@@ -54,6 +54,17 @@ def concat_nullsafe(*parts: ColumnOrName) -> Column:
     return F.concat(*[F.coalesce(_col(p), F.lit("")) for p in parts])
 
 
+def calendar_date(y: Column, m: Column, d: Column) -> Column:
+    """The date ``y-m-d`` when it names a real calendar day (years 1-9999), else NULL.
+
+    Built from integer arithmetic rather than text parsing, which keeps it in
+    generated code and several times faster than a formatter.
+    """
+    month_ok = y.between(1, 9999) & m.between(1, 12)
+    last = F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))
+    return F.when(month_ok, F.when(d.between(1, last), F.make_date(y, m, d)))
+
+
 def parse_int_date(c: ColumnOrName) -> Column:
     """A ``yyyyMMdd`` integer to a date.
 
@@ -61,19 +72,17 @@ def parse_int_date(c: ColumnOrName) -> Column:
     date; 0, NULL, negatives, other lengths and impossible days give NULL.
     """
     c = _col(c)
-    return F.when(
-        c.between(10000000, 99999999),
-        F.try_to_date(c.cast("string"), "yyyyMMdd"),
-    )
+    y = F.call_function("div", c, F.lit(10000))
+    m = F.pmod(F.call_function("div", c, F.lit(100)), F.lit(100))
+    d = F.pmod(c, F.lit(100))
+    return F.when(c.between(10000000, 99999999), calendar_date(y, m, d))
 
 
 def parse_iso_date(c: ColumnOrName) -> Column:
     """ISO ``yyyy-MM-dd`` text (outer spaces ignored) to a date, else NULL."""
     t = F.trim(_col(c))
-    return F.when(
-        t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-        F.try_to_date(t, "yyyy-MM-dd"),
-    )
+    y, m, d = (F.substring(t, start, n).cast("int") for start, n in ((1, 4), (6, 2), (9, 2)))
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), calendar_date(y, m, d))
 
 
 def decode(
