@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -54,16 +55,29 @@ def _record(spark: SparkSession, root: str, layer: str, rows: list[tuple], error
 
 
 def _run_tables(spark: SparkSession, root: str, layer: str, jobs: dict[str, Callable[[], DataFrame]]) -> list[tuple]:
-    audit: list[tuple] = []
-    for name, build in jobs.items():
+    """Write the independent tables of one layer as concurrent Spark jobs.
+
+    Tables of one layer never read each other, so their jobs share the
+    cluster at once.  Every table's outcome is audited; if any failed, the
+    audit is recorded with the first error and the load raises.
+    """
+
+    def one(name: str) -> tuple:
         start = time.monotonic()
         try:
-            n = write_counted(build(), table_path(root, layer, name))
+            n = write_counted(jobs[name](), table_path(root, layer, name))
+            return (name, n, round(time.monotonic() - start, 3)), None
         except Exception as exc:
-            audit.append((name, None, round(time.monotonic() - start, 3)))
-            _record(spark, root, layer, audit, f"{type(exc).__name__}: {exc}")
-            raise LoadError(f"{layer} load of {name} failed: {exc}", audit) from exc
-        audit.append((name, n, round(time.monotonic() - start, 3)))
+            return (name, None, round(time.monotonic() - start, 3)), exc
+
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+        results = list(pool.map(one, list(jobs)))
+    audit = [row for row, _ in results]
+    errors = [(row[0], exc) for row, exc in results if exc is not None]
+    if errors:
+        name, exc = errors[0]
+        _record(spark, root, layer, audit, f"{name}: {type(exc).__name__}: {exc}")
+        raise LoadError(f"{layer} load of {name} failed: {exc}", audit) from exc
     _record(spark, root, layer, audit, None)
     return audit
 
@@ -96,14 +110,17 @@ def build_gold_tables(spark: SparkSession, root: str, as_of: dt.date) -> list[tu
     def gold_read(name: str) -> DataFrame:
         return read_table(spark, root, "gold", name)
 
-    jobs: dict[str, Callable[[], DataFrame]] = {
-        "dim_customers": lambda: w.dim_customers,
-        "dim_products": lambda: w.dim_products,
-        "fact_sales": lambda: _gold_fact(w, gold_read),
-        "report_customers": lambda: _gold_report(w, gold_read, "customers"),
-        "report_products": lambda: _gold_report(w, gold_read, "products"),
-    }
-    audit = _run_tables(spark, root, "gold", jobs)
+    stages: list[dict[str, Callable[[], DataFrame]]] = [
+        {"dim_customers": lambda: w.dim_customers, "dim_products": lambda: w.dim_products},
+        {"fact_sales": lambda: _gold_fact(w, gold_read)},
+        {
+            "report_customers": lambda: _gold_report(w, gold_read, "customers"),
+            "report_products": lambda: _gold_report(w, gold_read, "products"),
+        },
+    ]
+    audit: list[tuple] = []
+    for jobs in stages:
+        audit += _run_tables(spark, root, "gold", jobs)
     return [(name, n) for name, n, _ in audit]
 
 

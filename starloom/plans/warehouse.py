@@ -9,6 +9,7 @@ reports and every query on one object share one numbering.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,10 +103,18 @@ class SalesWarehouse:
             return read_table(self.spark, self.gold_root, "gold", "dim_products")
         return gold.dim_products(self.products, self.categories)
 
+    def prepare_dimensions(self) -> None:
+        """Build both dimensions as concurrent Spark jobs (each numbers its keys with a checkpoint)."""
+        if self.gold_root is not None:
+            return
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            list(pool.map(lambda name: getattr(self, name), ["dim_customers", "dim_products"]))
+
     @cached_property
     def fact_sales(self) -> DataFrame:
         if self.gold_root is not None:
             return read_table(self.spark, self.gold_root, "gold", "fact_sales")
+        self.prepare_dimensions()
         return gold.fact_sales(self.sales, self.dim_products, self.dim_customers)
 
     @cached_property

@@ -34,7 +34,7 @@ def test_failed_load_is_recorded_then_raised(spark, scratch):
     with pytest.raises(loads.LoadError) as err:
         loads.load_bronze_tables(spark, f"{scratch}/no-such-folder", scratch)
     assert err.value.audit[0][1] is None
-    assert spark.read.parquet(f"{scratch}/audit/loads").filter(F.col("error").isNotNull()).count() == 1
+    assert spark.read.parquet(f"{scratch}/audit/loads").filter(F.col("error").isNotNull()).count() == 6
 
 
 def deliver_sales(spark, rows, folder):
