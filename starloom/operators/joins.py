@@ -43,15 +43,14 @@ def row_count_at_most(df: DataFrame, bound: int) -> bool:
 def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, limit: int = MAX_HOT_KEYS) -> list:
     """Non-NULL key values holding more than ``share`` of the rows.
 
-    Counting is a partial aggregate, and at most ``limit`` values reach the
+    One query: key counts are a partial aggregate, the total is a scalar
+    subquery over the same counts, and at most ``limit`` values reach the
     driver (a top-k), so the list is bounded whatever the data.
     """
     counted = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counted.agg(F.sum("_n")).first()[0] or 0
-    if total == 0:
-        return []
+    total = counted.select(F.sum("_n")).scalar()
     top = (
-        counted.filter(F.col(key).isNotNull() & (F.col("_n") > F.lit(share * total)))
+        counted.filter(F.col(key).isNotNull() & (F.col("_n") > total * F.lit(share)))
         .orderBy(F.col("_n").desc())
         .limit(limit)
         .collect()
