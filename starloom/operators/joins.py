@@ -66,13 +66,17 @@ def left_lookup(
     extra: Callable[[DataFrame, DataFrame], Column] | None = None,
     broadcast_rows: int = BROADCAST_ROWS,
     salt_buckets: int = SALT_BUCKETS,
+    lookup_rows: int | None = None,
 ) -> DataFrame:
     """Left join ``big`` to ``lookup`` on ``big_key == lookup_key`` (plus ``extra``).
 
     Every ``big`` row is kept; several matches multiply it.  The lookup's key
-    column is dropped from the output.
+    column is dropped from the output.  ``lookup_rows`` is the lookup's row
+    count when it is already known; otherwise it is checked with a bounded
+    count.
     """
-    if row_count_at_most(lookup, broadcast_rows):
+    small_enough = lookup_rows <= broadcast_rows if lookup_rows is not None else row_count_at_most(lookup, broadcast_rows)
+    if small_enough:
         small = F.broadcast(lookup)
         cond = big[big_key] == small[lookup_key]
         if extra is not None:

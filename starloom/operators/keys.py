@@ -3,17 +3,17 @@
 A global ``row_number()`` moves every row to one task.  Here the rows are
 range-partitioned on the key order, sorted inside each partition and
 checkpointed, which pins the partition boundaries.  Counting rows per
-partition gives a table with one row per partition; its running sum is the
-offset of each partition, and the key is that offset plus the row's position
-inside its partition.  The offset table is bounded by the partition count, so
-broadcasting it is always safe.
+partition gives one row per partition; their running sum is the offset of
+each partition, and the key is that offset plus the row's position inside its
+partition.  The offset table is bounded by the partition count, so bringing
+it to the driver and broadcasting it back is always safe.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.session import checkpoint_dir
@@ -39,7 +39,23 @@ def add_surrogate_key(
     break ties), otherwise equal rows get their keys in an arbitrary order.
     The new key column is placed first.
     """
-    checkpoint_dir(df.sparkSession)
+    return keyed_with_count(df, name, order_by, partitions)[0]
+
+
+def keyed_with_count(
+    df: DataFrame,
+    name: str,
+    order_by: Sequence[Column],
+    partitions: int | None = None,
+) -> tuple[DataFrame, int]:
+    """``add_surrogate_key`` that also returns the number of rows.
+
+    The per-partition counts (one row per partition, so bounded by the
+    partition count) come to the driver, where their running sum gives each
+    partition's offset; the offsets go back as a small broadcast table.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
     n = partitions or _default_partitions(df)
     cols = df.columns
     ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
@@ -48,14 +64,15 @@ def add_surrogate_key(
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_pos"),
     ).checkpoint(eager=True)
-    counts = tagged.groupBy("_part").agg(
-        F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first")
-    )
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_part",
-        "_first",
-        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
+    counts = sorted(
+        (r["_part"], r["_rows"], r["_first"])
+        for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first")).collect()
     )
+    offsets, running = [], 0
+    for part, rows, first in counts:
+        offsets.append((part, first, running))
+        running += rows
+    table = spark.createDataFrame(offsets, "_part int, _first long, _offset long")
     key = (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long")
-    return tagged.join(F.broadcast(offsets), "_part").select(key.alias(name), *cols)
+    keyed = tagged.join(F.broadcast(table), "_part").select(key.alias(name), *cols)
+    return keyed, running

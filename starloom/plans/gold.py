@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starloom.functions.expr import concat_nullsafe, int_div, month_gap, year_gap
 from starloom.operators.cleanse import current_rows, prefer_source
 from starloom.operators.joins import left_lookup
-from starloom.operators.keys import add_surrogate_key
+from starloom.operators.keys import keyed_with_count
 from starloom.operators.segments import band, band_from_top, spending_segment
 from starloom.plans import rules
 
@@ -34,6 +34,11 @@ def customer_enrichment(customers: DataFrame, demographics: DataFrame, locations
 
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """Customer dimension with a dense key in order of id, birthdate, country, gender."""
+    return customer_dimension(customers, demographics, locations)[0]
+
+
+def customer_dimension(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> tuple[DataFrame, int]:
+    """The customer dimension and its row count."""
     joined = customer_enrichment(customers, demographics, locations)
     rows = joined.select(
         F.col("cst_id").alias("customer_id"),
@@ -51,11 +56,16 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
         for c in ["customer_id", "birthdate", "country", "gender", "customer_number",
                   "first_name", "last_name", "marital_status", "create_date"]
     ]
-    return add_surrogate_key(rows, "customer_key", order)
+    return keyed_with_count(rows, "customer_key", order)
 
 
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Product dimension over current versions, keyed in order of start date and number."""
+    return product_dimension(products, categories)[0]
+
+
+def product_dimension(products: DataFrame, categories: DataFrame) -> tuple[DataFrame, int]:
+    """The product dimension and its row count."""
     current = current_rows(products, "prd_end_dt")
     cats = categories.select(
         F.col("id").alias("_cat_id"), F.col("cat"), F.col("subcat"), F.col("maintenance")
@@ -78,15 +88,24 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         for c in ["start_date", "product_number", "product_id", "category", "subcategory", "maintenance",
                   "product_name", "category_id", "cost", "product_line"]
     ]
-    return add_surrogate_key(rows, "product_key", order)
+    return keyed_with_count(rows, "product_key", order)
+
 
+def fact_sales(
+    sales: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    product_rows: int | None = None,
+    customer_rows: int | None = None,
+) -> DataFrame:
+    """Every sales line with the surrogate keys of its current product and its customer.
 
-def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Every sales line with the surrogate keys of its current product and its customer."""
+    The dimension row counts, when known, decide between broadcasting a key
+    map and a salted shuffle without another pass over the dimension."""
     prod = products.select(F.col("product_number").alias("_pn"), F.col("product_key"))
     cust = customers.select(F.col("customer_id").alias("_cid"), F.col("customer_key"))
-    f = left_lookup(sales, prod, "sls_prd_key", "_pn")
-    f = left_lookup(f, cust, "sls_cust_id", "_cid")
+    f = left_lookup(sales, prod, "sls_prd_key", "_pn", lookup_rows=product_rows)
+    f = left_lookup(f, cust, "sls_cust_id", "_cid", lookup_rows=customer_rows)
     return f.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("product_key"),

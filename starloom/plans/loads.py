@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from starloom.plans import checks
+from starloom.plans import checks, gold
 from starloom.plans.silver import SILVER_JOBS
 from starloom.plans.warehouse import GOLD_TABLES, SalesWarehouse, default_as_of
 from starloom.session import warehouse_root
 from starloom.sources.schemas import TABLE_NAMES
-from starloom.sources.tables import read_extract, read_table, table_path
+from starloom.sources.tables import publish_view, read_extract, read_table, table_path
 
 AUDIT_SCHEMA = StructType([
     StructField("table_name", StringType()),
@@ -103,36 +103,31 @@ def build_gold_tables(spark: SparkSession, root: str, as_of: dt.date) -> list[tu
 
     The dimensions are written first and read back, the fact is built from
     the written dimensions, and the reports from the written fact, so every
-    gold table shares one set of surrogate keys.
+    gold table shares one set of surrogate keys.  The published tables are
+    also registered as temporary views under their own names for SQL users.
     """
     w = SalesWarehouse(spark, as_of=as_of, silver_root=root)
 
     def gold_read(name: str) -> DataFrame:
         return read_table(spark, root, "gold", name)
 
-    stages: list[dict[str, Callable[[], DataFrame]]] = [
-        {"dim_customers": lambda: w.dim_customers, "dim_products": lambda: w.dim_products},
-        {"fact_sales": lambda: _gold_fact(w, gold_read)},
-        {
-            "report_customers": lambda: _gold_report(w, gold_read, "customers"),
-            "report_products": lambda: _gold_report(w, gold_read, "products"),
-        },
-    ]
-    audit: list[tuple] = []
-    for jobs in stages:
-        audit += _run_tables(spark, root, "gold", jobs)
+    audit = _run_tables(spark, root, "gold", {"dim_customers": lambda: w.dim_customers, "dim_products": lambda: w.dim_products})
+    rows = {name: n for name, n, _ in audit}
+    audit += _run_tables(spark, root, "gold", {
+        "fact_sales": lambda: gold.fact_sales(
+            w.sales, gold_read("dim_products"), gold_read("dim_customers"), rows["dim_products"], rows["dim_customers"]
+        )
+    })
+    audit += _run_tables(spark, root, "gold", {
+        "report_customers": lambda: _gold_report(w, gold_read, "customers"),
+        "report_products": lambda: _gold_report(w, gold_read, "products"),
+    })
+    for name in GOLD_TABLES:
+        publish_view(gold_read(name), name)
     return [(name, n) for name, n, _ in audit]
 
 
-def _gold_fact(w: SalesWarehouse, read) -> DataFrame:
-    from starloom.plans import gold
-
-    return gold.fact_sales(w.sales, read("dim_products"), read("dim_customers"))
-
-
 def _gold_report(w: SalesWarehouse, read, which: str) -> DataFrame:
-    from starloom.plans import gold
-
     if which == "customers":
         return gold.report_customers(read("fact_sales"), read("dim_customers"), w.as_of)
     return gold.report_products(read("fact_sales"), read("dim_products"), w.as_of)

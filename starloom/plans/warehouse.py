@@ -54,6 +54,7 @@ class SalesWarehouse:
         self.gold_root = gold_root
         self.as_of = default_as_of(as_of)
         self.loaded_at = loaded_at or dt.datetime.now().replace(microsecond=0)
+        self.dimension_rows: dict[str, int] = {}
 
     def raw(self, name: str) -> DataFrame:
         """A delivered extract with its declared schema."""
@@ -95,13 +96,17 @@ class SalesWarehouse:
     def dim_customers(self) -> DataFrame:
         if self.gold_root is not None:
             return read_table(self.spark, self.gold_root, "gold", "dim_customers")
-        return gold.dim_customers(self.customers, self.demographics, self.locations)
+        dim, self.dimension_rows["dim_customers"] = gold.customer_dimension(
+            self.customers, self.demographics, self.locations
+        )
+        return dim
 
     @cached_property
     def dim_products(self) -> DataFrame:
         if self.gold_root is not None:
             return read_table(self.spark, self.gold_root, "gold", "dim_products")
-        return gold.dim_products(self.products, self.categories)
+        dim, self.dimension_rows["dim_products"] = gold.product_dimension(self.products, self.categories)
+        return dim
 
     def prepare_dimensions(self) -> None:
         """Build both dimensions as concurrent Spark jobs (each numbers its keys with a checkpoint)."""
@@ -115,7 +120,13 @@ class SalesWarehouse:
         if self.gold_root is not None:
             return read_table(self.spark, self.gold_root, "gold", "fact_sales")
         self.prepare_dimensions()
-        return gold.fact_sales(self.sales, self.dim_products, self.dim_customers)
+        return gold.fact_sales(
+            self.sales,
+            self.dim_products,
+            self.dim_customers,
+            self.dimension_rows.get("dim_products"),
+            self.dimension_rows.get("dim_customers"),
+        )
 
     @cached_property
     def report_customers(self) -> DataFrame:

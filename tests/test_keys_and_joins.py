@@ -63,3 +63,16 @@ def test_missing_keys_skips_null_child_and_null_parent(spark):
     parent = spark.createDataFrame([(1,), (None,)], "p int")
     got = sorted((r.missing_key, r.rows) for r in missing_keys(child, parent, "k", "p").collect())
     assert got == [(2, 2), (5, 1)]
+
+
+def test_reports_do_not_depend_on_partition_count(spark, data_dir):
+    from starloom.plans.warehouse import SalesWarehouse
+    from tests.test_reference_sql import bag
+
+    results = []
+    for parts in ("3", "17"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        w = SalesWarehouse(spark, f"{data_dir}/odd", "2025-01-01")
+        results.append(bag(w.report_customers.collect()))
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1]
