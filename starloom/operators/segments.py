@@ -8,14 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def band(value: Column | str, bands: Sequence[tuple[float, str, bool]], default: str) -> Column:
+def band(
+    value: Column | str, bands: Sequence[tuple[float, str, bool]], default: str, null_label: str | None = None
+) -> Column:
     """Label by ascending upper bounds: ``(bound, label, inclusive)``.
 
     A value below the bound (or equal, when inclusive) takes the label; the
-    first match wins, and anything else, NULL included, takes ``default``.
+    first match wins, and anything else takes ``default``.  NULL takes
+    ``null_label`` when given, else ``default`` as well.
     """
     v = F.col(value) if isinstance(value, str) else value
-    expr = None
+    expr = F.when(v.isNull(), F.lit(null_label)) if null_label is not None else None
     for bound, label, inclusive in bands:
         cond = v <= F.lit(bound) if inclusive else v < F.lit(bound)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))

@@ -282,6 +282,14 @@ def product_month_over_month(spark, source_dir, as_of=None, *, warehouse=None) -
     return out.select("order_month", "product_name", "current_sales", "pm_sales", "diff_pm", "pm_change")
 
 
+def sales_month_over_month(spark, source_dir, as_of=None, *, warehouse=None) -> DataFrame:
+    """All sales per calendar month against the previous month with sales."""
+    months = _monthly_sales(_wh(spark, source_dir, as_of, warehouse)).withColumnRenamed("order_date", "order_month")
+    months = months.withColumnRenamed("total_sales", "current_sales")
+    out = trends.period_over_period(months, [], "order_month", "current_sales", "pm")
+    return out.select("order_month", "current_sales", "pm_sales", "diff_pm", "pm_change")
+
+
 def category_year_over_year(spark, source_dir, as_of=None, *, warehouse=None) -> DataFrame:
     """Each category's yearly sales against its previous year with sales."""
     w = _wh(spark, source_dir, as_of, warehouse)

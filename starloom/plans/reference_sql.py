@@ -204,6 +204,13 @@ FROM (
   FROM (SELECT date_trunc('month', f.order_date)::DATE AS order_month, p.product_name, sum(f.sales_amount)::BIGINT AS current_sales
         FROM dated f LEFT JOIN dim_products p ON f.product_key = p.product_key GROUP BY 1, 2) y) z
 """)
+SALES_MONTH_OVER_MONTH_SQL = _q("""
+SELECT order_month, current_sales, pm_sales, current_sales - pm_sales AS diff_pm,
+  CASE WHEN current_sales - pm_sales > 0 THEN 'Increase' WHEN current_sales - pm_sales < 0 THEN 'Decrease' ELSE 'No Change' END AS pm_change
+FROM (SELECT order_month, current_sales, lag(current_sales) OVER (ORDER BY order_month) AS pm_sales
+      FROM (SELECT date_trunc('month', order_date)::DATE AS order_month, sum(sales_amount)::BIGINT AS current_sales
+            FROM dated GROUP BY 1) m) z
+""")
 CATEGORY_YEAR_OVER_YEAR_SQL = _q("""
 SELECT category, order_year, current_sales, py_sales, current_sales - py_sales AS diff_py,
   CASE WHEN current_sales - py_sales > 0 THEN 'Increase' WHEN current_sales - py_sales < 0 THEN 'Decrease' ELSE 'No Change' END AS py_change
@@ -214,7 +221,7 @@ FROM (
         FROM dated f LEFT JOIN dim_products p ON f.product_key = p.product_key GROUP BY 1, 2) y) z
 """)
 CATEGORY_SHARE_OF_SALES_SQL = _q("""
-SELECT category, total_sales, overall_sales, h / 100.0 AS share,
+SELECT category, total_sales, overall_sales, (h / 100.0)::DOUBLE AS share,
   CASE WHEN h IS NULL THEN NULL ELSE
     (CASE WHEN h < 0 THEN '-' ELSE '' END) || (abs(h) // 100)::VARCHAR ||
     (CASE WHEN abs(h) % 100 = 0 THEN '' WHEN abs(h) % 10 = 0 THEN '.' || ((abs(h) % 100) // 10)::VARCHAR
@@ -557,6 +564,7 @@ def reference_sql() -> dict[str, str]:
         "product_yearly_performance": PRODUCT_YEARLY_PERFORMANCE_SQL,
         "product_month_over_month": PRODUCT_MONTH_OVER_MONTH_SQL,
         "category_year_over_year": CATEGORY_YEAR_OVER_YEAR_SQL,
+        "sales_month_over_month": SALES_MONTH_OVER_MONTH_SQL,
         "category_share_of_sales": CATEGORY_SHARE_OF_SALES_SQL,
         "distinct_countries": DISTINCT_COUNTRIES_SQL,
         "category_hierarchy": CATEGORY_HIERARCHY_SQL,

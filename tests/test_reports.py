@@ -72,3 +72,9 @@ def test_running_totals(spark):
     plain = [r.r for r in trends.running_total(months, "m", "s", "r").orderBy("m").collect()]
     reset = [r.r for r in trends.running_total(months, "m", "s", "r", reset=F.year("m")).orderBy("m").collect()]
     assert plain == [1, 3, 7] and reset == [1, 3, 4]
+
+
+def test_band_null_label(spark):
+    ages = spark.createDataFrame([(19,), (None,)], "a int")
+    got = [r[0] for r in ages.select(band("a", rules.AGE_BANDS, rules.AGE_BAND_DEFAULT, null_label="Unknown")).collect()]
+    assert got == ["Under 20", "Unknown"]
