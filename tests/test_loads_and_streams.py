@@ -100,3 +100,16 @@ def test_csv_reader_binds_by_position_and_fails_on_bad_lines(spark, scratch):
         f.write("a,b,c,d,e,f,g\r\n1,CN1,x,y,S,M,2001-01-01,extra\r\n")
     with pytest.raises(Exception):
         read_source_csv(spark, f"{scratch}/bad.csv", BRONZE_SCHEMAS["crm_cust_info"]).collect()
+
+
+def test_analytics_over_published_gold_equal_the_lazy_build(spark, data_dir, scratch):
+    from starloom.plans import analytics
+    from starloom.plans.warehouse import SalesWarehouse
+    from tests.test_reference_sql import bag
+
+    src = f"{data_dir}/sf0.001"
+    loads.refresh_warehouse(spark, src, scratch, AS_OF)
+    published = SalesWarehouse(spark, as_of=AS_OF, silver_root=scratch, gold_root=scratch)
+    lazy = SalesWarehouse(spark, src, AS_OF)
+    for job in (analytics.product_yearly_performance, analytics.customer_segments, analytics.kpi_summary):
+        assert bag(job(spark, None, warehouse=published).collect()) == bag(job(spark, None, warehouse=lazy).collect())
