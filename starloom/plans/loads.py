@@ -168,9 +168,13 @@ def load_bronze(spark: SparkSession, source_dir: str, root: str | None = None) -
 
 
 def load_silver(spark: SparkSession, source_dir: str, as_of=None, root: str | None = None) -> DataFrame:
-    """Rebuild the six silver tables from bronze (bronze is loaded first when absent)."""
+    """Rebuild the six silver tables from bronze.
+
+    Bronze is reloaded from the extracts first, so silver always reflects the
+    extracts as they are now; the returned audit rows are those of silver.
+    """
     root = _root(spark, source_dir, root)
-    _ensure_layer(spark, source_dir, root, "bronze")
+    load_bronze_tables(spark, source_dir, root)
     audit = load_silver_tables(spark, root, default_as_of(as_of))
     return spark.createDataFrame(audit, AUDIT_SCHEMA)
 
@@ -207,17 +211,6 @@ def table_inventory(spark: SparkSession, source_dir: str, as_of=None, root: str
     return out
 
 
-def _ensure_layer(spark: SparkSession, source_dir: str, root: str, layer: str) -> None:
-    try:
-        for name in TABLE_NAMES:
-            read_table(spark, root, layer, name).schema
-    except Exception:
-        if layer == "bronze":
-            load_bronze_tables(spark, source_dir, root)
-        else:
-            raise
-
-
 def run_silver_checks(spark: SparkSession, source_dir: str, as_of=None, root: str | None = None) -> DataFrame:
     """Run the silver suite over freshly cleansed tables; results are written under the root."""
     root = _root(spark, source_dir, root)
@@ -240,46 +233,40 @@ def _publish(spark: SparkSession, source_dir: str, layer: str, name: str, df: Da
     return spark.read.parquet(path)
 
 
-def publish_silver_table(name: str):
-    """An entry point that cleanses one extract and replaces its silver table."""
-
-    def job(spark: SparkSession, source_dir: str, as_of=None, root: str | None = None) -> DataFrame:
-        w = SalesWarehouse(spark, source_dir, as_of)
-        return _publish(spark, source_dir, "silver", name, w.silver(name), root)
-
-    job.__name__ = f"publish_silver_{name}"
-    job.__doc__ = f"Cleanse the {name} extract and replace the silver table {name}."
-    return job
+def _publish_silver(spark, source_dir, as_of, root, name: str) -> DataFrame:
+    """Cleanse one extract and replace its silver table."""
+    w = SalesWarehouse(spark, source_dir, as_of)
+    return _publish(spark, source_dir, "silver", name, w.silver(name), root)
 
 
 def publish_clean_customers(spark, source_dir, as_of=None, root=None) -> DataFrame:
     """Silver customers: one cleansed record per id, replacing the earlier table."""
-    return publish_silver_table("crm_cust_info")(spark, source_dir, as_of, root)
+    return _publish_silver(spark, source_dir, as_of, root, "crm_cust_info")
 
 
 def publish_clean_products(spark, source_dir, as_of=None, root=None) -> DataFrame:
     """Silver product versions with rebuilt validity ranges, replacing the earlier table."""
-    return publish_silver_table("crm_prd_info")(spark, source_dir, as_of, root)
+    return _publish_silver(spark, source_dir, as_of, root, "crm_prd_info")
 
 
 def publish_clean_sales(spark, source_dir, as_of=None, root=None) -> DataFrame:
     """Silver sales lines with parsed dates and repaired measures, replacing the earlier table."""
-    return publish_silver_table("crm_sales_details")(spark, source_dir, as_of, root)
+    return _publish_silver(spark, source_dir, as_of, root, "crm_sales_details")
 
 
 def publish_clean_demographics(spark, source_dir, as_of=None, root=None) -> DataFrame:
     """Silver ERP demographics, replacing the earlier table."""
-    return publish_silver_table("erp_cust_az12")(spark, source_dir, as_of, root)
+    return _publish_silver(spark, source_dir, as_of, root, "erp_cust_az12")
 
 
 def publish_clean_locations(spark, source_dir, as_of=None, root=None) -> DataFrame:
     """Silver ERP locations, replacing the earlier table."""
-    return publish_silver_table("erp_loc_a101")(spark, source_dir, as_of, root)
+    return _publish_silver(spark, source_dir, as_of, root, "erp_loc_a101")
 
 
 def publish_clean_categories(spark, source_dir, as_of=None, root=None) -> DataFrame:
     """Silver ERP categories, replacing the earlier table."""
-    return publish_silver_table("erp_px_cat_g1v2")(spark, source_dir, as_of, root)
+    return _publish_silver(spark, source_dir, as_of, root, "erp_px_cat_g1v2")
 
 
 def _publish_gold(spark, source_dir, as_of, root, name: str) -> DataFrame:
