@@ -27,11 +27,15 @@ SALT_BUCKETS = 32
 MAX_HOT_KEYS = 100
 
 
-def enrich(master: DataFrame, lookups: Sequence[tuple[DataFrame, Column | str | list[str]]]) -> DataFrame:
-    """Left-join each lookup to the master in turn; a repeated lookup key fans out."""
+def enrich(master: DataFrame, lookups: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
+    """Left-join each ``(lookup, master_key, lookup_key)`` to the master in turn.
+
+    Every master row is kept and a repeated lookup key fans out; each step is
+    a ``left_lookup`` (size-checked broadcast or salted shuffle).
+    """
     out = master
-    for lookup, on in lookups:
-        out = out.join(lookup, on, "left")
+    for lookup, master_key, lookup_key in lookups:
+        out = left_lookup(out, lookup, master_key, lookup_key)
     return out
 
 

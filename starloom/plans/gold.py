@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.expr import concat_nullsafe, int_div, month_gap, year_gap
-from starloom.operators.cleanse import current_rows, prefer_source
-from starloom.operators.joins import left_lookup
+from starloom.operators.cleanse import current_rows, prefer_source, rename_columns
+from starloom.operators.joins import enrich, left_lookup
 from starloom.operators.keys import keyed_with_count
 from starloom.operators.segments import band, band_from_top, spending_segment
 from starloom.plans import rules
@@ -28,8 +28,7 @@ def customer_enrichment(customers: DataFrame, demographics: DataFrame, locations
     exact customer number; k and m matches give max(k,1)*max(m,1) rows."""
     demo = demographics.select(F.col("cid").alias("_demo_cid"), F.col("bdate"), F.col("gen").alias("_erp_gen"))
     loc = locations.select(F.col("cid").alias("_loc_cid"), F.col("cntry"))
-    joined = left_lookup(customers, demo, "cst_key", "_demo_cid")
-    return left_lookup(joined, loc, "cst_key", "_loc_cid")
+    return enrich(customers, [(demo, "cst_key", "_demo_cid"), (loc, "cst_key", "_loc_cid")])
 
 
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
@@ -70,7 +69,7 @@ def product_dimension(products: DataFrame, categories: DataFrame) -> tuple[DataF
     cats = categories.select(
         F.col("id").alias("_cat_id"), F.col("cat"), F.col("subcat"), F.col("maintenance")
     )
-    joined = left_lookup(current, cats, "cat_id", "_cat_id")
+    joined = enrich(current, [(cats, "cat_id", "_cat_id")])
     rows = joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
@@ -106,17 +105,17 @@ def fact_sales(
     cust = customers.select(F.col("customer_id").alias("_cid"), F.col("customer_key"))
     f = left_lookup(sales, prod, "sls_prd_key", "_pn", lookup_rows=product_rows)
     f = left_lookup(f, cust, "sls_cust_id", "_cid", lookup_rows=customer_rows)
-    return f.select(
-        F.col("sls_ord_num").alias("order_number"),
-        F.col("product_key"),
-        F.col("customer_key"),
-        F.col("sls_order_dt").alias("order_date"),
-        F.col("sls_ship_dt").alias("shipping_date"),
-        F.col("sls_due_dt").alias("due_date"),
-        F.col("sls_sales").alias("sales_amount"),
-        F.col("sls_quantity").alias("quantity"),
-        F.col("sls_price").alias("price"),
-    )
+    return rename_columns(f, {
+        "sls_ord_num": "order_number",
+        "product_key": "product_key",
+        "customer_key": "customer_key",
+        "sls_order_dt": "order_date",
+        "sls_ship_dt": "shipping_date",
+        "sls_due_dt": "due_date",
+        "sls_sales": "sales_amount",
+        "sls_quantity": "quantity",
+        "sls_price": "price",
+    })
 
 
 def customer_totals(fact: DataFrame, dated_only: bool = True) -> DataFrame:
