@@ -110,6 +110,17 @@ def check_unique(df: DataFrame, key: str, count_name: str = "duplicate_count") -
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(count_name)).filter(F.col(count_name) > 1)
 
 
+def check_missing(df: DataFrame, col: str, sentinels: Sequence[str] = ("n/a",)) -> DataFrame:
+    """Rows whose value is NULL or one of the unknown markers."""
+    c = F.col(col)
+    return df.filter(c.isNull() | c.isin(*sentinels)) if sentinels else df.filter(c.isNull())
+
+
+def source_conflicts(df: DataFrame, a: str, b: str) -> DataFrame:
+    """Distinct pairs of one attribute as two source systems give it, with row counts."""
+    return df.groupBy(a, b).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def missing_counts(df: DataFrame, cols: Sequence[str], table: str, sentinel: str = "n/a") -> DataFrame:
     """Per column: rows that are NULL or equal to ``sentinel``, and all rows (one scan)."""
     aggs = [F.count(F.lit(1)).alias("_total")]

@@ -406,7 +406,9 @@ def gender_source_conflicts(spark, source_dir, as_of=None, *, warehouse=None) ->
     w = _wh(spark, source_dir, as_of, warehouse)
     demo = w.demographics.select(F.col("cid").alias("_cid"), F.col("gen").alias("erp_gender"))
     joined = left_lookup(w.customers.select("cst_key", F.col("cst_gndr").alias("crm_gender")), demo, "cst_key", "_cid")
-    return joined.groupBy("crm_gender", "erp_gender").agg(F.count(F.lit(1)).alias("rows")).select(
+    from starloom.operators.quality import source_conflicts
+
+    return source_conflicts(joined, "crm_gender", "erp_gender").select(
         "crm_gender", "erp_gender", prefer_source("crm_gender", "erp_gender", rules.UNKNOWN).alias("gender"), "rows"
     )
 

@@ -76,3 +76,12 @@ def test_reports_do_not_depend_on_partition_count(spark, data_dir):
         results.append(bag(w.report_customers.collect()))
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+def test_missing_and_conflict_checks(spark):
+    from starloom.operators.quality import check_missing, source_conflicts
+
+    df = spark.createDataFrame([("n/a", "F"), (None, None), ("Male", "M"), ("Male", "M")], "a string, b string")
+    assert check_missing(df, "a").count() == 2
+    pairs = {(r.a, r.b): r.rows for r in source_conflicts(df, "a", "b").collect()}
+    assert pairs == {("n/a", "F"): 1, (None, None): 1, ("Male", "M"): 2}
