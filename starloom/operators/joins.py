@@ -11,6 +11,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,12 +19,12 @@ from pyspark.sql import functions as F
 
 # A lookup with at most this many rows is broadcast.  Lookups are projected to
 # their join and payload columns first, so this bounds the broadcast to tens of
-# megabytes.
+# megabytes.  The session setting below overrides it.
 BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS_CONF = "spark.starloom.broadcastRows"
 
-# Keys holding more than this share of the large side are spread over salts.
+# Keys holding more than this share of the large side are split over salts.
 HOT_KEY_SHARE = 0.01
-SALT_BUCKETS = 32
 MAX_HOT_KEYS = 100
 
 
@@ -44,8 +45,9 @@ def row_count_at_most(df: DataFrame, bound: int) -> bool:
     return df.limit(bound + 1).count() <= bound
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, limit: int = MAX_HOT_KEYS) -> list:
-    """Non-NULL key values holding more than ``share`` of the rows.
+def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, limit: int = MAX_HOT_KEYS) -> tuple[list[tuple], int]:
+    """Non-NULL key values holding more than ``share`` of the rows, with their
+    row counts, and the total row count.
 
     One query: key counts are a partial aggregate, the total is a scalar
     subquery over the same counts, and at most ``limit`` values reach the
@@ -55,11 +57,19 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, limit: int =
     total = counted.select(F.sum("_n")).scalar()
     top = (
         counted.filter(F.col(key).isNotNull() & (F.col("_n") > total * F.lit(share)))
+        .select(key, "_n", total.alias("_total"))
         .orderBy(F.col("_n").desc())
         .limit(limit)
         .collect()
     )
-    return [r[0] for r in top]
+    return [(r[0], r[1]) for r in top], (top[0]["_total"] if top else 0)
+
+
+def _shuffle_partitions(df: DataFrame) -> int:
+    try:
+        return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200") or "200"))
+    except ValueError:
+        return 200
 
 
 def left_lookup(
@@ -68,8 +78,7 @@ def left_lookup(
     big_key: str,
     lookup_key: str,
     extra: Callable[[DataFrame, DataFrame], Column] | None = None,
-    broadcast_rows: int = BROADCAST_ROWS,
-    salt_buckets: int = SALT_BUCKETS,
+    broadcast_rows: int | None = None,
     lookup_rows: int | None = None,
 ) -> DataFrame:
     """Left join ``big`` to ``lookup`` on ``big_key == lookup_key`` (plus ``extra``).
@@ -77,8 +86,11 @@ def left_lookup(
     Every ``big`` row is kept; several matches multiply it.  The lookup's key
     column is dropped from the output.  ``lookup_rows`` is the lookup's row
     count when it is already known; otherwise it is checked with a bounded
-    count.
+    count.  The broadcast bound is ``broadcast_rows``, else the session
+    setting ``spark.starloom.broadcastRows``, else two million rows.
     """
+    if broadcast_rows is None:
+        broadcast_rows = int(big.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(BROADCAST_ROWS)) or BROADCAST_ROWS)
     small_enough = lookup_rows <= broadcast_rows if lookup_rows is not None else row_count_at_most(lookup, broadcast_rows)
     if small_enough:
         small = F.broadcast(lookup)
@@ -86,7 +98,7 @@ def left_lookup(
         if extra is not None:
             cond = cond & extra(big, small)
         return big.join(small, cond, "left").drop(small[lookup_key])
-    return salted_left_join(big, lookup, big_key, lookup_key, extra, salt_buckets)
+    return salted_left_join(big, lookup, big_key, lookup_key, extra)
 
 
 def salted_left_join(
@@ -95,28 +107,35 @@ def salted_left_join(
     big_key: str,
     lookup_key: str,
     extra: Callable[[DataFrame, DataFrame], Column] | None = None,
-    salt_buckets: int = SALT_BUCKETS,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Shuffle left join that splits hot keys and NULL keys over ``salt_buckets`` tasks.
-
-    Rows of a hot key take a salt from their position (so even a group of
-    identical copies spreads out); the lookup rows of hot keys are replicated
-    once per salt.  NULL keys never match, so they are spread without
-    replication.  Other keys keep salt 0 and join as usual.
+    """Shuffle left join that splits hot keys and NULL keys over many tasks.
+
+    A hot key holding ``n`` of ``total`` rows is split into
+    ``ceil(n * partitions / total)`` salts, so each piece is about the size of
+    an average partition; its lookup rows are replicated once per salt.  Rows
+    take their salt from their position, so even a group of identical copies
+    spreads out, and any salt finds the replicated lookup rows, which keeps the
+    join exact however a retried task numbers its rows.  NULL keys never
+    match, so they are spread over every partition without replication.
+    Other keys keep salt 0 and join as usual.
     """
-    hot = hot_keys(big, big_key)
+    parts = partitions or _shuffle_partitions(big)
+    hot, total = hot_keys(big, big_key)
+    salts = {k: max(2, min(parts, math.ceil(n * parts / total))) for k, n in hot}
+    position = F.monotonically_increasing_id()
     k = F.col(big_key)
-    spread = k.isNull()
-    if hot:
-        spread = spread | k.isin(hot)
-    salted_big = big.withColumn(
-        "_salt", F.when(spread, F.pmod(F.monotonically_increasing_id(), F.lit(salt_buckets))).otherwise(F.lit(0))
-    )
+    big_salt = F.when(k.isNull(), F.pmod(position, F.lit(parts)))
     lk = F.col(lookup_key)
-    salts = F.sequence(F.lit(0), F.lit(salt_buckets - 1)) if hot else F.array(F.lit(0))
-    salted_lookup = lookup.withColumn(
-        "_lsalt", F.explode(F.when(lk.isin(hot) if hot else F.lit(False), salts).otherwise(F.array(F.lit(0))))
-    )
+    lookup_salts = F.array(F.lit(0))
+    if salts:
+        pairs = [x for key, n in salts.items() for x in (F.lit(key), F.lit(n))]
+        big_salt = big_salt.when(k.isin(list(salts)), F.pmod(position, F.element_at(F.create_map(*pairs), k)))
+        lookup_salts = F.when(
+            lk.isin(list(salts)), F.sequence(F.lit(0), F.element_at(F.create_map(*pairs), lk) - 1)
+        ).otherwise(lookup_salts)
+    salted_big = big.withColumn("_salt", big_salt.otherwise(F.lit(0)).cast("long"))
+    salted_lookup = lookup.withColumn("_lsalt", F.explode(lookup_salts)).withColumn("_lsalt", F.col("_lsalt").cast("long"))
     cond = (salted_big[big_key] == salted_lookup[lookup_key]) & (salted_big["_salt"] == salted_lookup["_lsalt"])
     if extra is not None:
         cond = cond & extra(salted_big, salted_lookup)

@@ -33,11 +33,19 @@ def skewed(spark):
 def test_salted_join_equals_plain_left_join(spark):
     big, lookup = skewed(spark)
     expected = big.join(lookup, big.key == lookup.lk, "left").drop("lk")
-    salted = salted_left_join(big, lookup, "key", "lk", salt_buckets=8)
+    salted = salted_left_join(big, lookup, "key", "lk", partitions=8)
     assert salted.count() == expected.count() == 999  # 998 rows, key 7 matches twice
     assert salted.exceptAll(expected).count() == 0 and expected.exceptAll(salted).count() == 0
 
 
+def test_hot_keys_are_found_and_counted(spark):
+    from starloom.operators.joins import hot_keys
+
+    big, _ = skewed(spark)
+    hot, total = hot_keys(big, "key")
+    assert hot == [(1, 300)] and total == 998
+
+
 def test_left_lookup_paths_agree(spark):
     big, lookup = skewed(spark)
     broadcast = left_lookup(big, lookup, "key", "lk")

@@ -80,3 +80,12 @@ def test_matches_reference_sql(spark, data_dir, warehouse_dir, name):
 @pytest.mark.parametrize("name", ON_ODD_ROWS)
 def test_matches_reference_sql_on_odd_rows(spark, data_dir, warehouse_dir, name):
     check(spark, f"{data_dir}/odd", name)
+
+
+@pytest.mark.parametrize("name", ["fact_sales", "sales_with_valid_product_version", "orphan_facts", "report_products"])
+def test_matches_reference_sql_on_the_salted_shuffle_path(spark, data_dir, warehouse_dir, name):
+    spark.conf.set("spark.starloom.broadcastRows", "0")
+    try:
+        check(spark, f"{data_dir}/odd", name)
+    finally:
+        spark.conf.unset("spark.starloom.broadcastRows")
