@@ -13,15 +13,18 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.expr import int_div, int_mean, month_gap
+from starloom.functions.expr import decode, int_mean, month_gap, parse_iso_date, standardize
 from starloom.operators import explore, trends
-from starloom.operators.cleanse import prefer_source
+from starloom.operators.cleanse import prefer_source, preview_changes, repair_measures
+from starloom.operators.dedupe import dedupe_latest
 from starloom.operators.joins import left_lookup
+from starloom.operators.quality import bad_measures, source_conflicts, text_length
+from starloom.operators.quality import profile_columns as profile
 from starloom.operators.segments import band, band_counts, spending_segment
 from starloom.plans import rules
 from starloom.plans.silver import customer_survivor_order
 from starloom.plans.warehouse import SalesWarehouse
-from starloom.functions.expr import parse_iso_date
+from starloom.sources.schemas import TABLE_NAMES, TEXT_LIMIT
 
 
 def _wh(spark: SparkSession, source_dir: str, as_of, warehouse: SalesWarehouse | None) -> SalesWarehouse:
@@ -52,8 +55,6 @@ def by_customer_attribute(fact: DataFrame, customers: DataFrame, attrs: list[str
 
 def profile_columns(spark, source_dir, as_of=None, *, warehouse=None) -> DataFrame:
     """Type, position, NULLs, distinct values and range of every raw column."""
-    from starloom.operators.quality import profile_columns as profile
-    from starloom.sources.schemas import TABLE_NAMES
 
     w = _wh(spark, source_dir, as_of, warehouse)
     parts = [profile(w.raw(t), t) for t in TABLE_NAMES]
@@ -406,8 +407,6 @@ def gender_source_conflicts(spark, source_dir, as_of=None, *, warehouse=None) ->
     w = _wh(spark, source_dir, as_of, warehouse)
     demo = w.demographics.select(F.col("cid").alias("_cid"), F.col("gen").alias("erp_gender"))
     joined = left_lookup(w.customers.select("cst_key", F.col("cst_gndr").alias("crm_gender")), demo, "cst_key", "_cid")
-    from starloom.operators.quality import source_conflicts
-
     return source_conflicts(joined, "crm_gender", "erp_gender").select(
         "crm_gender", "erp_gender", prefer_source("crm_gender", "erp_gender", rules.UNKNOWN).alias("gender"), "rows"
     )
@@ -430,8 +429,6 @@ def customer_record_history(spark, source_dir, as_of=None, *, warehouse=None) ->
         F.max("_date").alias("last_create_date"),
     ).filter(F.col("records") > 1)
     order = [F.col("_date").desc_nulls_last()] + customer_survivor_order()[1:]
-    from starloom.operators.dedupe import dedupe_latest
-
     kept = dedupe_latest(dated, ["cst_id"], order).select("cst_id", F.trim("cst_lastname").alias("kept_lastname"))
     return stats.join(kept, "cst_id", "left").select(
         "cst_id", F.col("records").cast("long"), F.col("distinct_records").cast("long"),
@@ -447,9 +444,6 @@ def duplicate_sales_lines(spark, source_dir, as_of=None, *, warehouse=None) -> D
 
 def preview_cleansing_changes(spark, source_dir, as_of=None, *, warehouse=None) -> DataFrame:
     """Each distinct raw code beside the value the cleansing rules give it."""
-    from starloom.functions.expr import decode, standardize
-    from starloom.operators.cleanse import preview_changes
-
     w = _wh(spark, source_dir, as_of, warehouse)
     cust = w.raw("crm_cust_info")
     parts = [
@@ -471,9 +465,6 @@ def preview_cleansing_changes(spark, source_dir, as_of=None, *, warehouse=None)
 
 def measure_repair_audit(spark, source_dir, as_of=None, *, warehouse=None) -> DataFrame:
     """Lines breaking the amount rule before and after the silver repair (one scan)."""
-    from starloom.operators.cleanse import repair_measures
-    from starloom.operators.quality import bad_measures
-
     raw = _wh(spark, source_dir, as_of, warehouse).raw("crm_sales_details")
     m = raw.select("sls_sales", "sls_quantity", "sls_price")
     fixed = repair_measures(m.select("*", F.col("sls_sales").alias("_a"), F.col("sls_quantity").alias("_q"),
@@ -487,9 +478,6 @@ def measure_repair_audit(spark, source_dir, as_of=None, *, warehouse=None) -> Da
 
 def text_length_violations(spark, source_dir, as_of=None, *, warehouse=None) -> DataFrame:
     """Per raw text column: values over the declared 50-character limit and the longest length."""
-    from starloom.operators.quality import text_length
-    from starloom.sources.schemas import TABLE_NAMES, TEXT_LIMIT
-
     w = _wh(spark, source_dir, as_of, warehouse)
     parts = [text_length(w.raw(t), t, TEXT_LIMIT) for t in TABLE_NAMES]
     out = parts[0]

@@ -22,7 +22,8 @@ from starloom.plans.silver import SILVER_JOBS
 from starloom.plans.warehouse import GOLD_TABLES, SalesWarehouse, default_as_of
 from starloom.session import warehouse_root
 from starloom.sources.schemas import TABLE_NAMES
-from starloom.sources.tables import publish_view, read_extract, read_table, table_path
+from starloom.functions.expr import parse_iso_date
+from starloom.sources.tables import delete_where, publish_view, read_extract, read_table, retype_column, table_path
 
 AUDIT_SCHEMA = StructType([
     StructField("table_name", StringType()),
@@ -301,9 +302,6 @@ def publish_report_products(spark, source_dir, as_of=None, root=None) -> DataFra
 
 def retype_create_date(spark, source_dir, as_of=None, root=None) -> DataFrame:
     """Rewrite the raw customer table with its create date stored as a date, at a new location."""
-    from starloom.functions.expr import parse_iso_date
-    from starloom.sources.tables import retype_column
-
     raw = read_extract(spark, source_dir, "crm_cust_info")
     out = retype_column(raw, "cst_create_date", parse_iso_date("cst_create_date"))
     return _publish(spark, source_dir, "rewrites", "crm_cust_info_dated", out, root)
@@ -311,8 +309,6 @@ def retype_create_date(spark, source_dir, as_of=None, root=None) -> DataFrame:
 
 def purge_null_customer_ids(spark, source_dir, as_of=None, root=None) -> DataFrame:
     """Rewrite the raw customer table without records lacking an id, at a new location."""
-    from starloom.sources.tables import delete_where
-
     raw = read_extract(spark, source_dir, "crm_cust_info")
     out = delete_where(raw, F.col("cst_id").isNull())
     return _publish(spark, source_dir, "rewrites", "crm_cust_info_with_ids", out, root)
