@@ -10,6 +10,8 @@ stamped with a load time have no statement here.
 
 from __future__ import annotations
 
+from starloom.sources.schemas import BRONZE_SCHEMAS
+
 # Silver and gold rebuilt as common table expressions.
 WAREHOUSE_CTES = """
 WITH
@@ -471,6 +473,22 @@ TEXT_LENGTH_VIOLATIONS_SQL = " UNION ALL ".join(
     f"max(length({c}))::INTEGER AS max_length FROM {t}"
     for t, cols in _TEXT_COLUMNS for c in cols
 )
+def _profile_text(col: str, type_name: str) -> str:
+    if type_name.startswith("timestamp"):
+        return f"strftime({col}, '%Y-%m-%d %H:%M:%S')"
+    if type_name == "date":
+        return f"strftime({col}, '%Y-%m-%d')"
+    return f"{col}::VARCHAR"
+
+
+PROFILE_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, {i + 1} AS position, "
+    f"'{f.dataType.simpleString()}' AS data_type, count(*) FILTER (WHERE {f.name} IS NULL)::BIGINT AS null_count, "
+    f"count(DISTINCT {f.name})::BIGINT AS distinct_count, "
+    f"{_profile_text(f'min({f.name})', f.dataType.simpleString())} AS min_value, "
+    f"{_profile_text(f'max({f.name})', f.dataType.simpleString())} AS max_value FROM {t}"
+    for t, schema in BRONZE_SCHEMAS.items() for i, f in enumerate(schema.fields)
+)
 RETYPE_CREATE_DATE_SQL = (
     "SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr, "
     "CASE WHEN regexp_full_match(trim(cst_create_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
@@ -609,6 +627,7 @@ def reference_sql() -> dict[str, str]:
         "measure_repair_audit": MEASURE_REPAIR_AUDIT_SQL,
         "text_length_violations": TEXT_LENGTH_VIOLATIONS_SQL,
         "retype_create_date": RETYPE_CREATE_DATE_SQL,
+        "profile_columns": PROFILE_COLUMNS_SQL,
         "purge_null_customer_ids": PURGE_NULL_CUSTOMER_IDS_SQL,
         "read_source_csv": READ_SOURCE_CSV_SQL,
         "stream_sales_by_day": STREAM_SALES_BY_DAY_SQL,
