@@ -21,10 +21,12 @@ def hierarchy(df: DataFrame, levels: Sequence[str]) -> DataFrame:
     return df.select(*levels).distinct().orderBy(*[F.col(c).asc_nulls_first() for c in levels])
 
 
-def magnitude(df: DataFrame, by: Sequence[str | Column], measure: Column, name: str, largest_first: bool = True) -> DataFrame:
-    """One aggregate per group, presented largest first."""
+def magnitude(df: DataFrame, by: Sequence[str], measure: Column, name: str, largest_first: bool = True) -> DataFrame:
+    """One aggregate per group, presented largest first (ties by group keys, NULL first)."""
     out = df.groupBy(*by).agg(measure.alias(name))
-    return out.orderBy(F.col(name).desc_nulls_last()) if largest_first else out
+    if not largest_first:
+        return out
+    return out.orderBy(F.col(name).desc_nulls_last(), *[F.col(b).asc_nulls_first() for b in by])
 
 
 def top_n(df: DataFrame, by: str, measure: Column, name: str, n: int = 5, bottom: bool = False) -> DataFrame:

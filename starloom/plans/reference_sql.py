@@ -259,28 +259,28 @@ UNION ALL SELECT 'Total No. of Products', count(product_name)::BIGINT FROM dim_p
 UNION ALL SELECT 'Total No. of Customers', count(customer_key)::BIGINT FROM dim_customers
 """)
 CUSTOMERS_BY_COUNTRY_SQL = _q(
-    "SELECT country, count(customer_key)::BIGINT AS total_customers FROM dim_customers GROUP BY 1 ORDER BY 2 DESC"
+    "SELECT country, count(customer_key)::BIGINT AS total_customers FROM dim_customers GROUP BY 1 ORDER BY 2 DESC NULLS LAST, 1 ASC NULLS FIRST"
 )
 CUSTOMERS_BY_GENDER_SQL = _q(
-    "SELECT gender, count(customer_key)::BIGINT AS total_customers FROM dim_customers GROUP BY 1 ORDER BY 2 DESC"
+    "SELECT gender, count(customer_key)::BIGINT AS total_customers FROM dim_customers GROUP BY 1 ORDER BY 2 DESC NULLS LAST, 1 ASC NULLS FIRST"
 )
 PRODUCTS_BY_CATEGORY_SQL = _q(
-    "SELECT category, count(DISTINCT product_name)::BIGINT AS total_products FROM dim_products GROUP BY 1 ORDER BY 2 DESC"
+    "SELECT category, count(DISTINCT product_name)::BIGINT AS total_products FROM dim_products GROUP BY 1 ORDER BY 2 DESC NULLS LAST, 1 ASC NULLS FIRST"
 )
 AVG_COST_BY_CATEGORY_SQL = _q(
-    "SELECT category, (sum(cost)::BIGINT // nullif(count(cost), 0))::BIGINT AS avg_cost FROM dim_products GROUP BY 1 ORDER BY 2 DESC"
+    "SELECT category, (sum(cost)::BIGINT // nullif(count(cost), 0))::BIGINT AS avg_cost FROM dim_products GROUP BY 1 ORDER BY 2 DESC NULLS LAST, 1 ASC NULLS FIRST"
 )
 REVENUE_BY_CATEGORY_SQL = _q(
     "SELECT p.category, sum(f.sales_amount)::BIGINT AS total_revenue FROM fact_sales f "
-    "LEFT JOIN dim_products p ON f.product_key = p.product_key GROUP BY 1 ORDER BY 2 DESC"
+    "LEFT JOIN dim_products p ON f.product_key = p.product_key GROUP BY 1 ORDER BY 2 DESC NULLS LAST, 1 ASC NULLS FIRST"
 )
 REVENUE_BY_CUSTOMER_SQL = _q(
     "SELECT f.customer_key, c.first_name, c.last_name, sum(f.sales_amount)::BIGINT AS total_revenue FROM fact_sales f "
-    "LEFT JOIN dim_customers c ON f.customer_key = c.customer_key GROUP BY 1, 2, 3 ORDER BY 4 DESC"
+    "LEFT JOIN dim_customers c ON f.customer_key = c.customer_key GROUP BY 1, 2, 3 ORDER BY 4 DESC NULLS LAST, 1 ASC NULLS FIRST, 2 ASC NULLS FIRST, 3 ASC NULLS FIRST"
 )
 ITEMS_BY_COUNTRY_SQL = _q(
     "SELECT c.country, sum(f.quantity)::BIGINT AS total_sold_items FROM fact_sales f "
-    "LEFT JOIN dim_customers c ON f.customer_key = c.customer_key GROUP BY 1 ORDER BY 2 DESC"
+    "LEFT JOIN dim_customers c ON f.customer_key = c.customer_key GROUP BY 1 ORDER BY 2 DESC NULLS LAST, 1 ASC NULLS FIRST"
 )
 _BY_NAME = ("(SELECT p.product_name, sum(f.sales_amount)::BIGINT AS total_revenue FROM fact_sales f "
             "LEFT JOIN dim_products p ON f.product_key = p.product_key GROUP BY 1) g")

@@ -23,6 +23,15 @@ ON_ODD_ROWS = ["dim_customers", "dim_products", "fact_sales", "report_customers"
                "category_share_of_sales", "product_yearly_performance", "check_whitespace", "value_domains"]
 
 
+# Listings whose row order is part of the result.
+ORDERED = {
+    "customers_by_country", "customers_by_gender", "products_by_category", "avg_cost_by_category",
+    "revenue_by_category", "revenue_by_customer", "items_by_country", "top_products_by_revenue",
+    "bottom_products_by_revenue", "ranked_top_products", "category_hierarchy", "sales_by_month_label",
+    "check_sales_measures",
+}
+
+
 def query_function(name):
     if name in PUBLISHED:
         return PUBLISHED[name]
@@ -69,7 +78,10 @@ def check(spark, sf_dir, name):
     df = fn(spark, sf_dir)
     cols, rows = duck(sf_dir, reference_sql()[name])
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
-    assert bag(df.collect()) == bag(rows)
+    got = df.collect()
+    assert bag(got) == bag(rows)
+    if name in ORDERED:
+        assert [tuple(normalise(v) for v in r) for r in got] == [tuple(normalise(v) for v in r) for r in rows]
 
 
 @pytest.mark.parametrize("name", sorted(n for n in reference_sql() if n != "read_source_csv"))
