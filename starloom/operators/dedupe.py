@@ -3,7 +3,8 @@
 Both are written so that a hot key cannot pin the job to one task:
 ``dedupe_latest`` is a ``row_number() == 1`` filter, which Spark plans with a
 partial group limit *before* the shuffle, and ``close_validity`` collapses
-repeated rows into counted versions before its window runs.
+repeated rows into counted versions and links each version to the next one
+through a dense numbering instead of a window over the whole key.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.keys import add_surrogate_key
+
 
 def dedupe_latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
     """Keep one row per key: the first in ``order_by`` (e.g. newest date first,
@@ -51,7 +54,7 @@ def replicate_rows(df: DataFrame, count_col: str, index_col: str = "_copy", chun
 
 def close_validity(
     df: DataFrame,
-    key: str | Column,
+    key: str,
     start: str,
     tie: str,
     end_name: str,
@@ -62,15 +65,23 @@ def close_validity(
 
     Repeated rows are consecutive, so all but one copy of a repeated row end the
     day before their own start.  Copies are first counted (a partial aggregate
-    on the map side), the window runs over distinct versions only, and the
-    copies are regenerated afterwards, keeping every input row.
+    on the map side).  The distinct versions are then numbered densely in
+    (key, start, tie) order, and each version meets the version numbered one
+    higher through an equi-join on that number: no window partition holds a
+    whole key, so a key with a third of all versions still spreads over many
+    tasks.  Finally the copies are regenerated, keeping every input row.
     """
-    key_col = F.col(key) if isinstance(key, str) else key
     cols = df.columns
     versions = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    w = Window.partitionBy(key_col).orderBy(F.col(start), F.col(tie))
-    versions = versions.withColumn("_next", F.lead(F.col(start)).over(w))
-    rows = replicate_rows(versions, "_copies")
+    order = [F.col(key).asc_nulls_first(), F.col(start).asc_nulls_first(), F.col(tie).asc_nulls_first()]
+    numbered = add_surrogate_key(versions, "_seq", order)
+    following = numbered.select(
+        (F.col("_seq") - 1).alias("_seq"), F.col(key).alias("_next_key"), F.col(start).alias("_next_start")
+    )
+    linked = numbered.join(following, "_seq", "left").withColumn(
+        "_next", F.when(F.col("_next_key").eqNullSafe(F.col(key)), F.col("_next_start"))
+    )
+    rows = replicate_rows(linked.drop("_seq", "_next_key", "_next_start"), "_copies")
     start_d = F.col(start).cast("date")
     end = F.when(F.col("_copy") < F.col("_copies"), F.date_sub(start_d, 1)).otherwise(
         F.date_sub(F.col("_next").cast("date"), 1)

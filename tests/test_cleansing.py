@@ -117,3 +117,16 @@ def test_clean_demographics_and_locations(spark):
     loc = spark.createDataFrame([("AW-01", "DE"), ("AW-0-2", " Norge "), ("AW03", None), ("AW04", "usa")], "cid string, cntry string")
     got = [(r.cid, r.cntry) for r in clean_locations(loc, LOADED).collect()]
     assert got == [("AW01", "Germany"), ("AW02", "Norge"), ("AW03", "n/a"), ("AW04", "United States")]
+
+
+def test_close_validity_with_a_hot_key_matches_a_window(spark):
+    from pyspark.sql import Window
+
+    rows = [("hot", i, dt.date(2000, 1, 1) + dt.timedelta(days=i // 3)) for i in range(2000)]
+    rows += [("cold", i, dt.date(2001, 1, 1)) for i in range(5)] + [("hot", 7, dt.date(2000, 1, 3))] * 3
+    df = spark.createDataFrame(rows, "k string, id int, s date").withColumn("e", F.lit(None).cast("date"))
+    got = close_validity(df, "k", "s", "id", "e", start_as_date=False)
+    w = Window.partitionBy("k").orderBy("s", "id")
+    expected = df.withColumn("e", F.date_sub(F.lead("s").over(w), 1))
+    assert got.count() == len(rows)
+    assert got.exceptAll(expected.select(*got.columns)).count() == 0
