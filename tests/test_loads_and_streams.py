@@ -96,10 +96,11 @@ def test_csv_reader_binds_by_position_and_fails_on_bad_lines(spark, scratch):
         (None, "XX2", None, None, None, None, None),
         (1, "CN1 ", " Ann", "Lee", "S", None, "2001-01-01"),
     ]
-    with open(f"{scratch}/bad.csv", "w", newline="") as f:
-        f.write("a,b,c,d,e,f,g\r\n1,CN1,x,y,S,M,2001-01-01,extra\r\n")
-    with pytest.raises(Exception):
-        read_source_csv(spark, f"{scratch}/bad.csv", BRONZE_SCHEMAS["crm_cust_info"]).collect()
+    for name, line in [("long", "1,CN1,x,y,S,M,2001-01-01,extra"), ("short", "1,CN1,x,y,S,M")]:
+        with open(f"{scratch}/{name}.csv", "w", newline="") as f:
+            f.write("a,b,c,d,e,f,g\r\n" + line + "\r\n")
+        with pytest.raises(Exception):
+            read_source_csv(spark, f"{scratch}/{name}.csv", BRONZE_SCHEMAS["crm_cust_info"]).collect()
 
 
 def test_analytics_over_published_gold_equal_the_lazy_build(spark, data_dir, scratch):
