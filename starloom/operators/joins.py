@@ -143,6 +143,61 @@ def salted_left_join(
     return joined.drop(salted_lookup[lookup_key]).drop("_salt", "_lsalt")
 
 
+def interval_lookup(
+    big: DataFrame,
+    intervals: DataFrame,
+    big_key: str,
+    point: str,
+    lookup_key: str,
+    start: str,
+    end: str,
+) -> DataFrame:
+    """Left join each ``big`` row to the intervals of its key that contain its point.
+
+    An interval matches when ``lookup_key == big_key``, ``start <= point`` and
+    ``end`` is NULL or ``end >= point``; rows without a match (a NULL point
+    included) keep NULL interval columns.  The result is exact for any
+    intervals; the bound on candidates below holds when the intervals of one
+    chain do not overlap, as rebuilt validity ranges do.
+
+    No step pairs every row of a key with every interval of that key:
+    empty intervals (end before start) can never match and are dropped;
+    closed intervals are split into the calendar months they cover; each
+    open-ended interval is paired only with the distinct months in which its
+    key has rows.  Rows then join on (key, month) plus the containment test,
+    so each row meets at most one interval per day of its month and chain,
+    whatever the size of the key, and the join itself is a ``left_lookup``
+    (size-checked broadcast or salted shuffle).
+    """
+    month = F.trunc(F.col(point), "month")
+
+    def bucket_of(key: Column, m: Column) -> Column:
+        return F.when(key.isNotNull() & m.isNotNull(), F.concat(key.cast("string"), F.lit("|"), m.cast("string")))
+
+    usable = intervals.filter(F.col(end).isNull() | (F.col(end) >= F.col(start)))
+    first = F.trunc(F.col(start), "month")
+    closed = usable.filter(F.col(end).isNotNull()).withColumn(
+        "_month", F.explode(F.sequence(first, F.trunc(F.col(end), "month"), F.expr("interval 1 month")))
+    )
+    sale_months = (
+        big.select(F.col(big_key).alias("_sale_key"), month.alias("_month"))
+        .filter(F.col("_sale_key").isNotNull() & F.col("_month").isNotNull())
+        .distinct()
+    )
+    opened = usable.filter(F.col(end).isNull())
+    open_rows = sale_months.join(opened, sale_months["_sale_key"] == opened[lookup_key], "inner").filter(
+        F.col("_month") >= F.trunc(F.col(start), "month")
+    ).drop("_sale_key")
+    lookup = closed.unionByName(open_rows).withColumn("_lbucket", bucket_of(F.col(lookup_key), F.col("_month")))
+    lookup = lookup.drop("_month", lookup_key)
+    probe = big.withColumn("_bucket", bucket_of(F.col(big_key), month))
+
+    def contains(b: DataFrame, v: DataFrame) -> Column:
+        return (v[start] <= b[point]) & (v[end].isNull() | (v[end] >= b[point]))
+
+    return left_lookup(probe, lookup, "_bucket", "_lbucket", extra=contains).drop("_bucket")
+
+
 def missing_keys(
     child: DataFrame, parent: DataFrame, child_key: Column | str, parent_key: Column | str
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from starloom.functions.expr import decode, int_mean, month_gap, parse_iso_date,
 from starloom.operators import explore, trends
 from starloom.operators.cleanse import prefer_source, preview_changes, repair_measures
 from starloom.operators.dedupe import dedupe_latest
-from starloom.operators.joins import left_lookup
+from starloom.operators.joins import interval_lookup, left_lookup
 from starloom.operators.quality import bad_measures, source_conflicts, text_length
 from starloom.operators.quality import profile_columns as profile
 from starloom.operators.segments import band, band_counts, spending_segment
@@ -385,11 +385,7 @@ def sales_with_valid_product_version(spark, source_dir, as_of=None, *, warehouse
         F.col("prd_key").alias("_pk"), "prd_start_dt", "prd_end_dt", "prd_id", "cat_id", F.col("prd_cost").alias("version_cost")
     )
     sales = w.sales.select("sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_sales")
-
-    def covers(s, v):
-        return (v["prd_start_dt"] <= s["sls_order_dt"]) & (v["prd_end_dt"].isNull() | (v["prd_end_dt"] >= s["sls_order_dt"]))
-
-    joined = left_lookup(sales, versions, "sls_prd_key", "_pk", extra=covers)
+    joined = interval_lookup(sales, versions, "sls_prd_key", "sls_order_dt", "_pk", "prd_start_dt", "prd_end_dt")
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("sls_prd_key").alias("product_number"),

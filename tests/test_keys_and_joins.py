@@ -93,3 +93,28 @@ def test_missing_and_conflict_checks(spark):
     assert check_missing(df, "a").count() == 2
     pairs = {(r.a, r.b): r.rows for r in source_conflicts(df, "a", "b").collect()}
     assert pairs == {("n/a", "F"): 1, (None, None): 1, ("Male", "M"): 2}
+
+
+def test_interval_lookup_matches_brute_force(spark):
+    import datetime as dt
+
+    from starloom.operators.joins import interval_lookup
+
+    day = dt.date(2000, 1, 1)
+    versions = []
+    for i in range(400):  # one hot key: consecutive weekly versions, plus an empty one each month
+        s = day + dt.timedelta(days=7 * i)
+        versions.append(("hot", i, s, s + dt.timedelta(days=6)))
+        if i % 4 == 0:
+            versions.append(("hot", 1000 + i, s, s - dt.timedelta(days=1)))
+    versions[-1] = ("hot", 399, versions[-1][2], None)
+    versions += [("two", 1, day, dt.date(2003, 6, 30)), ("two", 2, dt.date(2003, 7, 1), None), ("two", 3, day, None)]
+    iv = spark.createDataFrame(versions, "vk string, vid int, s date, e date")
+    points = [("hot", day + dt.timedelta(days=d)) for d in range(0, 3000, 5)]
+    points += [("two", dt.date(2003, 6, 30)), ("two", dt.date(2003, 7, 1)), ("two", None), ("none", day), (None, day)]
+    big = spark.createDataFrame(points, "k string, d date")
+    got = interval_lookup(big, iv, "k", "d", "vk", "s", "e")
+    cond = (big.k == iv.vk) & (iv.s <= big.d) & (iv.e.isNull() | (iv.e >= big.d))
+    expected = big.join(iv, cond, "left").drop("vk")
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected.select(*got.columns)).count() == 0
