@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans import gold
 from starloom.plans.silver import SILVER_JOBS
+from starloom.session import checkpoint_dir
 from starloom.sources.tables import read_extract, read_table
 
 
@@ -112,6 +113,7 @@ class SalesWarehouse:
         """Build both dimensions as concurrent Spark jobs (each numbers its keys with a checkpoint)."""
         if self.gold_root is not None:
             return
+        checkpoint_dir(self.spark)
         with ThreadPoolExecutor(max_workers=2) as pool:
             list(pool.map(lambda name: getattr(self, name), ["dim_customers", "dim_products"]))
 
