@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.expr import is_padded
 from starloom.operators import quality
+from starloom.operators.cleanse import current_rows
 from starloom.operators.joins import left_lookup, missing_keys
 from starloom.plans import rules
 from starloom.plans.warehouse import SalesWarehouse
@@ -175,6 +176,52 @@ def orphan_facts(spark, source_dir, as_of=None, *, warehouse=None) -> DataFrame:
     )
 
 
+def orphan_sales_by_reason(spark, source_dir, as_of=None, *, warehouse=None) -> DataFrame:
+    """Sales lines that would reach the fact without a product or customer, by cause.
+
+    A line counts once for each side that fails.  The product number fails as
+    ``null``, ``padded`` (surrounding spaces) or ``unknown`` (no current
+    version carries it; every product number has a current version, since
+    each validity range closes only when a newer version starts); the
+    customer id as ``null``, ``negative`` or ``unknown``.  The key sets are small lookups
+    joined by size; the causes are grouped after a partial aggregation, so a
+    cause holding most lines never gathers its rows in one task.
+    """
+    w = _wh(spark, source_dir, as_of, warehouse)
+    current = current_rows(w.products, "prd_end_dt").select(F.col("prd_key").alias("_cur")).distinct()
+    custs = w.customers.select(F.col("cst_id").alias("_cid")).filter(F.col("_cid").isNotNull()).distinct()
+    s = w.sales.select("sls_prd_key", "sls_cust_id", "sls_sales")
+    s = left_lookup(s, current.withColumn("_is_current", F.lit(True)), "sls_prd_key", "_cur")
+    s = left_lookup(s, custs.withColumn("_is_customer", F.lit(True)), "sls_cust_id", "_cid")
+    prd, cust = F.col("sls_prd_key"), F.col("sls_cust_id")
+    product_cause = (
+        F.when(prd.isNull(), F.lit("null"))
+        .when(F.col("_is_current").isNotNull(), F.lit(None))
+        .when(is_padded(prd), F.lit("padded"))
+        .otherwise(F.lit("unknown"))
+    )
+    customer_cause = (
+        F.when(cust.isNull(), F.lit("null"))
+        .when(F.col("_is_customer").isNotNull(), F.lit(None))
+        .when(cust < 0, F.lit("negative"))
+        .otherwise(F.lit("unknown"))
+    )
+    failures = F.filter(
+        F.array(
+            F.struct(F.lit("product").alias("failing_key"), product_cause.alias("reason"), prd.alias("key")),
+            F.struct(F.lit("customer").alias("failing_key"), customer_cause.alias("reason"),
+                     cust.cast("string").alias("key")),
+        ),
+        lambda x: x["reason"].isNotNull(),
+    )
+    lines = s.select(F.explode(failures).alias("f"), "sls_sales").select("f.*", "sls_sales")
+    return lines.groupBy("failing_key", "reason").agg(
+        F.count(F.lit(1)).alias("sales_lines"),
+        F.countDistinct("key").alias("distinct_keys"),
+        F.sum("sls_sales").cast("bigint").alias("sales_amount"),
+    )
+
+
 # ---- suites -----------------------------------------------------------------------
 
 def _groups_with_repeats_or_null(df: DataFrame, key: str, name: str) -> DataFrame:

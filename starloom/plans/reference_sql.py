@@ -433,6 +433,27 @@ FROM (SELECT f.*, f.product_key IN (SELECT product_key FROM dim_products) IS TRU
         f.customer_key IN (SELECT customer_key FROM dim_customers) IS TRUE AS hc FROM fact_sales f) t
 WHERE NOT hp OR NOT hc
 """)
+ORPHAN_SALES_BY_REASON_SQL = _q("""
+, causes AS (
+  SELECT s.sls_sales, s.sls_prd_key, s.sls_cust_id,
+    CASE WHEN s.sls_prd_key IS NULL THEN 'null'
+      WHEN EXISTS (SELECT 1 FROM s_prd p WHERE p.prd_key = s.sls_prd_key AND p.prd_end_dt IS NULL) THEN NULL
+      WHEN s.sls_prd_key <> trim(s.sls_prd_key) THEN 'padded'
+      ELSE 'unknown' END AS product_cause,
+    CASE WHEN s.sls_cust_id IS NULL THEN 'null'
+      WHEN EXISTS (SELECT 1 FROM s_cust c WHERE c.cst_id = s.sls_cust_id) THEN NULL
+      WHEN s.sls_cust_id < 0 THEN 'negative'
+      ELSE 'unknown' END AS customer_cause
+  FROM s_sales s),
+failures AS (
+  SELECT 'product' AS failing_key, product_cause AS reason, sls_prd_key AS key, sls_sales FROM causes
+  WHERE product_cause IS NOT NULL
+  UNION ALL
+  SELECT 'customer', customer_cause, sls_cust_id::VARCHAR, sls_sales FROM causes WHERE customer_cause IS NOT NULL)
+SELECT failing_key, reason, count(*)::BIGINT AS sales_lines, count(DISTINCT key)::BIGINT AS distinct_keys,
+  sum(sls_sales)::BIGINT AS sales_amount
+FROM failures GROUP BY failing_key, reason
+""")
 PREVIEW_CLEANSING_CHANGES_SQL = """
 SELECT 'crm_cust_info.cst_marital_status' AS column_name, cst_marital_status AS raw_value,
   CASE upper(trim(cst_marital_status)) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married' ELSE 'n/a' END AS clean_value,
@@ -623,6 +644,7 @@ def reference_sql() -> dict[str, str]:
         "missing_values": MISSING_VALUES_SQL,
         "missing_references": MISSING_REFERENCES_SQL,
         "orphan_facts": ORPHAN_FACTS_SQL,
+        "orphan_sales_by_reason": ORPHAN_SALES_BY_REASON_SQL,
         "preview_cleansing_changes": PREVIEW_CLEANSING_CHANGES_SQL,
         "measure_repair_audit": MEASURE_REPAIR_AUDIT_SQL,
         "text_length_violations": TEXT_LENGTH_VIOLATIONS_SQL,

@@ -20,7 +20,8 @@ PUBLISHED = {
 }
 ON_ODD_ROWS = ["dim_customers", "dim_products", "fact_sales", "report_customers", "report_products",
                "customer_record_history", "run_silver_checks", "run_gold_checks", "missing_references",
-               "category_share_of_sales", "product_yearly_performance", "check_whitespace", "value_domains"]
+               "category_share_of_sales", "product_yearly_performance", "check_whitespace", "value_domains",
+               "orphan_sales_by_reason"]
 
 
 # Listings whose row order is part of the result.
@@ -94,7 +95,8 @@ def test_matches_reference_sql_on_odd_rows(spark, data_dir, warehouse_dir, name)
     check(spark, f"{data_dir}/odd", name)
 
 
-@pytest.mark.parametrize("name", ["fact_sales", "sales_with_valid_product_version", "orphan_facts", "report_products"])
+@pytest.mark.parametrize("name", ["fact_sales", "sales_with_valid_product_version", "orphan_facts", "orphan_sales_by_reason",
+                                  "report_products"])
 def test_matches_reference_sql_on_the_salted_shuffle_path(spark, data_dir, warehouse_dir, name):
     spark.conf.set("spark.starloom.broadcastRows", "0")
     try:
