@@ -177,8 +177,10 @@ class BytePairCodec:
         return b"".join(map(self.texts.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
-#: One codec per worker process, so that later tasks know the words of earlier ones.
-shared_codec = lru_cache(maxsize=1)(BytePairCodec)
+@lru_cache(maxsize=1)
+def shared_codec(vocabulary_file: str) -> BytePairCodec:
+    """One codec per worker process, so that later tasks know the words of earlier ones."""
+    return BytePairCodec(vocabulary_file)
 
 
 def encode_documents(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = True) -> DataFrame:

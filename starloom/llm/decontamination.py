@@ -56,7 +56,8 @@ def sized(df: DataFrame, rows: int) -> DataFrame:
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, span: int = 10, group: int = 5, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, ``n_words``, ``n_hit`` (words inside
     any occurrence of ``span`` consecutive words of an item), ``n_items``,
-    ``items`` (the ids of those items as texts, sorted) and ``contaminated``.
+    ``items`` (the ids of those items as texts, sorted), ``contaminated`` and
+    ``text_key`` (a hash of id and text).
 
     An item of fewer than ``span`` words counts where it occurs whole.  Texts
     that are null or hold no words hit nothing and are hit by nothing; repeated
@@ -84,7 +85,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, span: int = 10, group:
     counted = texts.select("id", "key", F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
     if met is None:
         none = F.lit(0).cast("long")
-        return counted.select(F.col("id").alias(id_col), "n_words", none.alias("n_hit"), none.alias("n_items"), F.array().cast("array<string>").alias("items"), F.lit(False).alias("contaminated"))
+        return counted.select(F.col("id").alias(id_col), "n_words", none.alias("n_hit"), none.alias("n_items"), F.array().cast("array<string>").alias("items"), F.lit(False).alias("contaminated"), F.col("key").alias("text_key"))
 
     met = met.distinct().checkpoint()
     # The words around each meeting, cut from the document in one pass over it.
@@ -108,7 +109,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, span: int = 10, group:
     hits = n_hit.join(of_items, "key").checkpoint()
     joined = counted.join(sized(hits, hits.count()), "key", "left")
     items_found = F.coalesce("items", F.array().cast("array<string>"))
-    return joined.select(F.col("id").alias(id_col), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.size(items_found).cast("long").alias("n_items"), items_found.alias("items"), F.col("n_hit").isNotNull().alias("contaminated"))
+    return joined.select(F.col("id").alias(id_col), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.size(items_found).cast("long").alias("n_items"), items_found.alias("items"), F.col("n_hit").isNotNull().alias("contaminated"), F.col("key").alias("text_key"))
 
 
 def document_benchmark_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
