@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components
@@ -23,10 +23,11 @@ from starloom.llm.hashing import FACTOR, SpanHasher, mix
 
 #: Chunks of a signature, and 16-bit minhashes in each.
 CHUNKS, PLACES = 10, 5
-#: Rounds that compare one document of a key with the others, before all pairs left are compared.
-LEADER_ROUNDS = 4
-SEEDS = mix(np.arange(1, 2 * CHUNKS * PLACES + 1, dtype=np.uint64) * np.uint64(FACTOR))
-FLIPS, FACTORS = SEEDS[: CHUNKS * PLACES, None], SEEDS[CHUNKS * PLACES :, None] | np.uint64(1)
+#: All minhashes of a document, and how many of them two linked ones share at least. At a
+#: similarity of 0.75 they share 72 on average, and less than 55 once in some ten thousand cases.
+MARKS, LEAST_EQUAL = 96, 55
+SEEDS = mix(np.arange(1, 2 * MARKS + 1, dtype=np.uint64) * np.uint64(FACTOR))
+FLIPS, FACTORS = SEEDS[:MARKS, None], SEEDS[MARKS:, None] | np.uint64(1)
 
 
 def shingle_set(text: str, size: int) -> np.ndarray:
@@ -43,7 +44,7 @@ def shingle_set(text: str, size: int) -> np.ndarray:
 
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The 16-bit minhashes of a non-empty set."""
-    least = np.full(CHUNKS * PLACES, np.iinfo(np.uint64).max, np.uint64)
+    least = np.full(MARKS, np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(shingles), 2048):
         np.minimum(least, ((shingles[at : at + 2048] ^ FLIPS) * FACTORS).min(axis=1), out=least)
     return mix(least) >> np.uint64(48)
@@ -61,6 +62,17 @@ def chunk_keys(marks: np.ndarray) -> np.ndarray:
     return np.stack(keys, axis=2).reshape(len(marks), -1).view(np.int64)
 
 
+def equal_marks(a: str, b: str) -> Column:
+    """How many of the minhashes, kept as eight bytes in each long, two rows share."""
+    differ = []
+    for i in range(MARKS // 8):
+        x = F.col(f"{a}{i}").bitwiseXOR(F.col(f"{b}{i}"))
+        for bits in (4, 2, 1):  # gathers each byte's bits in its lowest
+            x = x.bitwiseOR(F.shiftrightunsigned(x, bits))
+        differ.append(F.bit_count(x.bitwiseAND(0x0101010101010101)))
+    return MARKS - sum(differ[1:], differ[0])
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, ``n_shingles``, ``component_id`` (the
     smallest id reachable by links, its own included) and ``kept`` (whether that
@@ -82,24 +94,27 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = 5,
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             sets = [shingle_set(t, shingle_words) for t in b.column(1).to_pylist()]
-            keys = [chunk_keys(signature(s))[0] if len(s) else None for s in sets]
+            marks = [signature(s) if len(s) else None for s in sets]
+            keys = [None if m is None else chunk_keys(m[: CHUNKS * PLACES])[0] for m in marks]
+            marks = [None if m is None else m.astype(np.uint8).view(np.int64) for m in marks]
             sums = [[int(mix(s ^ np.uint64(seed)).sum(dtype=np.uint64).view(np.int64)) for s in sets] for seed in (1, 2)]
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array([len(s) for s in sets], pa.int64()), *[pa.array(x, pa.int64()) for x in sums], pa.array(keys, pa.list_(pa.int64()))], names=["id", "n_shingles", "s1", "s2", "keys"])
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array([len(s) for s in sets], pa.int64()), *[pa.array(x, pa.int64()) for x in sums], pa.array(keys, pa.list_(pa.int64())), pa.array(marks, pa.list_(pa.int64()))], names=["id", "n_shingles", "s1", "s2", "keys", "marks"])
 
-    described = texts.mapInArrow(describe, "id long, n_shingles long, s1 long, s2 long, keys array<long>").checkpoint()
-    classes = described.filter("n_shingles > 0").groupBy("s1", "s2").agg(F.min("id").alias("class"), F.first("keys").alias("keys")).filter("class is not null")
+    described = texts.mapInArrow(describe, "id long, n_shingles long, s1 long, s2 long, keys array<long>, marks array<long>").checkpoint()
+    classes = described.filter("n_shingles > 0").groupBy("s1", "s2").agg(F.min("id").alias("class"), F.first("keys").alias("keys"), F.first("marks").alias("marks")).filter("class is not null")
 
     # Keys that at least two classes share.
     keyed = classes.select("class", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     keyed = keyed.join(shared, "key").checkpoint()
-    wanted = keyed.select(F.col("class").alias("id")).distinct()
+    # A class that meets many others is central to its group: the original of its copies.
+    wanted = keyed.groupBy("class").agg(F.sum("n").alias("met")).join(classes, "class").select("class", "met", "marks").checkpoint()
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array([shingle_set(t, shingle_words).tobytes() for t in b.column(1).to_pylist()], pa.binary())], names=["class", "shingles"])
 
-    sets = texts.join(wanted, "id", "left_semi").mapInArrow(sets_of, "class long, shingles binary").dropDuplicates(["class"]).checkpoint()
+    sets = texts.join(wanted.select(F.col("class").alias("id")), "id", "left_semi").mapInArrow(sets_of, "class long, shingles binary").dropDuplicates(["class"]).checkpoint()
 
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -119,36 +134,39 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = 5,
         return with_both.select("a", "b", "x", "y").mapInArrow(alike, "a long, b long")
 
     # A large group of near copies would give the square of its size in pairs.
-    # So in each round, one class of every key is compared with the others, which
-    # joins most of a group; keys whose classes are all in one component are
-    # done.  Once few pairs are left, or after some rounds, all of them are compared.
-    links, placed, turn = None, keyed.withColumn("component", F.col("class")), 0
+    # So the central class of every key is compared with the others first, which
+    # joins most of a group.  Keys whose classes are all in one component are
+    # done.  When that no longer helps, all pairs left whose signatures are close
+    # are compared.
+    links, components, rest, before = None, None, keyed.select("key", "class"), None
     while True:
+        nodes = wanted.withColumn("component", F.col("class")) if components is None else wanted.join(components.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
+        placed = rest.join(nodes.drop("marks"), "class")
         parts = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
-        open_keys = parts.groupBy("key").agg(F.sum("n").alias("rows"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs")).filter("pairs > 0").select("key", "rows", "pairs").checkpoint()
+        open_keys = parts.groupBy("key").agg(F.sum("n").alias("rows"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs")).filter("pairs > 0").checkpoint()
         left = open_keys.agg(F.sum("rows").alias("rows"), F.sum("pairs").alias("pairs")).first()
         if not left["rows"]:
             break
-        rest = placed.join(open_keys.select("key"), "key")
-        last = turn == LEADER_ROUNDS or left["pairs"] <= 4 * left["rows"]
+        placed = placed.join(open_keys.select("key"), "key")
+        last = left["pairs"] <= 4 * left["rows"] or before is not None and left["pairs"] > 0.7 * before
         if last:
-            other = rest.select("key", F.col("class").alias("b"), F.col("component").alias("of_b"))
-            pairs = rest.withColumnRenamed("class", "a").join(other, "key").filter("a < b and component != of_b")
+            marks = lambda side: nodes.select(F.col("class").alias(side), F.col("component").alias(f"of_{side}"), *[F.col("marks")[i].alias(f"{side}{i}") for i in range(MARKS // 8)])
+            by_key = placed.select("key", "class")
+            one, other = by_key.withColumnRenamed("class", "a").join(marks("a"), "a"), by_key.withColumnRenamed("class", "b").join(marks("b"), "b")
+            pairs = one.join(other, (one["key"] == other["key"]) & (F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")) & (equal_marks("a", "b") >= LEAST_EQUAL))
         else:
-            order = F.xxhash64("class", F.lit(turn)) if turn else F.col("class")
-            chosen = rest.groupBy("key").agg(F.min_by(F.struct("class", "component"), order).alias("c")).select("key", F.col("c.class").alias("a"), F.col("c.component").alias("of_a"))
-            pairs = rest.withColumnRenamed("class", "b").join(chosen, "key").filter("component != of_a")
+            order = F.struct(F.col("component") == F.col("class"), "met", "class")
+            chosen = placed.groupBy("key").agg(F.max_by(F.struct("class", "component"), order).alias("c")).select("key", F.col("c.class").alias("a"), F.col("c.component").alias("of_a"))
+            pairs = placed.withColumnRenamed("class", "b").join(chosen, "key").filter("component != of_a")
         found = confirmed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        links = found if links is None else links.unionByName(found)
-        links = links.checkpoint()
-        components = connected_components(links).checkpoint()
-        placed = keyed.join(components.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
-        turn += 1
+        links = (found if links is None else links.unionByName(found)).checkpoint()
+        components = connected_components(links)
+        rest, before = placed.select("key", "class"), left["pairs"]
         if last:
             break
 
     reached = classes.select("s1", "s2", "class")
-    if links is not None:
+    if components is not None:
         reached = reached.join(components.withColumnRenamed("node", "class"), "class", "left").select("s1", "s2", F.coalesce("component", "class").alias("class"))
     joined = described.select("id", "n_shingles", "s1", "s2").join(reached, ["s1", "s2"], "left")
     component = F.when(F.col("id").isNull() | (F.col("n_shingles") == 0), F.col("id")).otherwise(F.col("class"))
