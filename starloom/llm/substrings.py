@@ -30,12 +30,19 @@ from starloom.session import checkpoint_dir
 PART = 1 << 20
 #: Bytes of stretches compared in one go, and stretches of one anchor up to which that is done.
 BLOCK_BYTES, CROWD = 1 << 20, 4000
+#: Up to so many removed runs are broadcast to the documents; beyond, both are shuffled.
+BROADCAST_RUNS = 1_000_000
 SEPARATOR = 0xFF  # a byte that UTF-8 never holds
 
 
+def gram_size(length: int) -> int:
+    """Bytes of the short strings that anchor strings of ``length`` bytes: about a third."""
+    return max(8, 1 << ((length // 3).bit_length() - 1))
+
+
 def stretches(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     """Anchor, digest, start and number of strings of each stretch of a text."""
-    gram, out = max(8, 1 << ((length // 3).bit_length() - 1)), []
+    gram, out = gram_size(length), []
     for base in range(0, len(data) - length + 1, PART):
         part = data[base : base + PART + length - 1]
         grams = gram_hashes(np.frombuffer(part, np.uint8), gram)
@@ -124,6 +131,27 @@ def repeated_starts(pieces: list[bytes], length: int) -> tuple[np.ndarray, np.nd
     return piece[order], order - begin[piece[order]], piece[earliest], earliest - begin[piece[earliest]]
 
 
+def with_partners(pieces: list[bytes], anchors: np.ndarray, length: int) -> np.ndarray:
+    """Which stretches can share a string of ``length`` bytes with another one of their anchor.
+
+    Such a string reaches beyond the anchor by half of the rest at least, on
+    one side or the other, so both stretches are equal that far.
+    """
+    gram = gram_size(length)
+    reach = -(-(length - gram) // 2)
+    sizes = np.array([len(p) for p in pieces])
+    ends, data = np.cumsum(sizes), b"".join(pieces)
+    owner = np.repeat(np.arange(len(pieces)), sizes)
+    at = np.flatnonzero(gram_hashes(np.frombuffer(data, np.uint8), gram).view(np.int64) == anchors[owner[: len(data) - gram + 1]])
+    piece = owner[at]
+    hasher, found = SpanHasher(data), np.zeros(len(pieces), bool)
+    for low, high in ((at - reach, at + gram), (at, at + gram + reach)):
+        inside = (low >= (ends - sizes)[piece]) & (high <= ends[piece])
+        _, which, times = np.unique(hasher.spans(low[inside], high[inside]), return_inverse=True, return_counts=True)
+        found[piece[inside][times[which] > 1]] = True
+    return found
+
+
 def remove_repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] | None = None) -> DataFrame:
     """One row per row of ``docs``: its id, ``n_bytes``, ``n_removed``, ``n_spans``
     (maximal removed runs) and ``kept_sha256`` (of the remaining bytes).
@@ -193,6 +221,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "d
     pieces = texts.join(wanted, ["id", "variant"]).dropDuplicates(["id", "variant"]).select("id", "variant", "text", "parts").mapInArrow(cut_out, "id long, variant int, start long, anchor long, piece binary").checkpoint()
 
     def compare(block: pa.Table) -> pa.Table:
+        block = block.filter(pa.array(with_partners(block.column("piece").to_pylist(), block.column("anchor").to_numpy(), length)))
+        if not block.num_rows:
+            return pa.table({n: pa.array([], pa.int32() if n == "variant" else pa.int64()) for n in ("id", "variant", "start", "count")})
         block = block.sort_by([("id", "ascending"), ("variant", "ascending"), ("start", "ascending")])
         ids, variants, begins = (block.column(c).to_numpy() for c in ("id", "variant", "start"))
         p, s, first, _ = repeated_starts(block.column("piece").to_pylist(), length)
@@ -207,33 +238,42 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "d
     single = pieces.filter("piece is null").drop("piece")
     firsts = single.groupBy("anchor").agg(F.min(F.struct("id", "start")).alias("owner"), F.count("*").alias("n")).filter("n > 1").select("anchor", "owner")
     crowded = single.join(firsts, "anchor").filter("id > owner.id or id = owner.id and start > owner.start").select("id", "variant", "start", F.lit(1).cast("long").alias("count"))
-    removed = gone.unionByName(compared).unionByName(crowded).groupBy("id", "variant").agg(F.collect_set(F.struct("start", "count")).alias("spans"))
+    strings = gone.unionByName(compared).unionByName(crowded).groupBy("id", "variant").agg(F.sort_array(F.collect_set(F.struct("start", "count"))).alias("strings"))
+
+    def joined_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The maximal runs of bytes that overlapping or touching strings cover."""
+        for b in batches:
+            begins, ends = [], []
+            for row in b.column(2):
+                start, count = row.values.field("start").to_numpy(), row.values.field("count").to_numpy()
+                end = np.maximum.accumulate(start + count + length - 1)
+                new = np.flatnonzero(start[1:] > end[:-1]) + 1
+                begins.append(start[np.r_[0, new]])
+                ends.append(end[np.r_[new - 1, len(end) - 1]])
+            yield pa.RecordBatch.from_arrays([*b.columns[:2], pa.array(begins, pa.list_(pa.int64())), pa.array(ends, pa.list_(pa.int64()))], names=["id", "variant", "begins", "ends"])
+
+    removed = strings.mapInArrow(joined_runs, "id long, variant int, begins array<long>, ends array<long>").checkpoint()
+    runs = removed.agg(F.sum(F.size("begins") + 4)).first()[0] or 0
+    if runs <= BROADCAST_RUNS:
+        removed = F.broadcast(removed)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 b, out = whole.slice(at, 500), []
-                for t, spans in zip(b.column(1).to_pylist(), b.column(2), strict=True):
-                    data, runs = t.encode(), 0
-                    kept = data
-                    if spans.is_valid:
-                        s = spans.values
-                        change = np.zeros(len(data) + 1, np.int32)
-                        np.add.at(change, s.field("start").to_numpy(), 1)
-                        np.add.at(change, s.field("start").to_numpy() + s.field("count").to_numpy() + length - 1, -1)
-                        left = np.cumsum(change[:-1]) == 0
-                        runs = int((~left & np.r_[True, left[:-1]]).sum())
-                        kept = np.frombuffer(data, np.uint8)[left].tobytes()
-                    out.append((len(data), len(data) - len(kept), runs, sha256(kept).hexdigest(), kept))
-                sizes, removed_bytes, runs, digests, kept = zip(*out, strict=True)
-                columns = [b.column(0), *(pa.array(c, pa.int64()) for c in (sizes, removed_bytes, runs)), pa.array(digests)]
+                for t, begins, ends in zip(*(c.to_pylist() for c in b.columns[1:4]), strict=True):
+                    data = t.encode()
+                    kept = b"".join(data[x:y] for x, y in zip([0, *ends], [*begins, len(data)], strict=True)) if begins else data
+                    out.append((len(data), len(data) - len(kept), len(begins or ()), sha256(kept).hexdigest(), kept))
+                sizes, removed_bytes, spans, digests, kept = zip(*out, strict=True)
+                columns = [b.column(0), *(pa.array(c, pa.int64()) for c in (sizes, removed_bytes, spans)), pa.array(digests)]
                 names = ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
-                if b.num_columns > 3:
-                    columns, names = [*columns, pa.array([k.decode(errors="ignore") for k in kept]), b.column(3)], [*names, "text", "carried"]
+                if b.num_columns > 4:
+                    columns, names = [*columns, pa.array([k.decode(errors="ignore") for k in kept]), b.column(4)], [*names, "text", "carried"]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
     carried = [] if carry is None else [F.struct(F.lit(0).alias("_"), *carry).alias("carried")]
-    result = docs.select(*columns, *carried).join(removed, ["id", "variant"], "left").select("id", "text", "spans", *["carried"] * len(carried))
+    result = docs.select(*columns, *carried).join(removed, ["id", "variant"], "left").select("id", "text", "begins", "ends", *["carried"] * len(carried))
     schema = StructType().add("id", "long").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept_sha256", "string")
     if carried:
         schema = schema.add("text", "string").add(result.schema["carried"])
