@@ -95,6 +95,7 @@ def repair_measures(df: DataFrame, amount: str, qty: str, price: str) -> DataFra
     from that product (a comparison with NULL is not a difference); price
     becomes ``amount / qty`` truncated toward zero when it is NULL or not
     positive.  Both rules read the raw columns, so they live in one projection.
+    A repaired value beyond 32 bits becomes NULL.
     """
     a, q, p = F.col(amount), F.col(qty), F.col(price)
     product = q.cast("long") * F.abs(p.cast("long"))
@@ -103,7 +104,7 @@ def repair_measures(df: DataFrame, amount: str, qty: str, price: str) -> DataFra
         p.isNull() | (p <= 0),
         F.call_function("div", a.cast("long"), F.nullif(q.cast("long"), F.lit(0))),
     ).otherwise(p)
-    return _replace(df, {amount: new_amount.cast("int"), price: new_price.cast("int")})
+    return _replace(df, {amount: new_amount.try_cast("int"), price: new_price.try_cast("int")})
 
 
 def prefer_source(primary: str | Column, fallback: str | Column, unknown: str = "n/a") -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 2_000_000
 BROADCAST_ROWS_CONF = "spark.starloom.broadcastRows"
 
-# Keys holding more than this share of the large side are split over salts.
+# Keys holding more than this share of the large side, or than an average partition, are split over salts.
 HOT_KEY_SHARE = 0.01
 MAX_HOT_KEYS = 100
 
@@ -41,8 +41,8 @@ def enrich(master: DataFrame, lookups: Sequence[tuple[DataFrame, str, str]]) ->
 
 
 def row_count_at_most(df: DataFrame, bound: int) -> bool:
-    """True when ``df`` has at most ``bound`` rows (counts at most ``bound + 1`` rows)."""
-    return df.limit(bound + 1).count() <= bound
+    """True when ``df`` has at most ``bound`` rows."""
+    return df.count() <= bound
 
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, limit: int = MAX_HOT_KEYS) -> tuple[list[tuple], int]:
@@ -121,7 +121,8 @@ def salted_left_join(
     Other keys keep salt 0 and join as usual.
     """
     parts = partitions or _shuffle_partitions(big)
-    hot, total = hot_keys(big, big_key)
+    # A key is hot when it holds more than an average partition; at most ``parts`` keys do.
+    hot, total = hot_keys(big, big_key, min(HOT_KEY_SHARE, 1 / parts), max(MAX_HOT_KEYS, parts))
     salts = {k: max(2, min(parts, math.ceil(n * parts / total))) for k, n in hot}
     position = F.monotonically_increasing_id()
     k = F.col(big_key)

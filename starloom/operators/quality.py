@@ -8,10 +8,11 @@ inside one scan, so a table is read once however many columns are checked.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType
 
 from starloom.functions.expr import is_padded
 
@@ -172,31 +173,24 @@ def _as_text(c: Column, dtype) -> Column:
 
 def profile_columns(df: DataFrame, table: str) -> DataFrame:
     """Per column: type, 1-based position, NULL count, distinct non-NULL values,
-    least and greatest value as text.  One aggregate over the table."""
-    schema: StructType = df.schema
-    aggs = []
-    for f in schema.fields:
+    least and greatest value as text.  One aggregate per column, so each scan
+    reads a single column and no row is multiplied for the distinct counts."""
+    profiles = []
+    for i, f in enumerate(df.schema.fields):
         c = F.col(f.name)
-        aggs += [
-            F.count_if(c.isNull()).alias(f"n_{f.name}"),
-            F.count_distinct(c).alias(f"d_{f.name}"),
-            F.min(c).alias(f"lo_{f.name}"),
-            F.max(c).alias(f"hi_{f.name}"),
-        ]
-    row = df.agg(*aggs)
-    items = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.lit(i + 1).alias("position"),
-            F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.col(f"n_{f.name}").cast("long").alias("null_count"),
-            F.col(f"d_{f.name}").cast("long").alias("distinct_count"),
-            _as_text(F.col(f"lo_{f.name}"), f.dataType).alias("min_value"),
-            _as_text(F.col(f"hi_{f.name}"), f.dataType).alias("max_value"),
+        profiles.append(
+            df.select(c).agg(F.count_if(c.isNull()).alias("n"), F.count_distinct(c).alias("d"), F.min(c).alias("lo"), F.max(c).alias("hi")).select(
+                F.lit(table).alias("table_name"),
+                F.lit(f.name).alias("column_name"),
+                F.lit(i + 1).alias("position"),
+                F.lit(f.dataType.simpleString()).alias("data_type"),
+                F.col("n").cast("long").alias("null_count"),
+                F.col("d").cast("long").alias("distinct_count"),
+                _as_text(F.col("lo"), f.dataType).alias("min_value"),
+                _as_text(F.col("hi"), f.dataType).alias("max_value"),
+            )
         )
-        for i, f in enumerate(schema.fields)
-    ]
-    return row.select(F.explode(F.array(*items)).alias("_c")).select(F.lit(table).alias("table_name"), "_c.*")
+    return reduce(DataFrame.unionByName, profiles)
 
 
 def count_rows_matching(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:

@@ -195,7 +195,7 @@ def report_products(fact: DataFrame, products: DataFrame, as_of: dt.date) -> Dat
         band_from_top(sales, rules.PRODUCT_SEGMENTS, rules.PRODUCT_SEGMENT_DEFAULT).alias("product_segments"),
         F.col("total_quantity_sold"),
         F.col("total_customers").cast("long").alias("total_customers"),
-        F.round(F.col("_unit_price"), 1).cast("double").alias("average_selling_price"),
+        F.round(F.round(F.col("_unit_price"), 9), 1).cast("double").alias("average_selling_price"),
         lifespan.alias("customer_lifespan_with_website"),
         month_gap(F.col("last_order_date"), F.lit(as_of)).alias("recency"),
         F.when(F.col("_orders") == 0, F.lit(0).cast("long")).otherwise(int_div(sales, "_orders")).alias("average_order_revenue"),

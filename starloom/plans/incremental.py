@@ -1,17 +1,21 @@
 """Incremental load of silver sales in yearly batches.
 
-The raw lines are split by the year of their integer order date (lines
-without an eight-digit date form one last batch).  Each batch is cleansed and
-appended into its own folder of the target table, then recorded in a ledger;
-a batch found in the ledger is skipped, so a rerun or a restart adds nothing.
-A batch that crashed before being recorded is rewritten from scratch, which
-replaces only its own partial folder.
+A delivery is the set of source files that no earlier run has taken.  It is
+written down before its load begins, so a run that starts after a stop first
+finishes that same delivery.  The lines of a delivery are split by the year of
+their integer order date (lines without an eight-digit date form one last
+batch).  Each batch is cleansed and added in a folder of its own, then recorded
+in a ledger; recorded batches are never written again, and lines that arrive
+late for a loaded year come in with their own delivery.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,31 +48,47 @@ def plan_batches(raw: DataFrame, col: str = "sls_order_dt") -> list[str]:
     return [str(r["y"]) for r in sorted(years, key=lambda r: r["y"])] + [OTHER_BATCH]
 
 
-def loaded_batches(spark: SparkSession, ledger: str) -> set[str]:
+def recorded(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table of records; empty before the first one is written."""
     try:
-        return {r["batch"] for r in spark.read.parquet(ledger).select("batch").distinct().collect()}
-    except Exception:
-        return set()
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def load_in_batches(spark: SparkSession, raw: DataFrame, target: str, ledger: str, col: str = "sls_order_dt") -> list[str]:
-    """Append every batch not yet in the ledger; returns the batches loaded by this run."""
-    done = loaded_batches(spark, ledger)
+    """Add the lines of all files of ``raw`` not taken before; returns the batches loaded by this run."""
+    taken = recorded(spark, f"{ledger}/deliveries", "delivery string, number int, file string").collect()
+    done = {(r["delivery"], r["batch"]) for r in recorded(spark, f"{ledger}/batches", "delivery string, batch string, loaded_at timestamp_ntz").collect()}
+    deliveries: dict[tuple[int, str], list[str]] = {}
+    for r in taken:
+        deliveries.setdefault((r["number"], r["delivery"]), []).append(r["file"])
+    new = sorted(set(raw.inputFiles()) - {r["file"] for r in taken})
+    if new:
+        key = (len(deliveries), uuid.uuid4().hex)
+        spark.createDataFrame([(key[1], key[0], f) for f in new], "delivery string, number int, file string").coalesce(1).write.mode("append").parquet(f"{ledger}/deliveries")
+        deliveries[key] = new
     loaded = []
-    for batch in plan_batches(raw, col):
-        if batch in done:
+    for (_, delivery), files in sorted(deliveries.items()):
+        if (delivery, OTHER_BATCH) in done:  # the last batch of a delivery
             continue
-        stamp = dt.datetime.now().replace(microsecond=0)
-        part = clean_sales(raw.filter(batch_filter(F.col(col), batch)), stamp)
-        part.write.mode("overwrite").parquet(f"{target}/batch={batch}")
-        spark.createDataFrame([(batch, stamp)], "batch string, loaded_at timestamp_ntz").write.mode("append").parquet(ledger)
-        loaded.append(batch)
+        lines = spark.read.schema(raw.schema).parquet(*map(unquote, files))
+        for batch in plan_batches(lines, col):
+            if (delivery, batch) in done:
+                continue
+            stamp = dt.datetime.now().replace(microsecond=0)
+            part = clean_sales(lines.filter(batch_filter(F.col(col), batch)), stamp)
+            part.write.mode("overwrite").parquet(f"{target}/delivery={delivery}/batch={batch}")
+            spark.createDataFrame([(delivery, batch, stamp)], "delivery string, batch string, loaded_at timestamp_ntz").write.mode("append").parquet(f"{ledger}/batches")
+            loaded.append(batch)
     return loaded
 
 
 def incremental_sales_load(spark: SparkSession, source_dir: str, as_of=None, root: str | None = None) -> DataFrame:
-    """Load silver sales year by year and return the full table."""
+    """Load the sales lines that are new since the last run, year by year, and return the full table."""
     root = root or warehouse_root(spark, source_dir)
     target, ledger = f"{root}/incremental/silver_sales", f"{root}/incremental/_ledger"
     load_in_batches(spark, read_extract(spark, source_dir, "crm_sales_details"), target, ledger)
-    return spark.read.parquet(target).drop("batch")
+    return spark.read.parquet(target).drop("delivery", "batch")

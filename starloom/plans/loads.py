@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -23,7 +24,7 @@ from starloom.plans.warehouse import GOLD_TABLES, SalesWarehouse, default_as_of
 from starloom.session import warehouse_root
 from starloom.sources.schemas import TABLE_NAMES
 from starloom.functions.expr import parse_iso_date
-from starloom.sources.tables import delete_where, publish_view, read_extract, read_table, retype_column, table_path
+from starloom.sources.tables import delete_where, publish_gold, publish_view, read_extract, read_table, retype_column, table_path
 
 AUDIT_SCHEMA = StructType([
     StructField("table_name", StringType()),
@@ -50,7 +51,7 @@ def write_counted(df: DataFrame, path: str, mode: str = "overwrite") -> int:
 def _record(spark: SparkSession, root: str, layer: str, rows: list[tuple], error: str | None) -> None:
     """Append the audit rows of one load run to ``<root>/audit/loads``."""
     stamp = dt.datetime.now().replace(microsecond=0)
-    data = [(layer, name, n, s, error if n is None else None, stamp) for name, n, s in rows]
+    data = [(layer.split("/")[0], name, n, s, error if n is None else None, stamp) for name, n, s in rows]
     schema = "layer string, table_name string, rows_loaded bigint, seconds double, error string, run_at timestamp_ntz"
     spark.createDataFrame(data, schema).write.mode("append").parquet(f"{root}/audit/loads")
 
@@ -83,9 +84,9 @@ def _run_tables(spark: SparkSession, root: str, layer: str, jobs: dict[str, Call
     return audit
 
 
-def load_bronze_tables(spark: SparkSession, source_dir: str, root: str) -> list[tuple]:
-    """Copy the six extracts, with their declared schemas, into ``<root>/bronze``."""
-    jobs = {name: (lambda n=name: read_extract(spark, source_dir, n)) for name in TABLE_NAMES}
+def load_bronze_tables(spark: SparkSession, source_dir: str, root: str, delivered_as: str = "parquet") -> list[tuple]:
+    """Copy the six extracts, Parquet or CSV, with their declared schemas, into ``<root>/bronze``."""
+    jobs = {name: (lambda n=name: read_extract(spark, source_dir, n, delivered_as=delivered_as)) for name in TABLE_NAMES}
     return _run_tables(spark, root, "bronze", jobs)
 
 
@@ -104,25 +105,30 @@ def build_gold_tables(spark: SparkSession, root: str, as_of: dt.date) -> list[tu
 
     The dimensions are written first and read back, the fact is built from
     the written dimensions, and the reports from the written fact, so every
-    gold table shares one set of surrogate keys.  The published tables are
+    gold table shares one set of surrogate keys.  All five go to a new folder,
+    and readers switch to it only when it is complete, so a failed run leaves
+    them the previous star.  Earlier folders stay; delete those that no reader
+    uses any more.  The published tables are
     also registered as temporary views under their own names for SQL users.
     """
     w = SalesWarehouse(spark, as_of=as_of, silver_root=root)
+    layer = f"gold/{dt.datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
     def gold_read(name: str) -> DataFrame:
-        return read_table(spark, root, "gold", name)
+        return read_table(spark, root, layer, name)
 
-    audit = _run_tables(spark, root, "gold", {"dim_customers": lambda: w.dim_customers, "dim_products": lambda: w.dim_products})
+    audit = _run_tables(spark, root, layer, {"dim_customers": lambda: w.dim_customers, "dim_products": lambda: w.dim_products})
     rows = {name: n for name, n, _ in audit}
-    audit += _run_tables(spark, root, "gold", {
+    audit += _run_tables(spark, root, layer, {
         "fact_sales": lambda: gold.fact_sales(
             w.sales, gold_read("dim_products"), gold_read("dim_customers"), rows["dim_products"], rows["dim_customers"]
         )
     })
-    audit += _run_tables(spark, root, "gold", {
+    audit += _run_tables(spark, root, layer, {
         "report_customers": lambda: _gold_report(w, gold_read, "customers"),
         "report_products": lambda: _gold_report(w, gold_read, "products"),
     })
+    publish_gold(spark, root, layer)
     for name in GOLD_TABLES:
         publish_view(gold_read(name), name)
     return [(name, n) for name, n, _ in audit]
@@ -162,9 +168,9 @@ def _root(spark: SparkSession, source_dir: str, root: str | None) -> str:
     return root or warehouse_root(spark, source_dir)
 
 
-def load_bronze(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Load the six extracts into bronze; one audit row per table."""
-    audit = load_bronze_tables(spark, source_dir, _root(spark, source_dir, root))
+def load_bronze(spark: SparkSession, source_dir: str, root: str | None = None, delivered_as: str = "parquet") -> DataFrame:
+    """Load the six extracts (``delivered_as`` parquet or csv) into bronze; one audit row per table."""
+    audit = load_bronze_tables(spark, source_dir, _root(spark, source_dir, root), delivered_as)
     return spark.createDataFrame(audit, AUDIT_SCHEMA)
 
 

@@ -73,7 +73,7 @@ class SalesWarehouse:
     def customers(self) -> DataFrame:
         return self.silver("crm_cust_info")
 
-    @property
+    @cached_property
     def products(self) -> DataFrame:
         return self.silver("crm_prd_info")
 

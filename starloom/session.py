@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -71,5 +72,7 @@ def warehouse_root(spark: SparkSession, source_dir: str | None = None) -> str:
     if source_dir is None:
         return base.rstrip("/")
     tag = os.path.basename(os.path.normpath(source_dir)) or "source"
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:10]
+    # A URI names the same folder from everywhere; a path depends on the working directory.
+    name = source_dir.rstrip("/") if re.match(r"[A-Za-z][A-Za-z0-9+.-]+:", source_dir) else os.path.abspath(source_dir)
+    digest = hashlib.sha1(name.encode()).hexdigest()[:10]
     return f"{base.rstrip('/')}/{tag}-{digest}"

@@ -25,5 +25,7 @@ def read_source_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "")
         .option("mode", "FAILFAST")
+        # Otherwise a line is only parsed as far as the selected columns need.
+        .option("columnPruning", False)
         .csv(path)
     )

@@ -12,24 +12,39 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.sources.csv import read_source_csv
+from starloom.sources.schemas import BRONZE_SCHEMAS
+
 
 def table_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 
 
-def read_extract(spark: SparkSession, source_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """Scan one delivered extract (``<source_dir>/<name>.parquet``) with its declared schema."""
-    from starloom.sources.schemas import BRONZE_SCHEMAS
-
+def read_extract(spark: SparkSession, source_dir: str, name: str, schema: StructType | None = None, delivered_as: str = "parquet") -> DataFrame:
+    """Scan one delivered extract (``<source_dir>/<name>.parquet``, or ``.csv``) with its declared schema."""
     schema = schema or BRONZE_SCHEMAS[name]
+    if delivered_as == "csv":
+        return read_source_csv(spark, f"{source_dir.rstrip('/')}/{name}.csv", schema)
     return spark.read.schema(schema).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
-    """Scan a table of one warehouse layer."""
+    """Scan a table of one warehouse layer; of gold, as last published."""
+    if layer == "gold":
+        layer = published_gold(spark, root)
     return spark.read.parquet(table_path(root, layer, name))
 
 
+def publish_gold(spark: SparkSession, root: str, layer: str) -> None:
+    """Make readers of gold use the tables under ``<root>/<layer>`` from now on."""
+    spark.createDataFrame([(layer,)], "layer string").select("layer", F.current_timestamp().alias("published_at")).coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/gold/_published")
+
+
+def published_gold(spark: SparkSession, root: str) -> str:
+    """The folder of the gold tables published last."""
+    return spark.read.parquet(f"{root.rstrip('/')}/gold/_published").agg(F.max_by("layer", "published_at")).first()[0]
+
+
 def full_refresh(df: DataFrame, path: str) -> None:
     """Replace the table at ``path`` with ``df``; a rerun never adds duplicates."""
     df.write.mode("overwrite").parquet(path)

@@ -22,20 +22,19 @@ from starloom.session import warehouse_root
 from starloom.sources.schemas import BRONZE_SCHEMAS
 
 
-def sales_stream(spark: SparkSession, source_dir: str, name: str = "crm_sales_details", files_per_batch: int = 1) -> DataFrame:
+def sales_stream(spark: SparkSession, source_dir: str, name: str = "crm_sales_details", files_per_batch: int | None = None) -> DataFrame:
     """Stream the delivered sales files of ``<source_dir>/<name>.parquet``.
 
     The file source watches a folder; the pattern matches exactly the
     extract's name, whether it is one file or a folder of part files, and new
-    files that land there are picked up by later micro-batches.
+    files that land there are picked up by later micro-batches.  A batch takes
+    all files that wait, unless ``files_per_batch`` sets a limit.
     """
     pattern = f"{source_dir.rstrip('/')}/{name}.parque[t]"
-    return (
-        spark.readStream.schema(BRONZE_SCHEMAS[name])
-        .option("basePath", source_dir)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(pattern)
-    )
+    reader = spark.readStream.schema(BRONZE_SCHEMAS[name]).option("basePath", source_dir)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(pattern)
 
 
 def clean_sales_stream(raw: DataFrame) -> DataFrame:

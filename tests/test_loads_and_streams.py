@@ -8,7 +8,7 @@ from starloom.plans.incremental import load_in_batches, plan_batches
 from starloom.plans.silver import clean_sales
 from starloom.sources.csv import read_source_csv
 from starloom.sources.schemas import BRONZE_SCHEMAS
-from starloom.sources.tables import read_extract
+from starloom.sources.tables import append_rows, read_extract, read_table
 from starloom.streaming.sales_stream import daily_totals, latest_daily_totals, sales_stream, sales_to_silver
 
 AS_OF = dt.date(2025, 1, 1)
@@ -75,7 +75,8 @@ def test_streams_survive_restart(spark, scratch):
 
 
 def test_incremental_load_skips_loaded_batches(spark, scratch):
-    raw = spark.createDataFrame(SALES + LATE, BRONZE_SCHEMAS["crm_sales_details"])
+    deliver_sales(spark, SALES + LATE, scratch)
+    raw = read_extract(spark, scratch, "crm_sales_details")
     assert plan_batches(raw) == ["2011", "2012", "2025", "other"]
     target, ledger = f"{scratch}/inc", f"{scratch}/ledger"
     assert load_in_batches(spark, raw, target, ledger) == ["2011", "2012", "2025", "other"]
@@ -114,3 +115,46 @@ def test_analytics_over_published_gold_equal_the_lazy_build(spark, data_dir, scr
     lazy = SalesWarehouse(spark, src, AS_OF)
     for job in (analytics.product_yearly_performance, analytics.customer_segments, analytics.kpi_summary):
         assert bag(job(spark, None, warehouse=published).collect()) == bag(job(spark, None, warehouse=lazy).collect())
+
+
+def test_lines_that_arrive_late_for_a_loaded_year_are_added_once(spark, scratch):
+    # Made-up sales lines: the second delivery holds a line of a year that is loaded already.
+    landing, target, ledger = f"{scratch}/landing", f"{scratch}/sales", f"{scratch}/ledger"
+    deliver_sales(spark, SALES, landing)
+    assert load_in_batches(spark, read_extract(spark, landing, "crm_sales_details"), target, ledger)
+    deliver_sales(spark, LATE, landing)
+    assert load_in_batches(spark, read_extract(spark, landing, "crm_sales_details"), target, ledger) == ["2011", "other"]
+    assert load_in_batches(spark, read_extract(spark, landing, "crm_sales_details"), target, ledger) == []
+    orders = sorted(r["sls_ord_num"] for r in spark.read.parquet(target).collect())
+    assert orders == sorted(r[0] for r in SALES + LATE)
+
+
+def test_bronze_loads_from_csv_and_rejects_wrong_field_counts(spark, data_dir, scratch):
+    for name in loads.TABLE_NAMES:
+        raw = read_extract(spark, f"{data_dir}/sf0.001", name)
+        raw.select(*[F.col(c).cast("string") for c in raw.columns]).write.option("header", True).option("quote", "").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{scratch}/in/{name}.csv")
+    rows = {r["table_name"]: r["rows_loaded"] for r in loads.load_bronze(spark, f"{scratch}/in", f"{scratch}/wh", delivered_as="csv").collect()}
+    assert rows["crm_sales_details"] == read_extract(spark, f"{data_dir}/sf0.001", "crm_sales_details").count()
+    # Made-up lines with too few and too many fields.
+    spark.createDataFrame([("id,cat,subcat,maintenance",), ("AA_BB,x",), ("AA_BC,x,y,Yes,z",)], "value string").coalesce(1).write.text(f"{scratch}/short")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_source_csv(spark, f"{scratch}/short", BRONZE_SCHEMAS["erp_px_cat_g1v2"]).select("id").collect()
+
+
+def test_readers_keep_the_previous_star_when_a_gold_table_fails(spark, data_dir, scratch, monkeypatch):
+    loads.build_gold(spark, f"{data_dir}/sf0.001", AS_OF, scratch)
+    before = {n: read_table(spark, scratch, "gold", n).inputFiles() for n in loads.GOLD_TABLES}
+
+    def fail(*_):
+        raise RuntimeError("no fact")
+
+    monkeypatch.setattr(loads.gold, "fact_sales", fail)
+    with pytest.raises(loads.LoadError):
+        loads.build_gold_tables(spark, scratch, AS_OF)
+    assert {n: read_table(spark, scratch, "gold", n).inputFiles() for n in loads.GOLD_TABLES} == before
+
+
+def test_rows_are_appended_by_column_list(spark, scratch):
+    append_rows(spark.createDataFrame([(1, "x", "extra")], "id int, name string, more string"), f"{scratch}/t", ["id", "name"])
+    append_rows(spark.createDataFrame([("y", 2)], "name string, id int"), f"{scratch}/t", ["id", "name"])
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/t").collect())) == [(1, "x"), (2, "y")]
