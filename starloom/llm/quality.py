@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
 #: At most this many labelled documents are sampled, by a hash of their ids, to fit the classifiers.
-SAMPLE_DOCS = 8000
+SAMPLE_DOCS = 5000
 
 
 def traits(text: str) -> list[float]:
@@ -59,10 +59,13 @@ class Classifier:
 
 def fit(shares: np.ndarray, codes: Sequence[Sequence[int]], target: np.ndarray, most_words: int = 80, least_z: float = 6.0) -> Classifier:
     """Adds the word that best explains what is still unexplained, one by one, as long as it is significant."""
-    flat = np.array([c for row in codes for c in row], np.int64)
-    vocabulary, column = np.unique(flat, return_inverse=True)
-    row = np.repeat(np.arange(len(codes)), [len(c) for c in codes])
-    found = np.bincount(column, minlength=len(vocabulary)) if len(flat) else np.zeros(0)
+    flat, row = np.concatenate([np.asarray(c, np.uint32) for c in codes]), np.repeat(np.arange(len(codes), dtype=np.int32), [len(c) for c in codes])
+    vocabulary, found = np.unique(flat, return_counts=True)
+    vocabulary = vocabulary[found >= 5]  # rarer words can't be significant
+    column = np.searchsorted(vocabulary, flat).astype(np.int32)
+    column[column == len(vocabulary)] = 0
+    usable = vocabulary[column] == flat if len(vocabulary) else np.zeros(len(flat), bool)
+    flat, row, column = flat[usable], row[usable], column[usable]
     model = Classifier(shares.mean(0), shares.std(0) + 1e-6, [], np.zeros(1 + 2 * shares.shape[1]))
     present = np.zeros((len(codes), 0))
     while True:
@@ -77,7 +80,7 @@ def fit(shares: np.ndarray, codes: Sequence[Sequence[int]], target: np.ndarray,
             return model
         p = 1 / (1 + np.exp(-np.clip(x @ w, -12, 12)))
         gain = np.bincount(column, (target - p)[row], len(vocabulary))
-        z = np.where(found >= 5, gain / np.sqrt(np.bincount(column, (p * (1 - p))[row], len(vocabulary)) + 0.5), 0)
+        z = gain / np.sqrt(np.bincount(column, (p * (1 - p))[row], len(vocabulary)) + 0.5)
         best = int(np.argmax(z))
         if z[best] < least_z or int(vocabulary[best]) in model.words:
             return model
@@ -97,13 +100,14 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, targets: dict[str, Column]
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             t = b.column(0).to_pylist()
-            yield pa.RecordBatch.from_arrays([pa.array([traits(x) for x in t], pa.list_(pa.float64())), pa.array([word_codes(x) for x in t], pa.list_(pa.int64())), *b.columns[1:]], names=["shares", "codes", *names])
+            yield pa.RecordBatch.from_arrays([pa.array([traits(x) for x in t], pa.list_(pa.float64())), pa.array([word_codes(x) for x in t], pa.list_(pa.uint32())).cast(pa.list_(pa.int64())), *b.columns[1:]], names=["shares", "codes", *names])
 
-    sample = texts.join(F.broadcast(chosen), "id").select("text", *targets).mapInArrow(describe, "shares array<double>, codes array<long>, " + ", ".join(f"{n} double" for n in targets)).toPandas()
-    if sample.empty:
+    sample = texts.join(F.broadcast(chosen), "id").select("text", *targets).mapInArrow(describe, "shares array<double>, codes array<long>, " + ", ".join(f"{n} double" for n in targets)).toArrow()
+    if not sample.num_rows:
         return {n: Classifier(np.zeros(9), np.ones(9), [], np.zeros(19)) for n in targets}
-    shares = np.stack(sample["shares"])
-    return {n: fit(shares, list(sample["codes"]), sample[n].to_numpy()) for n in targets}
+    shares = np.array(sample.column("shares").to_pylist())
+    codes = [c.values.to_numpy() for c in sample.column("codes")]
+    return {n: fit(shares, codes, sample.column(n).to_numpy()) for n in targets}
 
 
 def site_posterior(scored: DataFrame, rate: str, host: str, path: str, strength: float = 20.0) -> DataFrame:
