@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components
@@ -23,6 +23,10 @@ from starloom.llm.hashing import FACTOR, SpanHasher, mix
 
 #: Chunks of a signature, and 16-bit minhashes in each.
 CHUNKS, PLACES = 10, 5
+#: Documents of one key compared in one block, and rows of all blocks handed to Python at a time.
+BLOCK, GROUP_ROWS = 2000, 20_000
+#: Up to so many documents with candidates (about 100 bytes each) are broadcast; beyond, both sides are shuffled.
+BROADCAST_ROWS = 300_000
 #: All minhashes of a document, and how many of them two linked ones share at least. At a
 #: similarity of 0.75 they share 72 on average, and less than 55 once in some ten thousand cases.
 MARKS, LEAST_EQUAL = 96, 55
@@ -62,15 +66,27 @@ def chunk_keys(marks: np.ndarray) -> np.ndarray:
     return np.stack(keys, axis=2).reshape(len(marks), -1).view(np.int64)
 
 
-def equal_marks(a: str, b: str) -> Column:
-    """How many of the minhashes, kept as eight bytes in each long, two rows share."""
-    differ = []
-    for i in range(MARKS // 8):
-        x = F.col(f"{a}{i}").bitwiseXOR(F.col(f"{b}{i}"))
-        for bits in (4, 2, 1):  # gathers each byte's bits in its lowest
-            x = x.bitwiseOR(F.shiftrightunsigned(x, bits))
-        differ.append(F.bit_count(x.bitwiseAND(0x0101010101010101)))
-    return MARKS - sum(differ[1:], differ[0])
+def marks_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, MARKS)
+
+
+def close_in_blocks(rows: pa.Table) -> pa.Table:
+    """Pairs of classes in one block whose signatures are close and whose components differ.
+
+    Works on many blocks at once: sorted by block, every row is compared with
+    the next one, then with the one after that, as long as any block is that long.
+    """
+    rows = rows.sort_by("block")
+    block, node, component, part = (rows.column(n).to_numpy() for n in ("block", "class", "component", "part"))
+    within, marks = rows.column("within").to_numpy(), marks_of(rows.column("marks"))
+    at, step, found = np.arange(len(block)), 1, [np.zeros((0, 2), np.int64)]
+    while len(at := at[at + step < len(block)]) and len(at := at[block[at] == block[at + step]]):
+        one = at[(component[at] != component[at + step]) & (within[at] | (part[at] != part[at + step]))]
+        one = one[(marks[one] == marks[one + step]).sum(axis=1) >= LEAST_EQUAL]
+        found.append(np.stack([node[one], node[one + step]], axis=1))
+        step += 1
+    pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -96,26 +112,25 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = 5,
             sets = [shingle_set(t, shingle_words) for t in b.column(1).to_pylist()]
             marks = [signature(s) if len(s) else None for s in sets]
             keys = [None if m is None else chunk_keys(m[: CHUNKS * PLACES])[0] for m in marks]
-            marks = [None if m is None else m.astype(np.uint8).view(np.int64) for m in marks]
+            marks = [None if m is None else m.astype(np.uint8).tobytes() for m in marks]
             sums = [[int(mix(s ^ np.uint64(seed)).sum(dtype=np.uint64).view(np.int64)) for s in sets] for seed in (1, 2)]
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array([len(s) for s in sets], pa.int64()), *[pa.array(x, pa.int64()) for x in sums], pa.array(keys, pa.list_(pa.int64())), pa.array(marks, pa.list_(pa.int64()))], names=["id", "n_shingles", "s1", "s2", "keys", "marks"])
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array([len(s) for s in sets], pa.int64()), *[pa.array(x, pa.int64()) for x in sums], pa.array(keys, pa.list_(pa.int64())), pa.array(marks, pa.binary())], names=["id", "n_shingles", "s1", "s2", "keys", "marks"])
 
-    described = texts.mapInArrow(describe, "id long, n_shingles long, s1 long, s2 long, keys array<long>, marks array<long>").checkpoint()
+    described = texts.mapInArrow(describe, "id long, n_shingles long, s1 long, s2 long, keys array<long>, marks binary").checkpoint()
     classes = described.filter("n_shingles > 0").groupBy("s1", "s2").agg(F.min("id").alias("class"), F.first("keys").alias("keys"), F.first("marks").alias("marks")).filter("class is not null")
 
     # Keys that at least two classes share.
     keyed = classes.select("class", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    keyed = keyed.join(shared, "key").checkpoint()
-    # A class that meets many others is central to its group: the original of its copies.
-    wanted = keyed.groupBy("class").agg(F.sum("n").alias("met")).join(classes, "class").select("class", "met", "marks").checkpoint()
+    keyed = keyed.join(shared, "key", "left_semi").checkpoint()
+    # A class that shares most of its keys is central to its group: the original of its copies.
+    wanted = keyed.groupBy("class").agg(F.count("*").alias("met")).join(classes, "class").select("class", "met", "marks").checkpoint()
+    lookup = F.broadcast if wanted.count() <= BROADCAST_ROWS else lambda df: df  # for tables with one row per class at most
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array([shingle_set(t, shingle_words).tobytes() for t in b.column(1).to_pylist()], pa.binary())], names=["class", "shingles"])
 
-    sets = texts.join(wanted.select(F.col("class").alias("id")), "id", "left_semi").mapInArrow(sets_of, "class long, shingles binary").dropDuplicates(["class"]).checkpoint()
-
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             keep = []
@@ -127,43 +142,55 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = 5,
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield b.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield b.select([0, 1]).filter(pa.array((marks_of(b.column(2)) == marks_of(b.column(3))).sum(axis=1) >= LEAST_EQUAL))
+
+    def with_both(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
+        """Pairs (a, b) with the value of each."""
+        side = lambda n, v: table.select(F.col("class").alias(n), F.col(value).alias(v))
+        return pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").select("a", "b", "x", "y")
+
     def confirmed(pairs: DataFrame) -> DataFrame:
-        """The linked ones of pairs (a, b)."""
-        with_a = pairs.join(sets.select(F.col("class").alias("a"), F.col("shingles").alias("x")), "a")
-        with_both = with_a.join(sets.select(F.col("class").alias("b"), F.col("shingles").alias("y")), "b")
-        return with_both.select("a", "b", "x", "y").mapInArrow(alike, "a long, b long")
+        """The linked ones of pairs (a, b), by their full sets."""
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        sets = texts.join(lookup(ids), "id", "left_semi").mapInArrow(sets_of, "class long, shingles binary").dropDuplicates(["class"]).checkpoint()
+        return with_both(pairs, sets, "shingles").mapInArrow(alike, "a long, b long")
 
     # A large group of near copies would give the square of its size in pairs.
     # So the central class of every key is compared with the others first, which
     # joins most of a group.  Keys whose classes are all in one component are
-    # done.  When that no longer helps, all pairs left whose signatures are close
-    # are compared.
+    # done.  When that no longer helps, the signatures of all pairs left are
+    # compared, in blocks of bounded size.
     links, components, rest, before = None, None, keyed.select("key", "class"), None
     while True:
         nodes = wanted.withColumn("component", F.col("class")) if components is None else wanted.join(components.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
-        placed = rest.join(nodes.drop("marks"), "class")
+        placed = rest.join(lookup(nodes.drop("marks")), "class")
         parts = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
         open_keys = parts.groupBy("key").agg(F.sum("n").alias("rows"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs")).filter("pairs > 0").checkpoint()
-        left = open_keys.agg(F.sum("rows").alias("rows"), F.sum("pairs").alias("pairs")).first()
+        parts_of_key = F.ceil(F.col("rows") / BLOCK).cast("int")
+        left = open_keys.agg(F.sum("rows").alias("rows"), F.sum("pairs").alias("pairs"), F.sum(F.col("rows") * parts_of_key).alias("compared")).first()
         if not left["rows"]:
             break
-        placed = placed.join(open_keys.select("key"), "key")
-        last = left["pairs"] <= 4 * left["rows"] or before is not None and left["pairs"] > 0.7 * before
+        last = left["pairs"] <= 4 * left["rows"] or before is not None and (left["pairs"] <= 100 * left["rows"] or left["pairs"] > 0.7 * before)
         if last:
-            marks = lambda side: nodes.select(F.col("class").alias(side), F.col("component").alias(f"of_{side}"), *[F.col("marks")[i].alias(f"{side}{i}") for i in range(MARKS // 8)])
-            by_key = placed.select("key", "class")
-            one, other = by_key.withColumnRenamed("class", "a").join(marks("a"), "a"), by_key.withColumnRenamed("class", "b").join(marks("b"), "b")
-            pairs = one.join(other, (one["key"] == other["key"]) & (F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")) & (equal_marks("a", "b") >= LEAST_EQUAL))
+            # Each part of a key's documents meets itself and every other part.
+            dealt = placed.join(open_keys.select("key", "rows"), "key").withColumn("part", F.pmod(F.xxhash64("class"), parts_of_key).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), parts_of_key - 1)))
+            dealt = dealt.join(lookup(wanted.select("class", "marks")), "class").select("class", "component", "part", "marks", (F.col("part") == F.col("other")).alias("within"), F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")).alias("block"))
+            group = F.pmod("block", F.lit(1 + left["compared"] // GROUP_ROWS)).alias("group")
+            pairs = dealt.groupBy(group).applyInArrow(close_in_blocks, "a long, b long").distinct().checkpoint()
         else:
+            placed = placed.join(open_keys.select("key"), "key", "left_semi")
             order = F.struct(F.col("component") == F.col("class"), "met", "class")
             chosen = placed.groupBy("key").agg(F.max_by(F.struct("class", "component"), order).alias("c")).select("key", F.col("c.class").alias("a"), F.col("c.component").alias("of_a"))
-            pairs = placed.withColumnRenamed("class", "b").join(chosen, "key").filter("component != of_a")
-        found = confirmed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+            pairs = placed.withColumnRenamed("class", "b").join(chosen, "key").filter("component != of_a").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            pairs = with_both(pairs, lookup(wanted), "marks").mapInArrow(close, "a long, b long").checkpoint()
+        found = confirmed(pairs)
         links = (found if links is None else links.unionByName(found)).checkpoint()
         components = connected_components(links)
-        rest, before = placed.select("key", "class"), left["pairs"]
         if last:
             break
+        rest, before = placed.select("key", "class").checkpoint(), left["pairs"]
 
     reached = classes.select("s1", "s2", "class")
     if components is not None:

@@ -78,7 +78,9 @@ def test_repeated_strings_go(docs, rows):
     same(substrings.remove_repeated_strings(docs).filter("doc_id is not null").distinct(), ["doc_id", "n_bytes", "n_removed", "n_spans"], expected)
 
 
-def test_near_duplicates_are_grouped(docs, rows):
+@pytest.mark.parametrize("block", [minhash.BLOCK, 3])
+def test_near_duplicates_are_grouped(docs, rows, monkeypatch, block):
+    monkeypatch.setattr(minhash, "BLOCK", block)  # with 3, most keys are dealt over several blocks
     sets = {}
     for i, t in rows:
         words = (t or "").encode().lower().split()
