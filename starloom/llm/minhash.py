@@ -125,7 +125,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = 5,
     keyed = keyed.join(shared, "key", "left_semi").checkpoint()
     # A class that shares most of its keys is central to its group: the original of its copies.
     wanted = keyed.groupBy("class").agg(F.count("*").alias("met")).join(classes, "class").select("class", "met", "marks").checkpoint()
-    lookup = F.broadcast if wanted.count() <= BROADCAST_ROWS else lambda df: df  # for tables with one row per class at most
+    n_wanted = wanted.count()
+    lookup = F.broadcast if n_wanted <= BROADCAST_ROWS else lambda df: df  # for tables with one row per class at most
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -153,7 +154,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = 5,
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The linked ones of pairs (a, b), by their full sets."""
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
         sets = texts.join(lookup(ids), "id", "left_semi").mapInArrow(sets_of, "class long, shingles binary").dropDuplicates(["class"]).checkpoint()
         return with_both(pairs, sets, "shingles").mapInArrow(alike, "a long, b long")
 
@@ -185,9 +186,28 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = 5,
             chosen = placed.groupBy("key").agg(F.max_by(F.struct("class", "component"), order).alias("c")).select("key", F.col("c.class").alias("a"), F.col("c.component").alias("of_a"))
             pairs = placed.withColumnRenamed("class", "b").join(chosen, "key").filter("component != of_a").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
             pairs = with_both(pairs, lookup(wanted), "marks").mapInArrow(close, "a long, b long").checkpoint()
-        found = confirmed(pairs)
-        links = (found if links is None else links.unionByName(found)).checkpoint()
-        components = connected_components(links)
+        # Sets are large, so they are fetched for one pair of each document first, the
+        # one with the most sought partner; pairs that this connects need no look.
+        # When that no longer helps, all pairs left are confirmed.
+        n_before = None
+        while True:
+            n_pairs = pairs.count()
+            some = n_pairs > 2 * n_wanted and (n_before is None or n_pairs < 0.7 * n_before)
+            n_before = n_pairs
+            chosen = pairs
+            if some:
+                both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+                sought = both.groupBy("a").agg(F.count("*").alias("n"))
+                hubs = both.join(lookup(sought), "a").groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a"))
+                chosen = hubs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+            found = confirmed(chosen)
+            links = (found if links is None else links.unionByName(found)).checkpoint()
+            components = connected_components(links)
+            if not some:
+                break
+            of = lambda n: lookup(components.select(F.col("node").alias(n), F.col("component").alias(f"of_{n}")))
+            unlike = F.coalesce("of_a", "a") != F.coalesce("of_b", "b")
+            pairs = pairs.join(lookup(chosen), ["a", "b"], "left_anti").join(of("a"), "a", "left").join(of("b"), "b", "left").filter(unlike).select("a", "b").checkpoint()
         if last:
             break
         rest, before = placed.select("key", "class").checkpoint(), left["pairs"]

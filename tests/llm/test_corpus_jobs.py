@@ -95,6 +95,14 @@ def test_near_duplicates_are_grouped(docs, rows, monkeypatch, block):
     same(minhash.near_duplicates(docs).filter("doc_id is not null").distinct(), ["doc_id", "n_shingles", "component_id", "kept"], [(i, len(sets[i]), g, i == g) for i, g in group.items()])
 
 
+def test_a_large_group_of_near_copies_is_one_component(spark):
+    """Made-up copies of one text, each with its own changed word: far more pairs than documents."""
+    words = [f"w{i}" for i in range(80)]
+    texts = [" ".join(words)] + [" ".join([*words[:k], f"x{k}", *words[k + 1 :]]) for k in range(60)] + ["another text of its own"]
+    found = minhash.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    same(found, ["doc_id", "component_id"], [*[(i, 0) for i in range(61)], (61, 61)])
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     found = dict(map(tuple, components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
