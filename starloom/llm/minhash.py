@@ -5,8 +5,14 @@ candidates if their signatures differ in few places, which a multi-index join
 finds: a signature is split into chunks, and by the pigeonhole principle two
 signatures that differ in less than twice as many places as there are chunks
 differ in at most one place of some chunk.  So each chunk is looked up once
-per place that may be wrong, with that place left out.  Candidates are then
-confirmed on their full sets of shingles.
+per place that may be wrong, with that place left out.
+
+The documents of one key gather around its leader, the one that shares most
+with others.  As a leader heads most keys of its group, a document belongs to
+few circles though it has many keys.  Each document is compared with its
+leaders first, and what isn't linked to a leader with the rest of the circle,
+in blocks of bounded size that hold the full sets of shingles.  A block gives
+no more links than it has documents, so no step writes out the pairs of a group.
 """
 
 from __future__ import annotations
@@ -23,8 +29,10 @@ from starloom.llm.hashing import FACTOR, SpanHasher, mix
 
 #: Chunks of a signature, and 16-bit minhashes in each.
 CHUNKS, PLACES = 10, 5
-#: Documents of one key compared in one block, and rows of all blocks handed to Python at a time.
-BLOCK, GROUP_ROWS = 2000, 20_000
+#: Documents in one half of a block; one of that many shingles counts as two, one of twice as many as three.
+BLOCK, LONG = 125, 2000
+#: Sides of a block: rows of one are compared with those of the other, rows of BOTH with each other.
+ONE, OTHER, BOTH = 0, 1, 2
 #: Up to so many documents with candidates (about 100 bytes each) are broadcast; beyond, both sides are shuffled.
 BROADCAST_ROWS = 300_000
 #: All minhashes of a document, and how many of them two linked ones share at least. At a
@@ -46,11 +54,11 @@ def shingle_set(text: str, size: int) -> np.ndarray:
     return np.unique(SpanHasher(data).spans(starts[: len(starts) - size + 1], ends[size - 1 :]))
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """The 16-bit minhashes of a non-empty set."""
-    least = np.full(MARKS, np.iinfo(np.uint64).max, np.uint64)
+def signature(shingles: np.ndarray, places: int = MARKS) -> np.ndarray:
+    """The first ``places`` 16-bit minhashes of a non-empty set."""
+    least = np.full(places, np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(shingles), 2048):
-        np.minimum(least, ((shingles[at : at + 2048] ^ FLIPS) * FACTORS).min(axis=1), out=least)
+        np.minimum(least, ((shingles[at : at + 2048] ^ FLIPS[:places]) * FACTORS[:places]).min(axis=1), out=least)
     return mix(least) >> np.uint64(48)
 
 
@@ -70,23 +78,28 @@ def marks_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, MARKS)
 
 
-def close_in_blocks(rows: pa.Table) -> pa.Table:
-    """Pairs of classes in one block whose signatures are close and whose components differ.
+def alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets share at least ``percent`` of their union."""
+    if len(x) > len(y):
+        x, y = y, x
+    if 100 * len(x) < percent * len(y):
+        return False
+    both = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+    return 100 * both >= percent * (len(x) + len(y) - both)
 
-    Works on many blocks at once: sorted by block, every row is compared with
-    the next one, then with the one after that, as long as any block is that long.
-    """
-    rows = rows.sort_by("block")
-    block, node, component, part = (rows.column(n).to_numpy() for n in ("block", "class", "component", "part"))
-    within, marks = rows.column("within").to_numpy(), marks_of(rows.column("marks"))
-    at, step, found = np.arange(len(block)), 1, [np.zeros((0, 2), np.int64)]
-    while len(at := at[at + step < len(block)]) and len(at := at[block[at] == block[at + step]]):
-        one = at[(component[at] != component[at + step]) & (within[at] | (part[at] != part[at + step]))]
-        one = one[(marks[one] == marks[one + step]).sum(axis=1) >= LEAST_EQUAL]
-        found.append(np.stack([node[one], node[one + step]], axis=1))
-        step += 1
-    pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
-    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+def links_in_block(rows: pa.Table, percent: int) -> pa.Table:
+    """Links that join the documents of a block; none between those that others have joined already."""
+    node, component, side = (rows.column(n).to_numpy().copy() for n in ("class", "component", "side"))
+    marks, sets = marks_of(rows.column("marks")), [np.frombuffer(x, np.uint64) for x in rows.column("shingles").to_pylist()]
+    found = []
+    for i in range(len(node) - 1):
+        later = i + 1 + np.flatnonzero((component[i + 1 :] != component[i]) & ((side[i + 1 :] != side[i]) | (side[i] == BOTH)))
+        for j in later[(marks[later] == marks[i]).sum(axis=1) >= LEAST_EQUAL]:
+            if component[i] != component[j] and alike(sets[i], sets[j], percent):
+                found.append(sorted((node[i], node[j])))
+                component[component == component[j]] = component[i]
+    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -110,111 +123,54 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = 5,
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             sets = [shingle_set(t, shingle_words) for t in b.column(1).to_pylist()]
-            marks = [signature(s) if len(s) else None for s in sets]
-            keys = [None if m is None else chunk_keys(m[: CHUNKS * PLACES])[0] for m in marks]
-            marks = [None if m is None else m.astype(np.uint8).tobytes() for m in marks]
+            keys = [chunk_keys(signature(s, CHUNKS * PLACES))[0] if len(s) else None for s in sets]
             sums = [[int(mix(s ^ np.uint64(seed)).sum(dtype=np.uint64).view(np.int64)) for s in sets] for seed in (1, 2)]
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array([len(s) for s in sets], pa.int64()), *[pa.array(x, pa.int64()) for x in sums], pa.array(keys, pa.list_(pa.int64())), pa.array(marks, pa.binary())], names=["id", "n_shingles", "s1", "s2", "keys", "marks"])
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array([len(s) for s in sets], pa.int64()), *[pa.array(x, pa.int64()) for x in sums], pa.array(keys, pa.list_(pa.int64()))], names=["id", "n_shingles", "s1", "s2", "keys"])
 
-    described = texts.mapInArrow(describe, "id long, n_shingles long, s1 long, s2 long, keys array<long>, marks binary").checkpoint()
-    classes = described.filter("n_shingles > 0").groupBy("s1", "s2").agg(F.min("id").alias("class"), F.first("keys").alias("keys"), F.first("marks").alias("marks")).filter("class is not null")
+    described = texts.mapInArrow(describe, "id long, n_shingles long, s1 long, s2 long, keys array<long>").checkpoint()
+    classes = described.filter("n_shingles > 0").groupBy("s1", "s2").agg(F.min("id").alias("class"), F.first("keys").alias("keys"), F.first("n_shingles").alias("size")).filter("class is not null")
 
     # Keys that at least two classes share.
-    keyed = classes.select("class", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    keyed = keyed.join(shared, "key", "left_semi").checkpoint()
-    # A class that shares most of its keys is central to its group: the original of its copies.
-    wanted = keyed.groupBy("class").agg(F.count("*").alias("met")).join(classes, "class").select("class", "met", "marks").checkpoint()
-    n_wanted = wanted.count()
-    lookup = F.broadcast if n_wanted <= BROADCAST_ROWS else lambda df: df  # for tables with one row per class at most
+    keyed = classes.select("class", F.expr(f"1 + size div {LONG}").alias("load"), F.explode("keys").alias("key"))
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").checkpoint()
+    keyed = keyed.join(shared, "key").checkpoint()
+    # The original of many copies meets them under most of its keys, so it leads these.
+    known = keyed.groupBy("class").agg(F.sum("n").alias("met")).checkpoint()
+    lookup = F.broadcast if known.count() <= BROADCAST_ROWS else lambda df: df  # for tables with one row per class at most
+    leaders = keyed.join(lookup(known), "class").groupBy("key").agg(F.max(F.struct("met", "class"))["class"].alias("leader")).checkpoint()
+    circles = keyed.join(leaders, "key").filter("class != leader").groupBy("leader", "class").agg(F.max("load").alias("load")).checkpoint()
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array([shingle_set(t, shingle_words).tobytes() for t in b.column(1).to_pylist()], pa.binary())], names=["class", "shingles"])
-
-    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            keep = []
-            for x, y in zip(b.column(2), b.column(3), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                if len(x) > len(y):
-                    x, y = y, x
-                both = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum()) if 100 * len(x) >= percent * len(y) else 0
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield b.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-
-    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            yield b.select([0, 1]).filter(pa.array((marks_of(b.column(2)) == marks_of(b.column(3))).sum(axis=1) >= LEAST_EQUAL))
-
-    def with_both(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
-        """Pairs (a, b) with the value of each."""
-        side = lambda n, v: table.select(F.col("class").alias(n), F.col(value).alias(v))
-        return pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").select("a", "b", "x", "y")
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        """The linked ones of pairs (a, b), by their full sets."""
-        ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        sets = texts.join(lookup(ids), "id", "left_semi").mapInArrow(sets_of, "class long, shingles binary").dropDuplicates(["class"]).checkpoint()
-        return with_both(pairs, sets, "shingles").mapInArrow(alike, "a long, b long")
-
-    # A large group of near copies would give the square of its size in pairs.
-    # So the central class of every key is compared with the others first, which
-    # joins most of a group.  Keys whose classes are all in one component are
-    # done.  When that no longer helps, the signatures of all pairs left are
-    # compared, in blocks of bounded size.
-    links, components, rest, before = None, None, keyed.select("key", "class"), None
-    while True:
-        nodes = wanted.withColumn("component", F.col("class")) if components is None else wanted.join(components.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
-        placed = rest.join(lookup(nodes.drop("marks")), "class")
-        parts = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
-        open_keys = parts.groupBy("key").agg(F.sum("n").alias("rows"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs")).filter("pairs > 0").checkpoint()
-        parts_of_key = F.ceil(F.col("rows") / BLOCK).cast("int")
-        left = open_keys.agg(F.sum("rows").alias("rows"), F.sum("pairs").alias("pairs"), F.sum(F.col("rows") * parts_of_key).alias("compared")).first()
-        if not left["rows"]:
-            break
-        last = left["pairs"] <= 4 * left["rows"] or before is not None and (left["pairs"] <= 100 * left["rows"] or left["pairs"] > 0.7 * before)
-        if last:
-            # Each part of a key's documents meets itself and every other part.
-            dealt = placed.join(open_keys.select("key", "rows"), "key").withColumn("part", F.pmod(F.xxhash64("class"), parts_of_key).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), parts_of_key - 1)))
-            dealt = dealt.join(lookup(wanted.select("class", "marks")), "class").select("class", "component", "part", "marks", (F.col("part") == F.col("other")).alias("within"), F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")).alias("block"))
-            group = F.pmod("block", F.lit(1 + left["compared"] // GROUP_ROWS)).alias("group")
-            pairs = dealt.groupBy(group).applyInArrow(close_in_blocks, "a long, b long").distinct().checkpoint()
-        else:
-            placed = placed.join(open_keys.select("key"), "key", "left_semi")
-            order = F.struct(F.col("component") == F.col("class"), "met", "class")
-            chosen = placed.groupBy("key").agg(F.max_by(F.struct("class", "component"), order).alias("c")).select("key", F.col("c.class").alias("a"), F.col("c.component").alias("of_a"))
-            pairs = placed.withColumnRenamed("class", "b").join(chosen, "key").filter("component != of_a").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            pairs = with_both(pairs, lookup(wanted), "marks").mapInArrow(close, "a long, b long").checkpoint()
-        # Sets are large, so they are fetched for one pair of each document first, the
-        # one with the most sought partner; pairs that this connects need no look.
-        # When that no longer helps, all pairs left are confirmed.
-        n_before = None
-        while True:
-            n_pairs = pairs.count()
-            some = n_pairs > 2 * n_wanted and (n_before is None or n_pairs < 0.7 * n_before)
-            n_before = n_pairs
-            chosen = pairs
-            if some:
-                both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-                sought = both.groupBy("a").agg(F.count("*").alias("n"))
-                hubs = both.join(lookup(sought), "a").groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a"))
-                chosen = hubs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
-            found = confirmed(chosen)
-            links = (found if links is None else links.unionByName(found)).checkpoint()
-            components = connected_components(links)
-            if not some:
-                break
-            of = lambda n: lookup(components.select(F.col("node").alias(n), F.col("component").alias(f"of_{n}")))
-            unlike = F.coalesce("of_a", "a") != F.coalesce("of_b", "b")
-            pairs = pairs.join(lookup(chosen), ["a", "b"], "left_anti").join(of("a"), "a", "left").join(of("b"), "b", "left").filter(unlike).select("a", "b").checkpoint()
-        if last:
-            break
-        rest, before = placed.select("key", "class").checkpoint(), left["pairs"]
-
-    reached = classes.select("s1", "s2", "class")
-    if components is not None:
-        reached = reached.join(components.withColumnRenamed("node", "class"), "class", "left").select("s1", "s2", F.coalesce("component", "class").alias("class"))
+            rows = [(i, s) for i, t in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), strict=True) if len(s := shingle_set(t, shingle_words))]
+            columns = [[i for i, _ in rows], [int(mix(s).sum(dtype=np.uint64).view(np.int64)) for _, s in rows], [signature(s).astype(np.uint8).tobytes() for _, s in rows], [s.tobytes() for _, s in rows]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.binary()), strict=True)], names=["class", "digest", "marks", "shingles"])
+
+    sets = texts.join(lookup(known.select(F.col("class").alias("id"))), "id", "left_semi").mapInArrow(sets_of, "class long, digest long, marks binary, shingles binary").dropDuplicates(["class", "digest"]).drop("digest").checkpoint()
+
+    def links_of(dealt: DataFrame) -> DataFrame:
+        return dealt.join(sets, "class").groupBy("block").applyInArrow(lambda rows: links_in_block(rows, percent), "a long, b long").distinct().checkpoint()
+
+    # Leaders against their circles.
+    number = lambda parts: F.pmod(F.xxhash64("class"), F.greatest(parts, F.lit(1))).cast("int")
+    halves = lambda load: F.ceil(F.coalesce(F.sum(load), F.lit(0)) / BLOCK).cast("int")
+    parts = circles.groupBy("leader").agg(halves("load").alias("parts")).checkpoint()
+    members = circles.join(lookup(parts), "leader").select("leader", "class", number("parts").alias("part"), F.lit(OTHER).alias("side"))
+    heads = parts.select("leader", F.col("leader").alias("class"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(ONE).alias("side"))
+    to_leaders = links_of(heads.unionByName(members).select("class", F.col("class").alias("component"), "side", F.xxhash64("leader", "part").alias("block")))
+
+    # The others of each circle against all of it.  Parts of those linked to the
+    # leader come last and don't meet each other.
+    ends = [F.least("leader", "class").alias("a"), F.greatest("leader", "class").alias("b")]
+    circles = circles.select("*", *ends).join(to_leaders.withColumn("linked", F.lit(True)), ["a", "b"], "left").select("leader", "class", "load", F.coalesce("linked", F.lit(False)).alias("linked")).checkpoint()
+    parts = circles.groupBy("leader").agg(F.count("*").alias("n"), halves(F.when(~F.col("linked"), F.col("load"))).alias("free"), halves(F.when(F.col("linked"), F.col("load"))).alias("tied")).filter("free > 0 and n > 1").checkpoint()
+    dealt = circles.join(lookup(parts), "leader").withColumn("part", F.when(F.col("linked"), F.col("free") + number("tied")).otherwise(number("free")))
+    dealt = dealt.withColumn("met", F.explode(F.sequence(F.lit(0), F.when(F.col("linked"), F.col("free") - 1).otherwise(F.col("free") + F.col("tied") - 1))))
+    side = F.when(F.col("part") == F.col("met"), BOTH).when(F.col("part") < F.col("met"), ONE).otherwise(OTHER)
+    among_others = links_of(dealt.select("class", F.when(F.col("linked"), F.col("leader")).otherwise(F.col("class")).alias("component"), side.alias("side"), F.xxhash64("leader", F.least("part", "met"), F.greatest("part", "met")).alias("block")))
+
+    components = connected_components(to_leaders.unionByName(among_others)).withColumnRenamed("node", "class")
+    reached = classes.select("s1", "s2", "class").join(components, "class", "left").select("s1", "s2", F.coalesce("component", "class").alias("class")).checkpoint()
     joined = described.select("id", "n_shingles", "s1", "s2").join(reached, ["s1", "s2"], "left")
     component = F.when(F.col("id").isNull() | (F.col("n_shingles") == 0), F.col("id")).otherwise(F.col("class"))
     return joined.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept"))

@@ -80,7 +80,7 @@ def test_repeated_strings_go(docs, rows):
 
 @pytest.mark.parametrize("block", [minhash.BLOCK, 3])
 def test_near_duplicates_are_grouped(docs, rows, monkeypatch, block):
-    monkeypatch.setattr(minhash, "BLOCK", block)  # with 3, most keys are dealt over several blocks
+    monkeypatch.setattr(minhash, "BLOCK", block)  # with 3, most circles are dealt over several blocks
     sets = {}
     for i, t in rows:
         words = (t or "").encode().lower().split()
