@@ -186,7 +186,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "d
                 yield pa.RecordBatch.from_arrays([b.column(0).take(pa.array(row)), *map(pa.array, (anchor, digest, place))], names=["id", "anchor", "digest", "place"])
 
     found = texts.filter(F.octet_length("text") >= length).mapInArrow(anchored, "id long, anchor long, digest long, place long")
-    repeated = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high"), F.min("id").alias("owner")).filter("n > 1").select("anchor", "owner", (F.col("low") != F.col("high")).alias("mixed"))
+    repeated = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high"), F.min("id").alias("owner")).filter("n > 1").select("anchor", "owner", (F.col("low") != F.col("high")).alias("mixed")).checkpoint()  # a plain table, so that Spark can split the join at common anchors
     again = F.col("place").bitwiseAND(1) == 1
     hits = found.join(repeated, "anchor").filter(F.col("mixed") | again | (F.col("id") > F.col("owner"))).checkpoint()
 
