@@ -57,7 +57,7 @@ def stretches(data: bytes, length: int) -> tuple[np.ndarray, ...]:
         start = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
         count = np.diff(np.r_[start, len(at)])
         digest = SpanHasher(part).spans(start, start + count + length - 1)
-        out.append((grams[at[start]].view(np.int64), (digest >> np.uint64(32)).astype(np.int64), start + base, count))
+        out.append((grams[at[start]].view(np.int64), digest.view(np.int64), start + base, count))
     return tuple(np.concatenate(x) for x in zip(*out, strict=True)) if out else (np.zeros(0, np.int64),) * 4
 
 

@@ -78,6 +78,15 @@ def test_repeated_strings_go(docs, rows):
     same(substrings.remove_repeated_strings(docs).filter("doc_id is not null").distinct(), ["doc_id", "n_bytes", "n_removed", "n_spans"], expected)
 
 
+def test_strings_whose_digests_begin_alike_stay(spark):
+    """Made-up texts of 100 bytes with one anchor, whose digests share the upper 32 bits."""
+    start = "Both texts begin with these words, which hold the anchor; then: "
+    texts = [start + f"{n:036d}" for n in (167806, 171193)]
+    (a, x), (b, y) = [[int(c[0]) for c in substrings.stretches(t.encode(), 100)[:2]] for t in texts]
+    assert a == b and x != y and x >> 32 == y >> 32
+    same(substrings.remove_repeated_strings(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")), ["doc_id", "n_removed"], [(0, 0), (1, 0)])
+
+
 @pytest.mark.parametrize("block", [minhash.BLOCK, 3])
 def test_near_duplicates_are_grouped(docs, rows, monkeypatch, block):
     monkeypatch.setattr(minhash, "BLOCK", block)  # with 3, most circles are dealt over several blocks
