@@ -172,6 +172,18 @@ def test_repeated_sentences_lose_all_but_the_first(spark):
     same(sentence_spans.remove_repeated_sentences(df), ["doc_id", "text"], [(1, f"First start. {passage}"), (2, "Own end."), (3, ""), (4, ""), (2, "Other text.")])
 
 
+def test_repeated_passages_go_up_to_their_end(spark):
+    """Made-up passages, each followed by something else: short last sentences, one long sentence, and one without spaces."""
+    numbered = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    short_end = "".join(f"{numbered(x, n)}. " for x, n in (("a", 25), ("b", 25), ("c", 6), ("d", 6)))
+    unspaced = "".join(map(chr, range(0x4E00, 0x4E19))) + "。" + "".join(map(chr, range(0x5000, 0x5019))) + "。"
+    endless = numbered("e", 60)
+    texts = [f"{short_end}Own end.", f"{short_end}Another one.", f"{unspaced}一。", f"{unspaced}二。", f"{endless} stays here", f"before it {endless} comes another end"]
+    left = dict(sentence_spans.remove_repeated_sentences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).select("doc_id", "text").collect())
+    assert [left[i] for i in range(5)] == [texts[0], "Another one.", texts[2], "二。", texts[4]]
+    assert left[5].startswith("before it ") and left[5].endswith("comes another end") and len(re.findall(r"e\d+", left[5])) < 2 * sentence_spans.WINDOW
+
+
 def test_shards_are_even_and_slots_gapless(docs, rows):
     found = sharding.shard_by_curve(docs, ["source", "lang", "n_chars"], 8).collect()
     slots = [sorted(r["slot"] for r in found if r["shard"] == s) for s in range(8)]
