@@ -27,7 +27,7 @@ SAMPLE_DOCS = 5000
 def traits(text: str) -> list[float]:
     """Shares that tell prose from junk: signs, capitals, digits, distinct words and lines, word length, odd word ends."""
     words, n = text.split(), max(1, len(text))
-    letters = sum(map(str.isalpha, text[:: max(1, n // 4000)])) / max(1, len(text[:: max(1, n // 4000)]))
+    letters = sum(map(str.isalpha, text)) / n
     lines = text.split("\n")
     plain = [w for w in words if w[-1].isalnum() or w[-1] in ",.;:?)\"'"]
     count = max(1, len(words))

@@ -202,6 +202,12 @@ def test_quality_on_held_out_labels(spark, data_dir):
     assert rates[True] > 0.98 and rates[False] < 0.15
 
 
+def test_signs_are_counted_in_the_whole_text():
+    """Made-up rows of 80 characters that all begin with a sign: their share is the same in a long text."""
+    row = "| " + "word " * 15 + "ab\n"
+    assert len(row) == 80 and quality.traits(row * 4000)[0] == pytest.approx(quality.traits(row * 10)[0])
+
+
 def test_jobs_take_empty_tables(spark, docs):
     none = docs.limit(0)
     items, labels = spark.createDataFrame([], "item_id long, text string"), spark.createDataFrame([], "doc_id long, quality int, toxic int")
