@@ -166,6 +166,16 @@ def test_base_score_is_the_unigram_model_and_the_other_beats_chance(docs, rows):
     assert all(s > -sizes[i] * math.log10(256) * 0.8 for (i, *_), s in found.items() if sizes.get(i, 0) > 200)
 
 
+def test_weights_fit_the_words_that_make_up_most_text(spark):
+    """Made-up texts of a few hundred common words, among many that occur once."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(8))
+    common = [word() for _ in range(300)]
+    texts = [" ".join([rng.choice(common) for _ in range(400)] + [word() for _ in range(20)]) for _ in range(300)]
+    scores = language_model.score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), F.crc32(F.col("doc_id").cast("string")) % 7 == 2).filter("held_out").collect()
+    assert -sum(r["score"] for r in scores) * math.log2(10) / sum(len(texts[r["doc_id"]]) for r in scores) < 1.13
+
+
 def test_repeated_sentences_lose_all_but_the_first(spark):
     passage = "One two three four five six seven. Eight nine ten eleven twelve thirteen. More words to be long enough here. "
     df = spark.createDataFrame([(1, f"First start. {passage}"), (2, f"{passage}Own end."), (3, None), (4, ""), (2, "Other text.")], "doc_id long, text string")
