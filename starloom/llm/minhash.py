@@ -38,6 +38,7 @@ BROADCAST_ROWS = 300_000
 #: All minhashes of a document, and how many of them two linked ones share at least. At a
 #: similarity of 0.75 they share 72 on average, and less than 55 once in some ten thousand cases.
 MARKS, LEAST_EQUAL = 96, 55
+LEAST_PERCENT = 75  # the similarity that the chunks and the bound above are made for
 SEEDS = mix(np.arange(1, 2 * MARKS + 1, dtype=np.uint64) * np.uint64(FACTOR))
 FLIPS, FACTORS = SEEDS[:MARKS, None], SEEDS[MARKS:, None] | np.uint64(1)
 
@@ -116,8 +117,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = 5,
     ``percent``, less than one in ten thousand escapes the signatures, of more
     alike ones far fewer.
 
-    Ids must be integers.
+    Ids must be integers, and ``percent`` 75 or more, as the signatures are made for that.
     """
+    if percent < LEAST_PERCENT:
+        raise ValueError(f"percent must be {LEAST_PERCENT} at least: signatures would miss many pairs that are less alike")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -112,6 +112,11 @@ def test_a_large_group_of_near_copies_is_one_component(spark):
     same(found, ["doc_id", "component_id"], [*[(i, 0) for i in range(61)], (61, 61)])
 
 
+def test_similarities_that_signatures_would_miss_are_refused(docs):
+    with pytest.raises(ValueError, match="percent"):
+        minhash.near_duplicates(docs, percent=74)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     found = dict(map(tuple, components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
