@@ -194,7 +194,7 @@ def periodic_runs(docs: DataFrame, least: int = 12, id_col: str = "doc_id", text
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), runs, pa.array([text for _, text in found], pa.binary())], names=["id", "runs", "collapsed"])
 
     found = docs.select(F.col(id_col).alias("id"), F.encode(text_col, "UTF-8").alias("text")).mapInArrow(search, f"id {kind}, runs array<struct<start: long, length: long, period: long>>, collapsed binary")
-    return found.select(F.col("id").alias(id_col), "runs", F.decode("collapsed", F.lit("UTF-8")).alias("collapsed"))
+    return found.select(F.col("id").alias(id_col), "runs", F.decode("collapsed", "UTF-8").alias("collapsed"))
 
 
 def run_report(docs: DataFrame, least: int = 12) -> DataFrame:
