@@ -1,37 +1 @@
 """Column expressions shared by the operators (all built-in Spark expressions)."""
-
-from starloom.functions.expr import (
-    concat_nullsafe,
-    decode,
-    first_of_month,
-    first_of_year,
-    int_div,
-    int_mean,
-    is_padded,
-    month_gap,
-    parse_int_date,
-    parse_iso_date,
-    percent_label,
-    round_half_away_ratio,
-    standardize,
-    without_prefix,
-    year_gap,
-)
-
-__all__ = [
-    "concat_nullsafe",
-    "decode",
-    "first_of_month",
-    "first_of_year",
-    "int_div",
-    "int_mean",
-    "is_padded",
-    "month_gap",
-    "parse_int_date",
-    "parse_iso_date",
-    "percent_label",
-    "round_half_away_ratio",
-    "standardize",
-    "without_prefix",
-    "year_gap",
-]

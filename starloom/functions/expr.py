@@ -41,14 +41,6 @@ def month_gap(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (F.lit(12) * (F.year(e) - F.year(s)) + F.month(e) - F.month(s)).cast("int")
 
 
-def first_of_month(d: ColumnOrName) -> Column:
-    return F.trunc(_col(d), "month")
-
-
-def first_of_year(d: ColumnOrName) -> Column:
-    return F.trunc(_col(d), "year")
-
-
 def concat_nullsafe(*parts: ColumnOrName) -> Column:
     """Concatenate text, treating NULL parts as empty strings."""
     return F.concat(*[F.coalesce(_col(p), F.lit("")) for p in parts])

@@ -88,14 +88,13 @@ def null_future_dates(df: DataFrame, col: str, as_of: dt.date) -> DataFrame:
     return _replace(df, {col: F.when(c <= F.lit(as_of), c)})
 
 
-def repair_measures(df: DataFrame, amount: str, qty: str, price: str) -> DataFrame:
-    """Repair a line's amount and unit price from the *raw* values of the row.
+def exact_measures(amount: str, qty: str, price: str) -> tuple[Column, Column]:
+    """A line's repaired amount and unit price as 64-bit numbers, which hold every result of 32-bit inputs.
 
     amount becomes ``qty * |price|`` when it is NULL, not positive, or differs
     from that product (a comparison with NULL is not a difference); price
     becomes ``amount / qty`` truncated toward zero when it is NULL or not
-    positive.  Both rules read the raw columns, so they live in one projection.
-    A repaired value beyond 32 bits becomes NULL.
+    positive.  Both rules read the raw columns.
     """
     a, q, p = F.col(amount), F.col(qty), F.col(price)
     product = q.cast("long") * F.abs(p.cast("long"))
@@ -104,6 +103,15 @@ def repair_measures(df: DataFrame, amount: str, qty: str, price: str) -> DataFra
         p.isNull() | (p <= 0),
         F.call_function("div", a.cast("long"), F.nullif(q.cast("long"), F.lit(0))),
     ).otherwise(p)
+    return new_amount.cast("long"), new_price.cast("long")
+
+
+def repair_measures(df: DataFrame, amount: str, qty: str, price: str) -> DataFrame:
+    """Replace amount and unit price by those of ``exact_measures``, in one projection.
+
+    A repaired value beyond 32 bits becomes NULL.
+    """
+    new_amount, new_price = exact_measures(amount, qty, price)
     return _replace(df, {amount: new_amount.try_cast("int"), price: new_price.try_cast("int")})
 
 

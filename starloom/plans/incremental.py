@@ -1,6 +1,6 @@
 """Incremental load of silver sales in yearly batches.
 
-A delivery is the set of source files that no earlier run has taken.  It is
+A delivery is the set of source files, or new versions of them, that no earlier run has taken.  It is
 written down before its load begins, so a run that starts after a stop first
 finishes that same delivery.  The lines of a delivery are split by the year of
 their integer order date (lines without an eight-digit date form one last
@@ -15,13 +15,13 @@ import datetime as dt
 import uuid
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.plans.silver import clean_sales
-from starloom.session import warehouse_root
-from starloom.sources.tables import read_extract
+from starloom.session import checkpoint_dir, warehouse_root
+from starloom.sources.schemas import BRONZE_SCHEMAS, SILVER_SCHEMAS
+from starloom.sources.tables import file_versions, recorded
 
 OTHER_BATCH = "other"
 
@@ -48,47 +48,59 @@ def plan_batches(raw: DataFrame, col: str = "sls_order_dt") -> list[str]:
     return [str(r["y"]) for r in sorted(years, key=lambda r: r["y"])] + [OTHER_BATCH]
 
 
-def recorded(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A table of records; empty before the first one is written."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+FILES = "delivery string, number int, file string, size long, modified timestamp"
+BATCHES = "delivery string, batch string, loaded_at timestamp_ntz"
 
 
-def load_in_batches(spark: SparkSession, raw: DataFrame, target: str, ledger: str, col: str = "sls_order_dt") -> list[str]:
-    """Add the lines of all files of ``raw`` not taken before; returns the batches loaded by this run."""
-    taken = recorded(spark, f"{ledger}/deliveries", "delivery string, number int, file string").collect()
-    done = {(r["delivery"], r["batch"]) for r in recorded(spark, f"{ledger}/batches", "delivery string, batch string, loaded_at timestamp_ntz").collect()}
+def load_in_batches(spark: SparkSession, source: str, target: str, ledger: str, col: str = "sls_order_dt") -> list[str]:
+    """Add the lines of all files at ``source`` not taken before; returns the batches loaded by this run.
+
+    A file is known by its path, size and time of change, so one that was
+    replaced under its own name is loaded again.
+    """
+    version = ["file", "size", "modified"]
+    files = recorded(spark, f"{ledger}/deliveries", FILES)
+    new = file_versions(spark, [source]).join(files.select(version), version, "left_anti").checkpoint()
+    if not new.isEmpty():
+        number = files.agg(F.coalesce(F.max("number") + 1, F.lit(0))).first()[0]
+        new.select(F.lit(uuid.uuid4().hex).alias("delivery"), F.lit(number).alias("number"), *version).coalesce(1).write.mode("append").parquet(f"{ledger}/deliveries")
+        files = recorded(spark, f"{ledger}/deliveries", FILES)
+    done = recorded(spark, f"{ledger}/batches", BATCHES)
+    open_ones = files.join(done.filter(F.col("batch") == OTHER_BATCH), "delivery", "left_anti")  # the last batch of a delivery
     deliveries: dict[tuple[int, str], list[str]] = {}
-    for r in taken:
-        deliveries.setdefault((r["number"], r["delivery"]), []).append(r["file"])
-    new = sorted(set(raw.inputFiles()) - {r["file"] for r in taken})
-    if new:
-        key = (len(deliveries), uuid.uuid4().hex)
-        spark.createDataFrame([(key[1], key[0], f) for f in new], "delivery string, number int, file string").coalesce(1).write.mode("append").parquet(f"{ledger}/deliveries")
-        deliveries[key] = new
+    for r in open_ones.select("number", "delivery", "file").collect():  # only files that wait
+        deliveries.setdefault((r["number"], r["delivery"]), []).append(unquote(r["file"]))
     loaded = []
-    for (_, delivery), files in sorted(deliveries.items()):
-        if (delivery, OTHER_BATCH) in done:  # the last batch of a delivery
-            continue
-        lines = spark.read.schema(raw.schema).parquet(*map(unquote, files))
+    for (_, delivery), paths in sorted(deliveries.items()):
+        lines = spark.read.schema(BRONZE_SCHEMAS["crm_sales_details"]).parquet(*paths)
+        finished = {r["batch"] for r in done.filter(F.col("delivery") == delivery).collect()}  # at most one per year
         for batch in plan_batches(lines, col):
-            if (delivery, batch) in done:
+            if batch in finished:
                 continue
             stamp = dt.datetime.now().replace(microsecond=0)
-            part = clean_sales(lines.filter(batch_filter(F.col(col), batch)), stamp)
+            chosen = lines.filter(batch_filter(F.col(col), batch))
+            part = clean_sales(chosen, stamp, keep={"source_file": F.col("_metadata.file_path")})
             part.write.mode("overwrite").parquet(f"{target}/delivery={delivery}/batch={batch}")
-            spark.createDataFrame([(delivery, batch, stamp)], "delivery string, batch string, loaded_at timestamp_ntz").write.mode("append").parquet(f"{ledger}/batches")
+            spark.createDataFrame([(delivery, batch, stamp)], BATCHES).write.mode("append").parquet(f"{ledger}/batches")
             loaded.append(batch)
     return loaded
 
 
+def loaded_sales(spark: SparkSession, source: str, target: str, ledger: str) -> DataFrame:
+    """The loaded lines of all files that are at ``source`` now; those of replaced and withdrawn files stay hidden."""
+    lines = spark.read.parquet(target)
+    past = recorded(spark, f"{ledger}/deliveries", FILES).join(file_versions(spark, [source]), ["file", "size", "modified"], "left_anti")
+    past = past.select("delivery", F.col("file").alias("source_file")).checkpoint()
+    if not past.isEmpty():
+        lines = lines.join(past, ["delivery", "source_file"], "left_anti")
+    return lines.select(SILVER_SCHEMAS["crm_sales_details"].names)
+
+
 def incremental_sales_load(spark: SparkSession, source_dir: str, as_of=None, root: str | None = None) -> DataFrame:
     """Load the sales lines that are new since the last run, year by year, and return the full table."""
     root = root or warehouse_root(spark, source_dir)
-    target, ledger = f"{root}/incremental/silver_sales", f"{root}/incremental/_ledger"
-    load_in_batches(spark, read_extract(spark, source_dir, "crm_sales_details"), target, ledger)
-    return spark.read.parquet(target).drop("delivery", "batch")
+    checkpoint_dir(spark)
+    source = f"{source_dir.rstrip('/')}/crm_sales_details.parquet"
+    target, ledger = f"{root}/incremental/sales", f"{root}/incremental/_sales_ledger"
+    load_in_batches(spark, source, target, ledger)
+    return loaded_sales(spark, source, target, ledger)

@@ -24,7 +24,7 @@ from starloom.plans.warehouse import GOLD_TABLES, SalesWarehouse, default_as_of
 from starloom.session import warehouse_root
 from starloom.sources.schemas import TABLE_NAMES
 from starloom.functions.expr import parse_iso_date
-from starloom.sources.tables import delete_where, publish_gold, publish_view, read_extract, read_table, retype_column, table_path
+from starloom.sources.tables import delete_where, file_versions, publish_gold, publish_view, published_gold, read_extract, read_table, retype_column, table_path
 
 AUDIT_SCHEMA = StructType([
     StructField("table_name", StringType()),
@@ -41,36 +41,40 @@ class LoadError(RuntimeError):
         self.audit = audit
 
 
-def write_counted(df: DataFrame, path: str, mode: str = "overwrite") -> int:
-    """Write ``df`` to ``path`` and return the number of rows written."""
+def write_counted(df: DataFrame, path: str, count_values: bool = False) -> tuple[int, int | None]:
+    """Replace the table at ``path`` and return the rows written and, if asked for, the values that are neither NULL nor empty text."""
     obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
-    return int(obs.get["rows"])
+    columns = df.schema.fields if count_values else []
+    filled = [F.count(F.nullif(F.col(c.name), F.lit("")) if c.dataType == StringType() else F.col(c.name)).alias(f"v{i}") for i, c in enumerate(columns)]
+    df.observe(obs, F.count(F.lit(1)).alias("rows"), *filled).write.mode("overwrite").parquet(path)
+    found = obs.get
+    return found["rows"], sum(found[f"v{i}"] for i in range(len(columns))) if count_values else None
 
 
 def _record(spark: SparkSession, root: str, layer: str, rows: list[tuple], error: str | None) -> None:
     """Append the audit rows of one load run to ``<root>/audit/loads``."""
     stamp = dt.datetime.now().replace(microsecond=0)
-    data = [(layer.split("/")[0], name, n, s, error if n is None else None, stamp) for name, n, s in rows]
+    data = [(layer.split("/")[0], name, n, s, error if n is None else None, stamp) for name, n, s, _ in rows]
     schema = "layer string, table_name string, rows_loaded bigint, seconds double, error string, run_at timestamp_ntz"
     spark.createDataFrame(data, schema).write.mode("append").parquet(f"{root}/audit/loads")
 
 
-def _run_tables(spark: SparkSession, root: str, layer: str, jobs: dict[str, Callable[[], DataFrame]]) -> list[tuple]:
+def _run_tables(spark: SparkSession, root: str, layer: str, jobs: dict[str, Callable[[], DataFrame]], count_values: bool = False) -> list[tuple]:
     """Write the independent tables of one layer as concurrent Spark jobs.
 
     Tables of one layer never read each other, so their jobs share the
-    cluster at once.  Every table's outcome is audited; if any failed, the
-    audit is recorded with the first error and the load raises.
+    cluster at once.  Every table's outcome is audited (name, rows, seconds and
+    counted values); if any failed, the audit is recorded with the first error
+    and the load raises.
     """
 
     def one(name: str) -> tuple:
         start = time.monotonic()
         try:
-            n = write_counted(jobs[name](), table_path(root, layer, name))
-            return (name, n, round(time.monotonic() - start, 3)), None
+            rows, values = write_counted(jobs[name](), table_path(root, layer, name), count_values)
+            return (name, rows, round(time.monotonic() - start, 3), values), None
         except Exception as exc:
-            return (name, None, round(time.monotonic() - start, 3)), exc
+            return (name, None, round(time.monotonic() - start, 3), None), exc
 
     with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
         results = list(pool.map(one, list(jobs)))
@@ -87,7 +91,7 @@ def _run_tables(spark: SparkSession, root: str, layer: str, jobs: dict[str, Call
 def load_bronze_tables(spark: SparkSession, source_dir: str, root: str, delivered_as: str = "parquet") -> list[tuple]:
     """Copy the six extracts, Parquet or CSV, with their declared schemas, into ``<root>/bronze``."""
     jobs = {name: (lambda n=name: read_extract(spark, source_dir, n, delivered_as=delivered_as)) for name in TABLE_NAMES}
-    return _run_tables(spark, root, "bronze", jobs)
+    return _run_tables(spark, root, "bronze", jobs, count_values=delivered_as == "csv")
 
 
 def load_silver_tables(spark: SparkSession, root: str, as_of: dt.date, loaded_at: dt.datetime | None = None) -> list[tuple]:
@@ -100,9 +104,10 @@ def load_silver_tables(spark: SparkSession, root: str, as_of: dt.date, loaded_at
     return _run_tables(spark, root, "silver", jobs)
 
 
-def build_gold_tables(spark: SparkSession, root: str, as_of: dt.date) -> list[tuple]:
+def build_gold_tables(spark: SparkSession, root: str, as_of: dt.date, warehouse: SalesWarehouse | None = None, snapshot: str | None = None) -> list[tuple]:
     """Publish dimensions, fact and reports from one silver snapshot into ``<root>/gold``.
 
+    Silver is read from ``root`` unless a ``warehouse`` gives it.
     The dimensions are written first and read back, the fact is built from
     the written dimensions, and the reports from the written fact, so every
     gold table shares one set of surrogate keys.  All five go to a new folder,
@@ -111,14 +116,14 @@ def build_gold_tables(spark: SparkSession, root: str, as_of: dt.date) -> list[tu
     uses any more.  The published tables are
     also registered as temporary views under their own names for SQL users.
     """
-    w = SalesWarehouse(spark, as_of=as_of, silver_root=root)
-    layer = f"gold/{dt.datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    w = warehouse or SalesWarehouse(spark, as_of=as_of, silver_root=root)
+    layer = _new_gold_layer()
 
     def gold_read(name: str) -> DataFrame:
         return read_table(spark, root, layer, name)
 
     audit = _run_tables(spark, root, layer, {"dim_customers": lambda: w.dim_customers, "dim_products": lambda: w.dim_products})
-    rows = {name: n for name, n, _ in audit}
+    rows = {name: n for name, n, *_ in audit}
     audit += _run_tables(spark, root, layer, {
         "fact_sales": lambda: gold.fact_sales(
             w.sales, gold_read("dim_products"), gold_read("dim_customers"), rows["dim_products"], rows["dim_customers"]
@@ -128,10 +133,14 @@ def build_gold_tables(spark: SparkSession, root: str, as_of: dt.date) -> list[tu
         "report_customers": lambda: _gold_report(w, gold_read, "customers"),
         "report_products": lambda: _gold_report(w, gold_read, "products"),
     })
-    publish_gold(spark, root, layer)
+    publish_gold(spark, root, layer, GOLD_TABLES, snapshot)
     for name in GOLD_TABLES:
         publish_view(gold_read(name), name)
-    return [(name, n) for name, n, _ in audit]
+    return [(name, n) for name, n, *_ in audit]
+
+
+def _new_gold_layer() -> str:
+    return f"gold/{dt.datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
 def _gold_report(w: SalesWarehouse, read, which: str) -> DataFrame:
@@ -155,8 +164,8 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, root: str, as_of: dt
     stops the run with its error recorded in the audit log.
     """
     rows: list[tuple] = []
-    rows += [("bronze", n, c) for n, c, _ in load_bronze_tables(spark, source_dir, root)]
-    rows += [("silver", n, c) for n, c, _ in load_silver_tables(spark, root, as_of)]
+    rows += [("bronze", n, c) for n, c, *_ in load_bronze_tables(spark, source_dir, root)]
+    rows += [("silver", n, c) for n, c, *_ in load_silver_tables(spark, root, as_of)]
     rows += [("gold", n, c) for n, c in build_gold_tables(spark, root, as_of)]
     run_check_suites(spark, root, as_of)
     return rows
@@ -171,7 +180,17 @@ def _root(spark: SparkSession, source_dir: str, root: str | None) -> str:
 def load_bronze(spark: SparkSession, source_dir: str, root: str | None = None, delivered_as: str = "parquet") -> DataFrame:
     """Load the six extracts (``delivered_as`` parquet or csv) into bronze; one audit row per table."""
     audit = load_bronze_tables(spark, source_dir, _root(spark, source_dir, root), delivered_as)
-    return spark.createDataFrame(audit, AUDIT_SCHEMA)
+    return spark.createDataFrame([row[:3] for row in audit], AUDIT_SCHEMA)
+
+
+def load_bronze_from_csv(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Load the six delivered ``<name>.csv`` into bronze; audit rows also count the values that are filled.
+
+    A line with the wrong number of fields or a value of another type than
+    declared is recorded and fails the load.
+    """
+    audit = load_bronze_tables(spark, source_dir, _root(spark, source_dir, root), "csv")
+    return spark.createDataFrame([(name, rows, values, seconds) for name, rows, seconds, values in audit], "table_name string, rows_loaded bigint, values_loaded bigint, seconds double")
 
 
 def load_silver(spark: SparkSession, source_dir: str, as_of=None, root: str | None = None) -> DataFrame:
@@ -183,16 +202,19 @@ def load_silver(spark: SparkSession, source_dir: str, as_of=None, root: str | No
     root = _root(spark, source_dir, root)
     load_bronze_tables(spark, source_dir, root)
     audit = load_silver_tables(spark, root, default_as_of(as_of))
-    return spark.createDataFrame(audit, AUDIT_SCHEMA)
+    return spark.createDataFrame([row[:3] for row in audit], AUDIT_SCHEMA)
 
 
-def build_gold(spark: SparkSession, source_dir: str, as_of=None, root: str | None = None) -> DataFrame:
-    """Publish the star schema and both reports from silver (loading silver from the extracts first)."""
+def build_gold(spark: SparkSession, source_dir: str, as_of=None, root: str | None = None, reload: bool = True) -> DataFrame:
+    """Publish the star schema and both reports from silver, which is loaded from the extracts first unless ``reload`` is off."""
     root = _root(spark, source_dir, root)
     as_of = default_as_of(as_of)
-    load_bronze_tables(spark, source_dir, root)
-    load_silver_tables(spark, root, as_of)
-    audit = build_gold_tables(spark, root, as_of)
+    snapshot = None
+    if reload:
+        snapshot = sources_snapshot(spark, source_dir, as_of)
+        load_bronze_tables(spark, source_dir, root)
+        load_silver_tables(spark, root, as_of)
+    audit = build_gold_tables(spark, root, as_of, snapshot=snapshot)
     return spark.createDataFrame(audit, "table_name string, rows_loaded bigint")
 
 
@@ -276,9 +298,39 @@ def publish_clean_categories(spark, source_dir, as_of=None, root=None) -> DataFr
     return _publish_silver(spark, source_dir, as_of, root, "erp_px_cat_g1v2")
 
 
+def sources_snapshot(spark: SparkSession, source_dir: str, as_of: dt.date) -> str:
+    """A digest of the extracts' files and the run date: equal digests give equal gold tables, surrogate keys included."""
+    files = file_versions(spark, [f"{source_dir.rstrip('/')}/{name}.parquet" for name in TABLE_NAMES])
+    count, digest = files.agg(F.count("*"), F.sum(F.xxhash64("file", "size", "modified").cast("decimal(38, 0)"))).first()
+    return f"{as_of}/{count}/{digest}"
+
+
 def _publish_gold(spark, source_dir, as_of, root, name: str) -> DataFrame:
+    """Build one gold table and publish it for readers of gold.
+
+    Tables published earlier from other extracts, or for another date, number
+    customers and products differently; then all five are built again, so that
+    keys always agree across tables.
+    """
+    root = _root(spark, source_dir, root)
     w = SalesWarehouse(spark, source_dir, as_of)
-    return _publish(spark, source_dir, "gold", name, w.gold(name), root)
+    snapshot = sources_snapshot(spark, source_dir, w.as_of)
+    others = {table: built_from for table, (_, built_from) in published_gold(spark, root).items() if table in GOLD_TABLES and table != name}
+    if set(others.values()) - {snapshot}:
+        build_gold_tables(spark, root, w.as_of, w, snapshot)
+    else:
+        layer = _new_gold_layer()
+        w.gold(name).write.parquet(table_path(root, layer, name))
+        publish_gold(spark, root, layer, [name], snapshot)
+    return read_table(spark, root, "gold", name)
+
+
+def publish_gold_extra(spark: SparkSession, source_dir: str, root: str | None, name: str, df: DataFrame) -> DataFrame:
+    """Write a table that is derived from the star and publish it beside the star's own."""
+    root, layer = _root(spark, source_dir, root), _new_gold_layer()
+    df.write.parquet(table_path(root, layer, name))
+    publish_gold(spark, root, layer, [name])
+    return read_table(spark, root, "gold", name)
 
 
 def publish_dim_customers(spark, source_dir, as_of=None, root=None) -> DataFrame:

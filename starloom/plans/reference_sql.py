@@ -581,6 +581,84 @@ UNION ALL SELECT 'facts_missing_dimension', (SELECT count(*) FROM fact_sales f
 """)
 
 
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT sls_ord_num AS o, sls_prd_key AS p FROM crm_sales_details WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL),
+single AS (SELECT p, count(*)::BIGINT AS n FROM held GROUP BY 1),
+pairs AS (SELECT a.p AS product_a, b.p AS product_b, count(*)::BIGINT AS orders_together
+  FROM held a JOIN held b ON a.o = b.o AND a.p < b.p GROUP BY 1, 2)
+SELECT product_a, product_b, orders_together, a.n AS orders_a, b.n AS orders_b,
+  orders_together::DOUBLE * (SELECT count(DISTINCT o) FROM held) / (a.n::DOUBLE * b.n) AS lift
+FROM pairs JOIN single a ON a.p = product_a JOIN single b ON b.p = product_b
+"""
+CUSTOMER_COHORT_RETENTION_SQL = _q("""
+, buyers AS (SELECT *, year(order_date)::INTEGER AS y, min(year(order_date)) OVER (PARTITION BY customer_key)::INTEGER AS cohort
+  FROM dated WHERE customer_key IS NOT NULL),
+sizes AS (SELECT cohort, count(DISTINCT customer_key)::BIGINT AS n FROM buyers GROUP BY 1)
+SELECT b.cohort AS cohort_year, y AS order_year, any_value(n) AS cohort_customers, count(DISTINCT customer_key)::BIGINT AS active_customers,
+  count(DISTINCT customer_key)::DOUBLE / any_value(n) AS retention, sum(sales_amount)::BIGINT AS total_sales
+FROM buyers b JOIN sizes s ON b.cohort = s.cohort GROUP BY 1, 2
+""")
+CUSTOMER_RFM_SCORES_SQL = _q("""
+, totals AS (SELECT customer_key, max(order_date) AS last_order_date, count(DISTINCT order_number)::BIGINT AS total_orders,
+  sum(sales_amount)::BIGINT AS total_sales FROM dated WHERE customer_key IS NOT NULL GROUP BY 1)
+SELECT *, (1 + 5 * (rank() OVER (ORDER BY last_order_date NULLS FIRST) - 1) // count(*) OVER ())::INTEGER AS recency_score,
+  (1 + 5 * (rank() OVER (ORDER BY total_orders NULLS FIRST) - 1) // count(*) OVER ())::INTEGER AS frequency_score,
+  (1 + 5 * (rank() OVER (ORDER BY total_sales NULLS FIRST) - 1) // count(*) OVER ())::INTEGER AS monetary_score
+FROM totals
+""")
+CUSTOMER_REPORT_DISTINCT_ORDERS_SQL = _q("""
+SELECT r.* REPLACE (n AS total_orders, (CASE WHEN total_sales = 0 THEN 0 ELSE total_sales // n END)::BIGINT AS average_order_value)
+FROM report_customers r JOIN (SELECT customer_key AS k, count(DISTINCT order_number)::BIGINT AS n FROM dated GROUP BY 1) o
+  ON r.customer_key IS NOT DISTINCT FROM o.k
+""")
+RUNNING_TOTAL_RESET_LITERAL_SQL = _q("""
+SELECT order_date, total_sales, sum(total_sales) OVER (PARTITION BY order_date ORDER BY order_date)::BIGINT AS running_total_sales
+FROM (SELECT date_trunc('month', order_date)::DATE AS order_date, sum(sales_amount)::BIGINT AS total_sales FROM dated GROUP BY 1) m
+""")
+PRODUCT_YEARLY_PROFIT_SQL = _q("""
+SELECT p.cat_id AS category_id, s.sls_prd_key AS product_number, year(s.sls_order_dt)::INTEGER AS order_year,
+  sum(s.sls_sales)::BIGINT AS total_sales, sum(s.sls_quantity)::BIGINT AS total_quantity,
+  sum(s.sls_quantity::BIGINT * p.prd_cost)::BIGINT AS total_cost,
+  (sum(s.sls_sales) - sum(s.sls_quantity::BIGINT * p.prd_cost))::BIGINT AS gross_profit
+FROM s_sales s LEFT JOIN s_prd p ON p.prd_key = s.sls_prd_key AND p.prd_start_dt <= s.sls_order_dt
+  AND (p.prd_end_dt IS NULL OR p.prd_end_dt >= s.sls_order_dt)
+WHERE s.sls_order_dt IS NOT NULL AND s.sls_sales IS NOT NULL AND s.sls_quantity IS NOT NULL GROUP BY 1, 2, 3
+""")
+RECONCILE_SALES_LAYERS_SQL = _q("""
+, raw_years AS (SELECT year(CASE WHEN sls_order_dt BETWEEN 10000000 AND 99999999 THEN try_strptime(sls_order_dt::VARCHAR, '%Y%m%d') END)::INTEGER AS y,
+  sum(sls_sales)::BIGINT AS amount FROM crm_sales_details GROUP BY 1),
+silver_years AS (SELECT year(sls_order_dt)::INTEGER AS y, count(*)::BIGINT AS lines, sum(sls_sales)::BIGINT AS amount FROM s_sales GROUP BY 1),
+fact_years AS (SELECT year(order_date)::INTEGER AS y, count(*)::BIGINT AS lines, sum(sales_amount)::BIGINT AS amount FROM fact_sales GROUP BY 1)
+SELECT s.y AS order_year, s.lines AS silver_lines, f.lines AS fact_lines, coalesce(r.amount, 0) AS raw_amount, coalesce(s.amount, 0) AS silver_amount,
+  coalesce(f.amount, 0) AS fact_amount, coalesce(s.amount, 0) - coalesce(r.amount, 0) AS repair_difference,
+  coalesce(f.amount, 0) - coalesce(s.amount, 0) AS fanout_difference
+FROM silver_years s JOIN raw_years r ON s.y IS NOT DISTINCT FROM r.y JOIN fact_years f ON s.y IS NOT DISTINCT FROM f.y
+""")
+SALES_CUBE_SQL = _q("""
+, lines AS (SELECT year(f.order_date)::INTEGER AS order_year, c.country, p.category, f.* FROM dated f
+  LEFT JOIN dim_customers c ON f.customer_key = c.customer_key LEFT JOIN dim_products p ON f.product_key = p.product_key)
+SELECT order_year, country, category, grouping(order_year) = 1 AS all_years, grouping(country) = 1 AS all_countries,
+  grouping(category) = 1 AS all_categories, sum(sales_amount)::BIGINT AS total_sales, sum(quantity)::BIGINT AS total_quantity,
+  count(DISTINCT order_number)::BIGINT AS total_orders, count(DISTINCT customer_key)::BIGINT AS total_customers
+FROM lines GROUP BY CUBE (order_year, country, category)
+""")
+QUARANTINE_SALES_LINES_SQL = _q("""
+, judged AS (
+  SELECT s.*, coalesce((r.sls_order_dt IS NOT NULL AND coalesce(s.sls_order_dt NOT BETWEEN '1900-01-01' AND '2050-01-01', true))
+      OR (r.sls_ship_dt IS NOT NULL AND coalesce(s.sls_ship_dt NOT BETWEEN '1900-01-01' AND '2050-01-01', true))
+      OR (r.sls_due_dt IS NOT NULL AND coalesce(s.sls_due_dt NOT BETWEEN '1900-01-01' AND '2050-01-01', true)), false) AS bad_date,
+    coalesce(s.sls_order_dt > s.sls_ship_dt, false) OR coalesce(s.sls_order_dt > s.sls_due_dt, false) AS bad_date_order,
+    s.sls_sales IS NULL OR s.sls_quantity IS NULL OR s.sls_price IS NULL OR s.sls_sales <= 0 OR s.sls_quantity <= 0 OR s.sls_price <= 0
+      OR s.sls_sales::BIGINT != s.sls_quantity::BIGINT * s.sls_price::BIGINT AS bad_measures,
+    s.sls_prd_key IS NULL OR s.sls_prd_key NOT IN (SELECT prd_key FROM s_prd WHERE prd_key IS NOT NULL) AS no_product,
+    s.sls_cust_id IS NULL OR s.sls_cust_id NOT IN (SELECT cst_id FROM s_cust) AS no_customer
+  FROM (SELECT *, row_number() OVER () AS n FROM s_sales) s JOIN (SELECT *, row_number() OVER () AS n FROM crm_sales_details) r ON s.n = r.n)
+SELECT sls_ord_num AS order_number, sls_prd_key AS product_number, sls_cust_id AS customer_id, sls_order_dt AS order_date,
+  sls_sales AS sales_amount, sls_quantity AS quantity, sls_price AS price, bad_date, bad_date_order, bad_measures, no_product, no_customer
+FROM judged WHERE bad_date OR bad_date_order OR bad_measures OR no_product OR no_customer
+""")
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to its reference statement."""
     return {
@@ -658,4 +736,14 @@ def reference_sql() -> dict[str, str]:
         "table_inventory": TABLE_INVENTORY_SQL,
         "run_silver_checks": RUN_SILVER_CHECKS_SQL,
         "run_gold_checks": RUN_GOLD_CHECKS_SQL,
+        "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+        "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
+        "customer_rfm_scores": CUSTOMER_RFM_SCORES_SQL,
+        "customer_report_distinct_orders": CUSTOMER_REPORT_DISTINCT_ORDERS_SQL,
+        "running_total_reset_literal": RUNNING_TOTAL_RESET_LITERAL_SQL,
+        "product_yearly_profit": PRODUCT_YEARLY_PROFIT_SQL,
+        "reconcile_sales_layers": RECONCILE_SALES_LAYERS_SQL,
+        "sales_cube": SALES_CUBE_SQL,
+        "quarantine_sales_lines": QUARANTINE_SALES_LINES_SQL,
+        "stream_sales_to_fact": FACT_SALES_SQL,
     }

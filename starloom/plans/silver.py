@@ -8,9 +8,11 @@ projections.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.functions.expr import parse_iso_date
 from starloom.operators.cleanse import (
@@ -31,8 +33,10 @@ from starloom.sources.schemas import SILVER_SCHEMAS, conform_schema
 from starloom.sources.tables import add_load_timestamp
 
 
-def _finish(df: DataFrame, table: str, loaded_at: dt.datetime) -> DataFrame:
-    return conform_schema(add_load_timestamp(df, loaded_at), SILVER_SCHEMAS[table])
+def _finish(df: DataFrame, table: str, loaded_at: dt.datetime, keep: Sequence[str] = ()) -> DataFrame:
+    stamped = add_load_timestamp(df, loaded_at)
+    schema = SILVER_SCHEMAS[table]
+    return conform_schema(stamped, StructType([*schema.fields, *[stamped.schema[c] for c in keep]]) if keep else schema)
 
 
 def customer_survivor_order() -> list:
@@ -75,11 +79,12 @@ def clean_products(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     return _finish(df.select(*cols), "crm_prd_info", loaded_at)
 
 
-def clean_sales(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
-    """Every sales line, with parsed dates and repaired amount and price."""
-    df = parse_int_dates(raw, ["sls_order_dt", "sls_ship_dt", "sls_due_dt"])
+def clean_sales(raw: DataFrame, loaded_at: dt.datetime, keep: Mapping[str, Column] | None = None) -> DataFrame:
+    """Every sales line, with parsed dates and repaired amount and price; ``keep`` adds columns made from the raw line."""
+    keep = keep or {}
+    df = parse_int_dates(raw.withColumns(dict(keep)) if keep else raw, ["sls_order_dt", "sls_ship_dt", "sls_due_dt"])
     df = repair_measures(df, "sls_sales", "sls_quantity", "sls_price")
-    return _finish(df, "crm_sales_details", loaded_at)
+    return _finish(df, "crm_sales_details", loaded_at, list(keep))
 
 
 def clean_demographics(raw: DataFrame, as_of: dt.date, loaded_at: dt.datetime) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,20 +30,46 @@ def read_extract(spark: SparkSession, source_dir: str, name: str, schema: Struct
 
 
 def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
-    """Scan a table of one warehouse layer; of gold, as last published."""
+    """Scan a table of one warehouse layer with all deliveries appended to it; of gold, as last published."""
     if layer == "gold":
-        layer = published_gold(spark, root)
-    return spark.read.parquet(table_path(root, layer, name))
+        layer = published_gold(spark, root)[name][0]
+    return spark.read.option("recursiveFileLookup", True).parquet(table_path(root, layer, name))
 
 
-def publish_gold(spark: SparkSession, root: str, layer: str) -> None:
-    """Make readers of gold use the tables under ``<root>/<layer>`` from now on."""
-    spark.createDataFrame([(layer,)], "layer string").select("layer", F.current_timestamp().alias("published_at")).coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/gold/_published")
+PUBLICATION = "table_name string, layer string, snapshot string, published_at timestamp"
 
 
-def published_gold(spark: SparkSession, root: str) -> str:
-    """The folder of the gold tables published last."""
-    return spark.read.parquet(f"{root.rstrip('/')}/gold/_published").agg(F.max_by("layer", "published_at")).first()[0]
+def recorded(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table of records; empty before the first one is written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def publish_gold(spark: SparkSession, root: str, layer: str, names: list[str], snapshot: str | None = None) -> None:
+    """Make readers of these gold tables use those under ``<root>/<layer>`` from now on.
+
+    One file records all of them, so readers switch to all at once.
+    ``snapshot`` names the state of the sources that they were built from.
+    """
+    rows = spark.createDataFrame([(n, layer, snapshot) for n in names], "table_name string, layer string, snapshot string")
+    rows.withColumn("published_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/gold/_published")
+
+
+def published_gold(spark: SparkSession, root: str) -> dict[str, tuple[str, str | None]]:
+    """For each gold table, the folder it was published in last and the snapshot it was built from."""
+    log = recorded(spark, f"{root.rstrip('/')}/gold/_published", PUBLICATION)
+    latest = log.groupBy("table_name").agg(F.max_by(F.struct("layer", "snapshot"), "published_at").alias("last"))
+    return {r["table_name"]: (r["last"]["layer"], r["last"]["snapshot"]) for r in latest.collect()}
+
+
+def file_versions(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``file``, ``size`` and ``modified`` of the files at the given paths; their content isn't read."""
+    of = "_metadata.file_{}"
+    return spark.read.format("binaryFile").load(paths).select(F.col(of.format("path")).alias("file"), F.col(of.format("size")).alias("size"), F.col(of.format("modification_time")).alias("modified"))
 
 
 def full_refresh(df: DataFrame, path: str) -> None:
@@ -50,10 +77,14 @@ def full_refresh(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def append_rows(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
-    """Insert rows into a table by column list, without truncating it."""
+def append_rows(df: DataFrame, path: str, delivery: str, columns: list[str] | None = None) -> None:
+    """Insert rows into a table by column list, without touching the rows already there.
+
+    The rows go to a folder of their own, named for their delivery, so loading
+    a delivery again replaces its rows instead of repeating them.
+    """
     out = df.select(*columns) if columns else df
-    out.write.mode("append").parquet(path)
+    out.write.mode("overwrite").parquet(f"{path.rstrip('/')}/delivery-{delivery}")
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -17,9 +17,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.plans import gold
 from starloom.plans.silver import clean_sales
+from starloom.plans.warehouse import SalesWarehouse
 from starloom.session import warehouse_root
 from starloom.sources.schemas import BRONZE_SCHEMAS
+from starloom.sources.tables import append_rows, full_refresh, publish_gold, published_gold, read_table, recorded, table_path
+
+DAILY_TOTALS = "order_date date, lines long, total_sales long, total_quantity long"
+DIMENSIONS = ["dim_products", "dim_customers"]
 
 
 def sales_stream(spark: SparkSession, source_dir: str, name: str = "crm_sales_details", files_per_batch: int | None = None) -> DataFrame:
@@ -54,8 +60,12 @@ def sales_to_silver(raw: DataFrame, sink: str, checkpoint: str):
     )
 
 
-def daily_totals(raw: DataFrame, sink: str, checkpoint: str):
-    """Start the daily-totals stream; each micro-batch writes its updated days to ``sink/batch_id=N``."""
+def daily_totals(raw: DataFrame, sink: str, checkpoint: str, fold_every: int = 100):
+    """Start the daily-totals stream; each micro-batch writes its updated days to ``sink/batch_id=N``.
+
+    Every ``fold_every`` batches the current totals are written as one table, and
+    readers leave out the batches before it.
+    """
     clean = clean_sales_stream(raw).filter(F.col("sls_order_dt").isNotNull())
     totals = clean.groupBy(F.col("sls_order_dt").alias("order_date")).agg(
         F.count(F.lit(1)).alias("lines"),
@@ -65,6 +75,10 @@ def daily_totals(raw: DataFrame, sink: str, checkpoint: str):
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        if (batch_id + 1) % fold_every == 0:
+            # One row per calendar day, in one file, so readers see all of it or nothing.
+            folded = _latest_changes(batch.sparkSession, sink)
+            folded.coalesce(1).write.mode("overwrite").parquet(f"{sink}/_folded/until={batch_id}")
 
     return (
         totals.writeStream.outputMode("update")
@@ -75,13 +89,48 @@ def daily_totals(raw: DataFrame, sink: str, checkpoint: str):
     )
 
 
+def _latest_changes(spark: SparkSession, sink: str) -> DataFrame:
+    """For each day, the row of the latest micro-batch that updated it; batches folded before are read as one."""
+    folded = recorded(spark, f"{sink}/_folded", f"{DAILY_TOTALS}, changed_in int, until int")
+    until = folded.agg(F.max("until")).first()[0]
+    changes = spark.read.parquet(sink).withColumnRenamed("batch_id", "changed_in")
+    if until is not None:
+        changes = changes.filter(F.col("changed_in") > until).unionByName(folded.filter(F.col("until") == until).drop("until"))
+    measures = ["lines", "total_sales", "total_quantity"]
+    latest = changes.groupBy("order_date").agg(F.max_by(F.struct(measures), "changed_in").alias("_t"), F.max("changed_in").alias("changed_in"))
+    return latest.select("order_date", *[f"_t.{m}" for m in measures], "changed_in")
+
+
 def latest_daily_totals(spark: SparkSession, sink: str) -> DataFrame:
-    """Current totals: for each day, the row of the latest micro-batch that updated it."""
-    changes = spark.read.parquet(sink)
-    latest = changes.groupBy("order_date").agg(
-        F.max_by(F.struct("lines", "total_sales", "total_quantity"), F.col("batch_id")).alias("_t")
+    """Current totals per day."""
+    return _latest_changes(spark, sink).drop("changed_in")
+
+
+def sales_to_fact(raw: DataFrame, warehouse: SalesWarehouse, star: str):
+    """Start the stream that cleanses sales lines, gives them surrogate keys and appends them to the fact under ``star``.
+
+    Both dimensions are written before the first line and read from there ever
+    after, so a restarted stream gives the same keys.  A micro-batch has a
+    folder of its own; one that is replayed after a stop replaces itself.
+    """
+    spark = warehouse.spark
+    if "dim_customers" not in published_gold(spark, star):
+        for name in DIMENSIONS:
+            full_refresh(warehouse.gold(name), table_path(star, "gold/stream", name))
+        publish_gold(spark, star, "gold/stream", [*DIMENSIONS, "fact_sales"])
+    products, customers = (read_table(spark, star, "gold", name) for name in DIMENSIONS)
+    rows = products.count(), customers.count()
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        lines = gold.fact_sales(clean_sales(batch, dt.datetime.now()), products, customers, *rows)
+        append_rows(lines, table_path(star, "gold/stream", "fact_sales"), f"batch-{batch_id}")
+
+    return (
+        raw.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", f"{star}/_checkpoints/fact_sales")
+        .trigger(availableNow=True)
+        .start()
     )
-    return latest.select("order_date", "_t.lines", "_t.total_sales", "_t.total_quantity")
 
 
 def stream_sales_to_silver(spark: SparkSession, source_dir: str, as_of: dt.date | None = None, root: str | None = None) -> DataFrame:
@@ -98,3 +147,10 @@ def stream_sales_by_day(spark: SparkSession, source_dir: str, as_of: dt.date | N
     sink, cp = f"{root}/streams/daily_totals", f"{root}/streams/_checkpoints/daily_totals"
     daily_totals(sales_stream(spark, source_dir), sink, cp).awaitTermination()
     return latest_daily_totals(spark, sink)
+
+
+def stream_sales_to_fact(spark: SparkSession, source_dir: str, as_of: dt.date | None = None, root: str | None = None) -> DataFrame:
+    """Carry streamed sales lines into a sales fact of their own star and return it."""
+    star = f"{root or warehouse_root(spark, source_dir)}/streams/star"
+    sales_to_fact(sales_stream(spark, source_dir), SalesWarehouse(spark, source_dir, as_of), star).awaitTermination()
+    return read_table(spark, star, "gold", "fact_sales")

@@ -6,7 +6,7 @@ import decimal
 import duckdb
 import pytest
 
-from starloom.plans import analytics, checks, incremental, loads
+from starloom.plans import analytics, checks, deliveries, incremental, insights, loads
 from starloom.plans.reference_sql import reference_sql
 from starloom.sources.schemas import TABLE_NAMES
 from starloom.streaming import sales_stream
@@ -21,7 +21,9 @@ PUBLISHED = {
 ON_ODD_ROWS = ["dim_customers", "dim_products", "fact_sales", "report_customers", "report_products",
                "customer_record_history", "run_silver_checks", "run_gold_checks", "missing_references",
                "category_share_of_sales", "product_yearly_performance", "check_whitespace", "value_domains",
-               "orphan_sales_by_reason"]
+               "orphan_sales_by_reason", "products_bought_together", "customer_cohort_retention", "customer_rfm_scores",
+               "customer_report_distinct_orders", "product_yearly_profit", "reconcile_sales_layers", "sales_cube",
+               "quarantine_sales_lines", "stream_sales_to_fact"]
 
 
 # Listings whose row order is part of the result.
@@ -36,7 +38,7 @@ ORDERED = {
 def query_function(name):
     if name in PUBLISHED:
         return PUBLISHED[name]
-    for module in (analytics, checks, loads, incremental, sales_stream):
+    for module in (analytics, checks, insights, deliveries, loads, incremental, sales_stream):
         fn = getattr(module, name, None)
         if callable(fn):
             return fn
