@@ -2,7 +2,7 @@
 
 * ``enrich`` is a chain of left joins from a master table.
 * ``left_lookup`` joins a large table to a lookup table.  The lookup is
-  broadcast only after its row count has been checked against a bound; above
+  broadcast only after its rows and bytes have been checked against bounds; above
   the bound the join shuffles, and keys that hold a large share of the large
   side (and its NULL keys, which never match) are salted across several tasks
   while the matching lookup rows are replicated once per salt.
@@ -16,11 +16,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-# A lookup with at most this many rows is broadcast.  Lookups are projected to
-# their join and payload columns first, so this bounds the broadcast to tens of
-# megabytes.  The session setting below overrides it.
+# A lookup with at most this many rows and bytes is broadcast.  The session
+# setting below overrides the number of rows.
 BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 128 << 20
 BROADCAST_ROWS_CONF = "spark.starloom.broadcastRows"
 
 # Keys holding more than this share of the large side, or than an average partition, are split over salts.
@@ -40,9 +41,11 @@ def enrich(master: DataFrame, lookups: Sequence[tuple[DataFrame, str, str]]) ->
     return out
 
 
-def row_count_at_most(df: DataFrame, bound: int) -> bool:
-    """True when ``df`` has at most ``bound`` rows."""
-    return df.count() <= bound
+def fits_broadcast(df: DataFrame, rows: int) -> bool:
+    """True when ``df`` has at most ``rows`` rows, which take at most ``BROADCAST_BYTES``."""
+    sizes = [F.coalesce(F.octet_length(f.name), F.lit(0)) if f.dataType.typeName() == "string" else F.lit(0) for f in df.schema.fields]
+    count, text = df.agg(F.count("*"), F.coalesce(F.sum(sum(sizes, F.lit(0)).cast("long")), F.lit(0))).first()
+    return count <= rows and text + 8 * len(sizes) * count <= BROADCAST_BYTES
 
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, limit: int = MAX_HOT_KEYS) -> tuple[list[tuple], int]:
@@ -91,7 +94,7 @@ def left_lookup(
     """
     if broadcast_rows is None:
         broadcast_rows = int(big.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(BROADCAST_ROWS)) or BROADCAST_ROWS)
-    small_enough = lookup_rows <= broadcast_rows if lookup_rows is not None else row_count_at_most(lookup, broadcast_rows)
+    small_enough = lookup_rows <= broadcast_rows if lookup_rows is not None else fits_broadcast(lookup, broadcast_rows)
     if small_enough:
         small = F.broadcast(lookup)
         cond = big[big_key] == small[lookup_key]
@@ -125,18 +128,13 @@ def salted_left_join(
     hot, total = hot_keys(big, big_key, min(HOT_KEY_SHARE, 1 / parts), max(MAX_HOT_KEYS, parts))
     salts = {k: max(2, min(parts, math.ceil(n * parts / total))) for k, n in hot}
     position = F.monotonically_increasing_id()
-    k = F.col(big_key)
-    big_salt = F.when(k.isNull(), F.pmod(position, F.lit(parts)))
-    lk = F.col(lookup_key)
-    lookup_salts = F.array(F.lit(0))
-    if salts:
-        pairs = [x for key, n in salts.items() for x in (F.lit(key), F.lit(n))]
-        big_salt = big_salt.when(k.isin(list(salts)), F.pmod(position, F.element_at(F.create_map(*pairs), k)))
-        lookup_salts = F.when(
-            lk.isin(list(salts)), F.sequence(F.lit(0), F.element_at(F.create_map(*pairs), lk) - 1)
-        ).otherwise(lookup_salts)
-    salted_big = big.withColumn("_salt", big_salt.otherwise(F.lit(0)).cast("long"))
-    salted_lookup = lookup.withColumn("_lsalt", F.explode(lookup_salts)).withColumn("_lsalt", F.col("_lsalt").cast("long"))
+    schema = StructType([StructField("_hot", big.schema[big_key].dataType), StructField("_salts", IntegerType())])
+    hot_table = F.broadcast(big.sparkSession.createDataFrame(list(salts.items()), schema))  # at most one row per partition
+    salted_big = big.join(hot_table, F.col(big_key) == F.col("_hot"), "left")
+    spread = F.when(F.col(big_key).isNull(), F.lit(parts)).otherwise(F.coalesce("_salts", F.lit(1)))
+    salted_big = salted_big.withColumn("_salt", F.pmod(position, spread).cast("long")).drop("_hot", "_salts")
+    salted_lookup = lookup.join(hot_table, F.col(lookup_key) == F.col("_hot"), "left")
+    salted_lookup = salted_lookup.withColumn("_lsalt", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("_salts", F.lit(1)).cast("long") - 1))).drop("_hot", "_salts")
     cond = (salted_big[big_key] == salted_lookup[lookup_key]) & (salted_big["_salt"] == salted_lookup["_lsalt"])
     if extra is not None:
         cond = cond & extra(salted_big, salted_lookup)

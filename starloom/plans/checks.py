@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.expr import is_padded
@@ -16,6 +16,7 @@ from starloom.operators import quality
 from starloom.operators.cleanse import current_rows
 from starloom.operators.joins import left_lookup, missing_keys
 from starloom.plans import rules
+from starloom.plans.silver import clean_sales
 from starloom.plans.warehouse import SalesWarehouse
 
 
@@ -156,8 +157,9 @@ def fact_dimension_flags(w: SalesWarehouse) -> DataFrame:
     """Fact rows with flags telling whether their product and customer keys resolve."""
     prods = w.dim_products.select(F.col("product_key").alias("_pk")).distinct().withColumn("_has_product", F.lit(True))
     custs = w.dim_customers.select(F.col("customer_key").alias("_ck")).distinct().withColumn("_has_customer", F.lit(True))
-    f = left_lookup(w.fact_sales, prods, "product_key", "_pk")
-    f = left_lookup(f, custs, "customer_key", "_ck")
+    fact = w.fact_sales  # builds the dimensions, whose row counts are known from then on
+    f = left_lookup(fact, prods, "product_key", "_pk", lookup_rows=w.dimension_rows.get("dim_products"))
+    f = left_lookup(f, custs, "customer_key", "_ck", lookup_rows=w.dimension_rows.get("dim_customers"))
     return f.withColumn("_has_product", F.coalesce("_has_product", F.lit(False))).withColumn(
         "_has_customer", F.coalesce("_has_customer", F.lit(False))
     )
@@ -224,46 +226,51 @@ def orphan_sales_by_reason(spark, source_dir, as_of=None, *, warehouse=None) ->
 
 # ---- suites -----------------------------------------------------------------------
 
-def _groups_with_repeats_or_null(df: DataFrame, key: str, name: str) -> DataFrame:
-    bad = quality.check_primary_key(df, key)
-    return bad.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check_name"), "violations")
-
-
 def _count(df: DataFrame, name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check_name"), "violations")
 
 
+def _stacked(row: DataFrame) -> DataFrame:
+    """One row per column of a one-row table of counts."""
+    return row.select(F.explode(F.array(*[F.struct(F.lit(c).alias("check_name"), F.col(c).cast("long").alias("violations")) for c in row.columns])).alias("r")).select("r.*")
+
+
+def _key_and_row_rules(df: DataFrame, key: str, name: str, rules_: dict[str, Column]) -> DataFrame:
+    """Keys that repeat or are NULL, and rows breaking each rule, from one scan: rules are counted per key first."""
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), *[F.count_if(rule).alias(rule_name) for rule_name, rule in rules_.items()])
+    return _stacked(per_key.agg(F.count_if((F.col("_n") > 1) | F.col(key).isNull()).alias(name), *[F.coalesce(F.sum(r), F.lit(0)).alias(r) for r in rules_]))
+
+
 def silver_check_counts(w: SalesWarehouse) -> DataFrame:
-    """The silver suite: one violation count per check, one aggregate per table."""
-    cust = quality.count_rows_matching(w.customers, {"cust_key_spaces": is_padded("cst_key")})
-    prod = quality.count_rows_matching(w.products, {
-        "prd_nm_spaces": is_padded("prd_nm"),
-        "prd_cost_invalid": F.col("prd_cost").isNull() | (F.col("prd_cost") < 0),
-        "prd_end_before_start": F.col("prd_end_dt") < F.col("prd_start_dt"),
-    })
-    raw_sales = quality.count_rows_matching(w.raw("crm_sales_details"), {
-        "raw_due_date_invalid": quality.bad_int_date(F.col("sls_due_dt"), rules.RAW_DATE_MIN, rules.RAW_DATE_MAX),
-    })
-    sales = quality.count_rows_matching(w.sales, {
-        "sales_date_order": (F.col("sls_order_dt") > F.col("sls_ship_dt")) | (F.col("sls_order_dt") > F.col("sls_due_dt")),
-    })
-    lo = dt.date.fromisoformat(rules.OLDEST_PLAUSIBLE_BIRTHDATE)
-    measures = _count(quality.check_measures(w.sales, "sls_sales", "sls_quantity", "sls_price"), "sales_measures")
-    births = _count(quality.check_date_range(w.demographics, "bdate", lo, w.as_of), "birthdate_range")
-    cats = quality.count_rows_matching(w.categories, {
-        "category_spaces": is_padded("cat") | is_padded("subcat") | is_padded("maintenance"),
-    })
+    """The silver suite: one violation count per check, one scan per table.
+
+    Checks that count distinct values count them among the rows that break the
+    rule, in the same aggregate as the others.  The raw due dates come from
+    the same scan as silver sales where silver is derived on the fly.
+    """
+    order, measures = F.col("sls_order_dt"), ["sls_sales", "sls_quantity", "sls_price"]
+    bad_due = F.count_if(quality.bad_int_date(F.col("raw_due"), rules.RAW_DATE_MIN, rules.RAW_DATE_MAX)).alias("raw_due_date_invalid")
+    sales_rules = [
+        F.count_if((order > F.col("sls_ship_dt")) | (order > F.col("sls_due_dt"))).alias("sales_date_order"),
+        F.count_distinct(F.when(quality.bad_measures(*map(F.col, measures)), F.struct(measures))).alias("sales_measures"),
+    ]
+    if w.silver_root is None:
+        sales = [_stacked(clean_sales(w.raw("crm_sales_details"), w.loaded_at, keep={"raw_due": F.col("sls_due_dt")}).agg(bad_due, *sales_rules))]
+    else:
+        sales = [_stacked(w.raw("crm_sales_details").withColumn("raw_due", F.col("sls_due_dt")).agg(bad_due)), _stacked(w.sales.agg(*sales_rules))]
+    born = F.col("bdate")
+    implausible = (born < F.lit(dt.date.fromisoformat(rules.OLDEST_PLAUSIBLE_BIRTHDATE))) | (born > F.lit(w.as_of))
     return _union([
-        _groups_with_repeats_or_null(w.customers, "cst_id", "cust_id_key"),
-        cust,
-        _groups_with_repeats_or_null(w.products, "prd_id", "prd_id_key"),
-        prod,
-        raw_sales,
-        sales,
-        measures,
-        births,
-        cats,
-    ]).select("check_name", F.col("violations").cast("long"))
+        _key_and_row_rules(w.customers, "cst_id", "cust_id_key", {"cust_key_spaces": is_padded("cst_key")}),
+        _key_and_row_rules(w.products, "prd_id", "prd_id_key", {
+            "prd_nm_spaces": is_padded("prd_nm"),
+            "prd_cost_invalid": F.col("prd_cost").isNull() | (F.col("prd_cost") < 0),
+            "prd_end_before_start": F.col("prd_end_dt") < F.col("prd_start_dt"),
+        }),
+        *sales,
+        _stacked(w.demographics.agg(F.count_distinct(F.when(implausible, born)).alias("birthdate_range"))),
+        _stacked(w.categories.agg(F.count_if(is_padded("cat") | is_padded("subcat") | is_padded("maintenance")).alias("category_spaces"))),
+    ])
 
 
 def gold_check_counts(w: SalesWarehouse) -> DataFrame:

@@ -7,8 +7,10 @@ import io
 from pyspark.sql import functions as F
 
 from starloom.plans import analytics
+from starloom.plans.checks import silver_check_counts
 from starloom.plans.incremental import batch_filter
 from starloom.plans.warehouse import SalesWarehouse
+from starloom.sources.schemas import TABLE_NAMES
 from starloom.sources.tables import read_extract
 
 AS_OF = "2025-01-01"
@@ -51,3 +53,11 @@ def test_batch_filter_reaches_the_parquet_scan(spark, data_dir):
     raw = read_extract(spark, f"{data_dir}/sf0.001", "crm_sales_details")
     text = plan(raw.filter(batch_filter(F.col("sls_order_dt"), "2013")))
     assert "PushedFilters: [IsNotNull(sls_order_dt), GreaterThanOrEqual(sls_order_dt,20130000)" in text
+
+
+def test_the_silver_suite_scans_each_table_once(spark, data_dir):
+    text = plan(silver_check_counts(SalesWarehouse(spark, f"{data_dir}/sf0.001", AS_OF)))
+    for table in TABLE_NAMES:
+        scans = [line for line in text.splitlines() if "FileScan" in line and table in line]
+        # Locations have no rule, and product versions are checkpointed when their ranges are rebuilt.
+        assert len(scans) == (table not in ("erp_loc_a101", "crm_prd_info")), (table, scans)
