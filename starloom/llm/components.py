@@ -15,7 +15,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     node, after a number of rounds that grows with the logarithm of the
     graph.  Minima are partial aggregates and large stars are joined as skewed
     keys, so no node's links must fit in one task.  Each round is cut off by a
-    checkpoint in the shared folder.
+    checkpoint in the shared folder.  Links with a null node are left out.
     """
     high, low = F.greatest(a, b), F.least(a, b)
     links = links.filter(F.col(a) != F.col(b)).select(high.alias("u"), low.alias("v")).distinct().checkpoint()
@@ -26,9 +26,10 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
             break
         seen = state
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        # Written out, the minima are plain tables, and Spark can split their joins at large stars.
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")).checkpoint()
         larger = both.join(least, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = larger.groupBy("u").agg(F.min("v").alias("m"))
+        least = larger.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
         smaller = larger.join(least, "u").filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         links = smaller.unionByName(least.withColumnRenamed("m", "v")).filter("u != v").distinct().checkpoint()
     stars = links.withColumnsRenamed({"u": "node", "v": "component"})

@@ -18,6 +18,8 @@ from starloom.session import checkpoint_dir
 
 #: The low bits of a fingerprint hold its position, the others the hash.
 POSITION_BITS = 28
+#: Begins the name given to items that have none.
+UNNAMED = "\0"
 #: Tables of at most this many rows are broadcast, larger ones are joined by shuffles.
 BROADCAST_ROWS = 500_000
 
@@ -59,7 +61,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, span: int = 10, group:
     ``items`` (the ids of those items as texts, sorted), ``contaminated`` and
     ``text_key`` (a hash of id and text).
 
-    An item of fewer than ``span`` words counts where it occurs whole.  Texts
+    An item of fewer than ``span`` words counts where it occurs whole.  Items
+    without an id count for the words that are hit, but aren't listed.  Texts
     that are null or hold no words hit nothing and are hit by nothing; repeated
     rows each get their result; documents that share an id but not the text are
     told apart by a hash of the text; other columns are ignored.
@@ -67,9 +70,11 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, span: int = 10, group:
     checkpoint_dir(docs.sparkSession)
     key = F.xxhash64("id", "text")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("key", key)
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), words_of(F.col(item_text_col)).alias("item_words")).filter("item is not null and size(item_words) > 0").distinct().checkpoint()
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), words_of(F.col(item_text_col)).alias("item_words")).filter("size(item_words) > 0")
+    items = items.withColumn("item", F.coalesce("item", F.concat(F.lit(UNNAMED), F.xxhash64("item_words").cast("string")))).distinct().checkpoint()
     items = items.withColumn("length", F.least(F.size("item_words"), F.lit(span)))
-    counts = {r["length"]: r["count"] for r in items.groupBy("length").count().collect()}  # at most ``span`` rows
+    sizes = items.groupBy("length").agg(F.count("*").alias("n"), F.sum(F.size("item_words")).alias("n_words")).collect()  # at most ``span`` rows
+    counts = {r["length"]: max(r["n"], r["n_words"] // 8) for r in sizes}  # a long item takes the space of several
 
     position = (1 << POSITION_BITS) - 1
     met = None
@@ -108,7 +113,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, span: int = 10, group:
     of_items = windows.select("key", "item").distinct().groupBy("key").agg(F.sort_array(F.collect_list("item")).alias("items"))
     hits = n_hit.join(of_items, "key").checkpoint()
     joined = counted.join(sized(hits, hits.count()), "key", "left")
-    items_found = F.coalesce("items", F.array().cast("array<string>"))
+    items_found = F.filter(F.coalesce("items", F.array().cast("array<string>")), lambda item: ~item.startswith(UNNAMED))
     return joined.select(F.col("id").alias(id_col), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.size(items_found).cast("long").alias("n_items"), items_found.alias("items"), F.col("n_hit").isNotNull().alias("contaminated"), F.col("key").alias("text_key"))
 
 

@@ -23,6 +23,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.session import checkpoint_dir
+
 #: A sentence: text up to a run of stops or line ends, with the white space that follows.
 SENTENCE = re.compile(r"[^.!?\n。！？]*[.!?\n。！？]+\s*|[^.!?\n。！？]+")
 #: Characters of scripts without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Chinese and Japanese.
@@ -79,6 +81,7 @@ def remove_repeated_sentences(docs: DataFrame, sentences: int = 2, words: int =
     rows that share an id count as one document, so neither loses to the other;
     other columns are ignored.
     """
+    checkpoint_dir(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn("key", F.xxhash64("id", "text"))
 
@@ -95,7 +98,8 @@ def remove_repeated_sentences(docs: DataFrame, sentences: int = 2, words: int =
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), batch.column(2).take(pa.array(row)), *map(pa.array, (digest, first.astype("i4"), last.astype("i4"), again))], names=["id", "key", "digest", "first", "last", "again"])
 
     spans = texts.mapInArrow(hashed, f"id {kind}, key long, digest long, first int, last int, again boolean")
-    owners = spans.groupBy("digest").agg(F.min("id").alias("owner"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    # A plain table, so that Spark can split the join at common runs.
+    owners = spans.groupBy("digest").agg(F.min("id").alias("owner"), F.count("*").alias("n")).filter("n > 1").drop("n").checkpoint()
     later = spans.join(owners, "digest").filter("again or id > owner")
     marked = later.groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 

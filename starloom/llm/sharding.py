@@ -9,14 +9,17 @@ whichever dimension they filter on.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType
 
 from starloom.operators.keys import keyed_with_count
+from starloom.operators.ranking import add_rows_below
 
 
 def hilbert_index(points: np.ndarray, bits: int) -> np.ndarray:
@@ -47,20 +50,13 @@ def hilbert_index(points: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def sort_value(df: DataFrame, name: str) -> Column:
-    """A number that orders as the column does; of texts, the first six bytes. Nulls come first."""
-    c = F.col(name)
-    if df.schema[name].dataType.typeName() in ("string", "varchar", "char"):
-        c = F.conv(F.rpad(F.hex(F.substring(F.encode(c, "UTF-8"), 1, 6)), 12, "0"), 16, 10)
-    return F.coalesce(c.cast("double"), F.lit(-1.0))
-
-
 def shard_by_curve(docs: DataFrame, dimensions: Sequence[str], shards: int = 8, id_col: str = "doc_id", text_col: str = "text", bits: int = 8) -> DataFrame:
     """One row per row of ``docs``: its id, ``size`` (UTF-8 bytes plus 1),
     ``text_crc32``, ``law``, ``shard``, ``slot`` and ``grown_shard``.
 
-    The rows are sorted along the curve through ``dimensions`` (at most seven;
-    numbers, dates or texts) and cut into ``shards`` runs whose row counts
+    The rows are sorted along the curve through ``dimensions`` (numbers, dates
+    or texts, which count by their rank among all rows; at most 62 // ``bits``
+    of them, or the curve would be longer than a number can tell) and cut into ``shards`` runs whose row counts
     differ by one at most: the law ``rows``.  ``slot`` counts the rows of a
     shard from 0 in curve order.  ``grown_shard`` is null, as it has a meaning
     only where ids decide.  Ties follow the text's checksum, then the id, so
@@ -68,13 +64,20 @@ def shard_by_curve(docs: DataFrame, dimensions: Sequence[str], shards: int = 8,
     rows is tied to one task.  A null text counts as empty; nulls in a
     dimension come first; other columns are ignored.
     """
+    if not 1 <= len(dimensions) * bits <= 62:
+        raise ValueError(f"the curve takes 1 to {62 // bits} dimensions of {bits} bits")
     steps = (1 << bits) - 1
-    values = [sort_value(docs, c).alias(f"d{i}") for i, c in enumerate(dimensions)]
-    cuts = docs.select(values).agg(*[F.percentile_approx(f"d{i}", [k / steps for k in range(1, steps)], 10 * steps).alias(f"d{i}") for i in range(len(dimensions))]).first()
-    edges = [np.unique(np.array(c or [], float)) for c in cuts]  # a few hundred numbers per dimension
-
     text = F.coalesce(F.col(text_col), F.lit(""))
-    slim = docs.select(F.col(id_col).alias("id"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("crc"), *values)
+    measures = [F.col(id_col).alias("id"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("crc")]
+    slim = docs.select(*measures, *[F.col(c).alias(f"v{i}") for i, c in enumerate(dimensions)])
+    for i in range(len(dimensions)):
+        if isinstance(slim.schema[f"v{i}"].dataType, StringType):
+            slim = add_rows_below(slim, f"v{i}", f"r{i}").drop(f"v{i}").withColumnRenamed(f"r{i}", f"v{i}")
+        elif isinstance(slim.schema[f"v{i}"].dataType, DateType):
+            slim = slim.withColumn(f"v{i}", F.unix_date(f"v{i}"))
+    slim = slim.select("id", "size", "crc", *[F.coalesce(F.col(f"v{i}").cast("double"), F.lit(-math.inf)).alias(f"d{i}") for i in range(len(dimensions))])
+    cuts = slim.agg(*[F.percentile_approx(f"d{i}", [k / steps for k in range(1, steps)], 10 * steps).alias(f"d{i}") for i in range(len(dimensions))]).first()
+    edges = [np.unique(np.array(c or [], float)) for c in cuts]  # a few hundred numbers per dimension
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:

@@ -191,10 +191,11 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "d
     hits = found.join(repeated, "anchor").filter(F.col("mixed") | again | (F.col("id") > F.col("owner"))).checkpoint()
 
     mixed = hits.filter("mixed").drop("owner")
-    owners = mixed.groupBy("anchor", "digest").agg(F.min("id").alias("owner"))
-    crowds = owners.groupBy("anchor").agg(F.count("*").alias("stretches"))
-    settled = F.when(again | (F.col("id") > F.col("owner")), 0).when(F.col("stretches") <= CROWD, 1).otherwise(2)
-    mixed = mixed.join(owners, ["anchor", "digest"]).join(crowds, "anchor").select("id", "place", "anchor", settled.alias("how")).checkpoint()
+    owners = mixed.groupBy("anchor", "digest").agg(F.min("id").alias("owner")).checkpoint()  # plain as well
+    crowds = owners.groupBy("anchor").agg(F.count("*").alias("stretches")).filter(F.col("stretches") > CROWD).checkpoint()
+    n_crowds = crowds.count()
+    settled = F.when(again | (F.col("id") > F.col("owner")), 0).when(F.col("stretches").isNull(), 1).otherwise(2)
+    mixed = mixed.join(owners, ["anchor", "digest"]).join(F.broadcast(crowds) if n_crowds <= BROADCAST_RUNS else crowds, "anchor", "left").select("id", "place", "anchor", settled.alias("how")).checkpoint()
     variant, start, count = F.expr("cast(shiftright(place, 47) as int)"), F.expr("shiftright(place, 16) & 2147483647"), F.expr("shiftright(place, 1) & 32767")
     located = lambda df: df.select("id", variant.alias("variant"), start.alias("start"), count.cast("long").alias("count"), *[c for c in ("anchor", "how") if c in df.columns])
     gone = located(hits.filter("not mixed").select("id", "place").unionByName(mixed.filter("how = 0").select("id", "place")))
