@@ -188,9 +188,11 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "d
     found = texts.filter(F.octet_length("text") >= length).mapInArrow(anchored, "id long, anchor long, digest long, place long")
     repeated = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high"), F.min("id").alias("owner")).filter("n > 1").select("anchor", "owner", (F.col("low") != F.col("high")).alias("mixed")).checkpoint()  # a plain table, so that Spark can split the join at common anchors
     again = F.col("place").bitwiseAND(1) == 1
-    hits = found.join(repeated, "anchor").filter(F.col("mixed") | again | (F.col("id") > F.col("owner"))).checkpoint()
+    hits = found.join(repeated, "anchor").filter(F.col("mixed") | again | (F.col("id") > F.col("owner")))
+    # Where all stretches of an anchor are equal, the place alone is needed from here on.
+    hits = hits.select("id", "place", *[F.when(F.col("mixed"), F.col(c)).alias(c) for c in ("anchor", "digest")]).checkpoint()
 
-    mixed = hits.filter("mixed").drop("owner")
+    mixed = hits.filter("anchor is not null")
     owners = mixed.groupBy("anchor", "digest").agg(F.min("id").alias("owner")).checkpoint()  # plain as well
     crowds = owners.groupBy("anchor").agg(F.count("*").alias("stretches")).filter(F.col("stretches") > CROWD).checkpoint()
     n_crowds = crowds.count()
@@ -198,7 +200,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "d
     mixed = mixed.join(owners, ["anchor", "digest"]).join(F.broadcast(crowds) if n_crowds <= BROADCAST_RUNS else crowds, "anchor", "left").select("id", "place", "anchor", settled.alias("how")).checkpoint()
     variant, start, count = F.expr("cast(shiftright(place, 47) as int)"), F.expr("shiftright(place, 16) & 2147483647"), F.expr("shiftright(place, 1) & 32767")
     located = lambda df: df.select("id", variant.alias("variant"), start.alias("start"), count.cast("long").alias("count"), *[c for c in ("anchor", "how") if c in df.columns])
-    gone = located(hits.filter("not mixed").select("id", "place").unionByName(mixed.filter("how = 0").select("id", "place")))
+    gone = located(hits.filter("anchor is null").select("id", "place").unionByName(mixed.filter("how = 0").select("id", "place")))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The text of stretches; of crowded anchors, a digest of every single string."""
