@@ -178,7 +178,11 @@ def test_weights_fit_the_words_that_make_up_most_text(spark):
     common = [word() for _ in range(300)]
     texts = [" ".join([rng.choice(common) for _ in range(400)] + [word() for _ in range(20)]) for _ in range(300)]
     scores = language_model.score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), F.crc32(F.col("doc_id").cast("string")) % 7 == 2).filter("held_out").collect()
-    assert -sum(r["score"] for r in scores) * math.log2(10) / sum(len(texts[r["doc_id"]]) for r in scores) < 1.13
+    # What a reader who knows the source would need: its words, and where the rare ones are.
+    needed = 400 * math.log2(300) + 20 * 8 * math.log2(26) + math.log2(math.comb(420, 20))
+    bits = [-r["score"] * math.log2(10) for r in scores]
+    assert len(bits) * needed < sum(bits) < 1.06 * len(bits) * needed
+    assert all(r["bits_per_byte"] == pytest.approx(b / len(texts[r["doc_id"]])) for r, b in zip(scores, bits))
 
 
 def test_repeated_sentences_lose_all_but_the_first(spark):
