@@ -143,7 +143,7 @@ def test_vectors_link_by_cosine_within_labels(spark, monkeypatch):
 
 def test_benchmark_windows_are_found(spark, docs, rows):
     long = rows[8][1].split()
-    items = [(1, " ".join(long[40:55])), (2, "a b"), (3, None), (4, "?!"), (5, " ".join(long[90:100]))]
+    items = [(1, " ".join(long[40:55])), (2, "a b"), (3, None), (4, "?!"), (5, " ".join(long[90:100])), (None, " ".join(long[200:230]))]
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     expected = []
     for i, t in rows:
@@ -155,7 +155,7 @@ def test_benchmark_windows_are_found(spark, docs, rows):
             for k in range(len(words) - n + 1) if w else ():
                 if tuple(words[k : k + n]) in windows:
                     hit.update(range(k, k + n))
-                    found.add(str(item))
+                    found |= {str(item)} - {"None"}  # items without an id are hit, but not listed
         expected.append((i, len(words), len(hit), sorted(found)))
     same(decontamination.benchmark_hits(docs, spark.createDataFrame(items, "item_id long, text string")), ["doc_id", "n_words", "n_hit", "items"], expected)
 
