@@ -219,8 +219,10 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "d
 
     cut_schema = pa.schema([("id", pa.int64()), ("variant", pa.int32()), ("start", pa.int64()), ("anchor", pa.int64()), ("piece", pa.binary())])
     open_ones = located(mixed.filter("how > 0"))
-    blocks = max(1, -(-mixed.filter("how = 1").count() * (length * 3 // 2) // BLOCK_BYTES))
+    compared_ones, n_open = mixed.agg(F.count_if(F.col("how") == 1), F.count_if(F.col("how") > 0)).first()
+    blocks = max(1, -(-compared_ones * (length * 3 // 2) // BLOCK_BYTES))
     wanted = open_ones.groupBy("id", "variant").agg(F.collect_set(F.struct("start", "count", "anchor", "how")).alias("parts"))
+    wanted = F.broadcast(wanted) if n_open <= BROADCAST_RUNS else wanted  # spares a shuffle of all texts
     pieces = texts.join(wanted, ["id", "variant"]).dropDuplicates(["id", "variant"]).select("id", "variant", "text", "parts").mapInArrow(cut_out, "id long, variant int, start long, anchor long, piece binary").checkpoint()
 
     def compare(block: pa.Table) -> pa.Table:
