@@ -3,7 +3,8 @@
 A small classifier per target is fitted on a bounded sample of labelled
 documents.  Its probabilities are then summed per path and per host, and each
 sum is shrunk towards the level above it: a path with few documents takes its
-host's rate, a host with few documents the global one.  A document's own
+host's rate, a host with few documents the global one.  How strongly is
+estimated from how much sites differ.  A document's own
 evidence and the posterior of its path add up as log-odds.
 """
 
@@ -16,9 +17,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.storage import stored
+
 WORD = re.compile(r"[^\W\d_]+")
 #: At most this many labelled documents are sampled, by a hash of their ids, to fit the classifiers.
 SAMPLE_DOCS = 5000
@@ -92,7 +95,7 @@ def fit(shares: np.ndarray, codes: Sequence[Sequence[int]], target: np.ndarray,
 
 def fit_on_sample(docs: DataFrame, labels: DataFrame, targets: dict[str, Column], id_col: str, text_col: str, sample_docs: int = SAMPLE_DOCS) -> dict[str, Classifier]:
     """A classifier per target, from at most ``sample_docs`` labelled documents."""
-    chosen = labels.select(F.col(id_col).alias("id"), *[t.cast("double").alias(n) for n, t in targets.items()]).dropna().dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(sample_docs)
+    chosen = labels.select(F.col(id_col).alias("id"), *[t.cast("double").alias(n) for n, t in targets.items()]).dropna().groupBy("id").agg(*[F.max(n).alias(n) for n in targets]).orderBy(F.xxhash64("id"), "id").limit(sample_docs)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     names = list(targets)
@@ -110,20 +113,54 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, targets: dict[str, Column]
     return {n: fit(shares, codes, sample.column(n).to_numpy()) for n in targets}
 
 
-def site_posterior(scored: DataFrame, rate: str, host: str, path: str, strength: float = 20.0) -> DataFrame:
-    """Per host and path, ``{rate}_shift``: the log-odds of its shrunk mean rate over the global ones.
+def shrinkage(level: Row, rate: str) -> tuple[float, float]:
+    """How many documents the level above counts as, for a host and for a path.
 
-    Counts and sums are partial aggregates, so a host with most of the rows
-    costs no task more than another.
+    Both are the variance of documents over that of their sites, estimated by
+    a nested analysis of variance: where sites hardly differ beyond chance,
+    the level above outweighs them.  It counts as one document at least.
+    """
+    n, paths, hosts = level["n"], level["paths"], level["hosts"]
+    squares, by_path, by_host, overall = level[f"{rate}_squares"], level[f"{rate}_by_path"], level[f"{rate}_by_host"], level[f"{rate}_sum"] ** 2 / n
+    within = max(0.0, squares - by_path) / max(1, n - paths)
+    of_paths = max(0.0, by_path - by_host - (paths - hosts) * within) / max(1e-9, n - level["path_in_host"])
+    chance = (hosts - 1) * within + of_paths * (level["path_in_host"] - level["path_in_all"])
+    of_hosts = max(0.0, by_host - overall - chance) / max(1e-9, n - level["host_in_all"])
+    count = lambda spread, between: min(1e9, max(1.0, spread / max(between, 1e-12)))
+    return count(within + of_paths, of_hosts), count(within, of_paths)
+
+
+def with_site_posteriors(scored: DataFrame, rates: Sequence[str], host: str = "host", path: str = "path") -> DataFrame:
+    """``scored`` with ``{rate}_shift``: the log-odds of its site's shrunk mean rate over the global ones.
+
+    The means are those of the other documents of the path and the host, so
+    none counts as evidence for itself.  Counts and sums are partial
+    aggregates, and the sites are written out before they are joined, so that
+    a host with most of the rows is split over tasks.
     """
-    paths = scored.groupBy(host, path).agg(F.sum(rate).alias("path_sum"), F.count("*").alias("path_n"))
-    hosts = paths.groupBy(host).agg(F.sum("path_sum").alias("host_sum"), F.sum("path_n").alias("host_n")).withColumnRenamed(host, "_host")
-    total = paths.agg((F.sum("path_sum") / F.sum("path_n")).alias("base"))
-    joined = paths.join(hosts, F.col(host).eqNullSafe(F.col("_host"))).drop("_host").join(F.broadcast(total))  # one row
-    host_rate = (F.col("host_sum") + strength * F.col("base")) / (F.col("host_n") + strength)
-    path_rate = (F.col("path_sum") + strength * host_rate) / (F.col("path_n") + strength)
-    odds = lambda p: F.log((p + 1e-6) / (1 - p + 1e-6))
-    return joined.select(host, path, (odds(path_rate) - odds(F.col("base"))).alias(f"{rate}_shift"))
+    sums = [F.sum(F.col(r) ** power).alias(f"{r}_{name}") for r in rates for name, power in (("sum", 1), ("squares", 2))]
+    paths = scored.groupBy(F.col(host).alias("_host"), F.col(path).alias("_path")).agg(F.count("*").alias("path_n"), *sums)
+    hosts = paths.groupBy(F.col("_host").alias("_of")).agg(F.sum("path_n").alias("host_n"), F.count("*").alias("host_paths"), *[F.sum(f"{r}_sum").alias(f"{r}_host_sum") for r in rates])
+    sites = stored(paths.join(hosts, F.col("_host").eqNullSafe(F.col("_of"))).drop("_of"))
+    once = 1 / F.col("host_paths")  # what a host counts per path
+    n, host_n = F.col("path_n"), F.col("host_n")
+    level = sites.agg(
+        F.sum(n).alias("n"), F.count("*").alias("paths"), F.sum(once).alias("hosts"), F.sum(n * n / host_n).alias("path_in_host"), (F.sum(n * n) / F.sum(n)).alias("path_in_all"), (F.sum(host_n * host_n * once) / F.sum(n)).alias("host_in_all"),
+        *[F.sum(f"{r}_{c}").alias(f"{r}_{c}") for r in rates for c in ("sum", "squares")],
+        *[F.sum(F.col(f"{r}_sum") ** 2 / n).alias(f"{r}_by_path") for r in rates],
+        *[F.sum(F.col(f"{r}_host_sum") ** 2 / host_n * once).alias(f"{r}_by_host") for r in rates],
+    ).first()
+    if not level["n"]:
+        return scored.select("*", *[F.lit(0.0).alias(f"{r}_shift") for r in rates])
+    odds, shifts = lambda p: F.log((p + 1e-6) / (1 - p + 1e-6)), []
+    for r in rates:
+        base, (of_host, of_path) = F.lit(level[f"{r}_sum"] / level["n"]), shrinkage(level, r)
+        others = lambda total: F.greatest(F.lit(0.0), F.col(total) - F.col(r))
+        host_rate = (others(f"{r}_host_sum") + of_host * base) / (host_n - 1 + of_host)
+        path_rate = (others(f"{r}_sum") + of_path * host_rate) / (n - 1 + of_path)
+        shifts.append((odds(path_rate) - odds(base)).alias(f"{r}_shift"))
+    joined = scored.join(sites, F.col(host).eqNullSafe(F.col("_host")) & F.col(path).eqNullSafe(F.col("_path")))
+    return joined.select(*[scored[c] for c in scored.columns], *shifts)
 
 
 def classify(docs: DataFrame, labels: DataFrame, host_col: str = "source", path_col: str = "lang", id_col: str = "doc_id", text_col: str = "text", limit: float = 0.5, site_weight: float = 0.5) -> DataFrame:
@@ -131,8 +168,8 @@ def classify(docs: DataFrame, labels: DataFrame, host_col: str = "source", path_
     the probabilities ``p_junk`` and ``p_toxic``, and ``keep`` (both below ``limit``).
 
     ``labels`` holds ids with ``quality`` (0 is junk) and ``toxic`` (1 is
-    toxic); rows with nulls are left out of the sample, and without any usable
-    label nothing is rejected.  Null hosts and paths form groups of their own.
+    toxic); rows with nulls are left out of the sample, of labels that disagree
+    the worst counts, and without any usable label nothing is rejected.  Null hosts and paths form groups of their own.
     A null text counts as empty; other columns are ignored.  ``site_weight``
     is how much a site's posterior counts beside the document's own evidence.
     """
@@ -152,11 +189,7 @@ def classify(docs: DataFrame, labels: DataFrame, host_col: str = "source", path_
             yield pa.RecordBatch.from_arrays([*b.columns[:4], *map(pa.array, scores)], names=["id", "host", "path", "text_key", *[f"{n}_odds" for n in models]])
 
     scored = rows.mapInArrow(score, f"id {kind}, host string, path string, text_key long, " + ", ".join(f"{n}_odds double" for n in models))
-    scored = scored.select("*", *[(1 / (1 + F.exp(-F.col(f"{n}_odds")))).alias(n) for n in models]).checkpoint()
-    out = scored
-    for n in models:
-        sites = site_posterior(scored, n, "host", "path").withColumnsRenamed({"host": "_host", "path": "_path"})
-        out = out.join(sites, F.col("host").eqNullSafe(F.col("_host")) & F.col("path").eqNullSafe(F.col("_path")), "left").drop("_host", "_path")
+    out = with_site_posteriors(stored(scored.select("*", *[(1 / (1 + F.exp(-F.col(f"{n}_odds")))).alias(n) for n in models])), [*models])
     final = [(1 / (1 + F.exp(-(F.col(f"{n}_odds") + site_weight * F.col(f"{n}_shift"))))).alias(f"p_{n}") for n in models]
     return out.select(F.col("id").alias(id_col), "text_key", *final).withColumn("keep", (F.col("p_junk") < limit) & (F.col("p_toxic") < limit) if any(m.weights.any() for m in models.values()) else F.lit(True))
 

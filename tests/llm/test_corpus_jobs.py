@@ -221,6 +221,29 @@ def test_quality_on_held_out_labels(spark, data_dir):
     assert rates[True] > 0.98 and rates[False] < 0.15
 
 
+def test_site_posteriors_leave_the_document_out(spark):
+    """Made-up rates of a large host, small ones and a null one, against sums over all other documents."""
+    rng = random.Random(4)
+    sites = [("a", "x", 0.6, 60), ("a", "y", 0.4, 30), ("b", "x", 0.1, 20), ("b", None, 0.2, 8), ("c", "z", 0.5, 1), (None, None, 0.05, 12)]
+    data = [(i, h, p, min(1.0, max(0.0, rng.gauss(r, 0.1)))) for i, (h, p, r) in enumerate((h, p, r) for h, p, r, n in sites for _ in range(n))]
+    mean = lambda x: sum(x) / len(x)
+    of = lambda *site: [r for _, h, p, r in data if (h, p)[: len(site)] == site]
+    hosts, paths, n, base = [*dict.fromkeys(s[:1] for s in sites)], [s[:2] for s in sites], len(data), mean([r for *_, r in data])
+    within = sum((r - mean(of(*p))) ** 2 for p in paths for r in of(*p)) / (n - len(paths))
+    path_in_host = sum(len(of(*p)) ** 2 / len(of(p[0])) for p in paths)
+    of_paths = max(0, sum(len(of(*p)) * (mean(of(*p)) - mean(of(p[0]))) ** 2 for p in paths) - (len(paths) - len(hosts)) * within) / (n - path_in_host)
+    between = sum(len(of(*h)) * (mean(of(*h)) - base) ** 2 for h in hosts) - (len(hosts) - 1) * within - of_paths * (path_in_host - sum(len(of(*p)) ** 2 for p in paths) / n)
+    of_hosts = between / (n - sum(len(of(*h)) ** 2 for h in hosts) / n)
+    assert within and of_paths > 0 and of_hosts > 0
+    k_host, k_path = max(1, (within + of_paths) / of_hosts), max(1, within / of_paths)
+    odds, expected = lambda p: math.log((p + 1e-6) / (1 - p + 1e-6)), {}
+    for i, h, p, r in data:
+        host_rate = (sum(of(h)) - r + k_host * base) / (len(of(h)) - 1 + k_host)
+        expected[i] = odds((sum(of(h, p)) - r + k_path * host_rate) / (len(of(h, p)) - 1 + k_path)) - odds(base)
+    found = quality.with_site_posteriors(spark.createDataFrame(data, "id long, host string, path string, junk double"), ["junk"])
+    assert dict(found.select("id", "junk_shift").collect()) == pytest.approx(expected)
+
+
 def test_signs_are_counted_in_the_whole_text():
     """Made-up rows of 80 characters that all begin with a sign: their share is the same in a long text."""
     row = "| " + "word " * 15 + "ab\n"
