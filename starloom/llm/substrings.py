@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.llm.hashing import SpanHasher, gram_hashes
-from starloom.session import checkpoint_dir
+from starloom.llm.storage import stored
 
 #: Long texts are anchored in parts of so many bytes.
 PART = 1 << 20
@@ -166,7 +166,6 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "d
     an id don't lose text to each other, and documents without an id only
     lose text to themselves.  Ids must be integers; other columns are ignored.
     """
-    checkpoint_dir(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
     # ``variant`` tells texts under one id apart.
     columns = [F.col(id_col).cast("long").alias("id"), F.pmod(F.xxhash64(text), F.lit(1 << 16)).cast("int").alias("variant"), text.alias("text")]
@@ -186,18 +185,18 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "d
                 yield pa.RecordBatch.from_arrays([b.column(0).take(pa.array(row)), *map(pa.array, (anchor, digest, place))], names=["id", "anchor", "digest", "place"])
 
     found = texts.filter(F.octet_length("text") >= length).mapInArrow(anchored, "id long, anchor long, digest long, place long")
-    repeated = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high"), F.min("id").alias("owner")).filter("n > 1").select("anchor", "owner", (F.col("low") != F.col("high")).alias("mixed")).checkpoint()  # a plain table, so that Spark can split the join at common anchors
+    repeated = stored(found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high"), F.min("id").alias("owner")).filter("n > 1").select("anchor", "owner", (F.col("low") != F.col("high")).alias("mixed")))  # a plain table, so that Spark can split the join at common anchors
     again = F.col("place").bitwiseAND(1) == 1
-    hits = found.join(repeated, "anchor").filter(F.col("mixed") | again | (F.col("id") > F.col("owner")))
+    hits = found.join(repeated.hint("merge"), "anchor").filter(F.col("mixed") | again | (F.col("id") > F.col("owner")))
     # Where all stretches of an anchor are equal, the place alone is needed from here on.
-    hits = hits.select("id", "place", *[F.when(F.col("mixed"), F.col(c)).alias(c) for c in ("anchor", "digest")]).checkpoint()
+    hits = stored(hits.select("id", "place", *[F.when(F.col("mixed"), F.col(c)).alias(c) for c in ("anchor", "digest")]))
 
     mixed = hits.filter("anchor is not null")
-    owners = mixed.groupBy("anchor", "digest").agg(F.min("id").alias("owner")).checkpoint()  # plain as well
-    crowds = owners.groupBy("anchor").agg(F.count("*").alias("stretches")).filter(F.col("stretches") > CROWD).checkpoint()
+    owners = stored(mixed.groupBy("anchor", "digest").agg(F.min("id").alias("owner")))  # plain as well
+    crowds = stored(owners.groupBy("anchor").agg(F.count("*").alias("stretches")).filter(F.col("stretches") > CROWD))
     n_crowds = crowds.count()
     settled = F.when(again | (F.col("id") > F.col("owner")), 0).when(F.col("stretches").isNull(), 1).otherwise(2)
-    mixed = mixed.join(owners, ["anchor", "digest"]).join(F.broadcast(crowds) if n_crowds <= BROADCAST_RUNS else crowds, "anchor", "left").select("id", "place", "anchor", settled.alias("how")).checkpoint()
+    mixed = stored(mixed.join(owners.hint("merge"), ["anchor", "digest"]).join(F.broadcast(crowds) if n_crowds <= BROADCAST_RUNS else crowds, "anchor", "left").select("id", "place", "anchor", settled.alias("how")))
     variant, start, count = F.expr("cast(shiftright(place, 47) as int)"), F.expr("shiftright(place, 16) & 2147483647"), F.expr("shiftright(place, 1) & 32767")
     located = lambda df: df.select("id", variant.alias("variant"), start.alias("start"), count.cast("long").alias("count"), *[c for c in ("anchor", "how") if c in df.columns])
     gone = located(hits.filter("anchor is null").select("id", "place").unionByName(mixed.filter("how = 0").select("id", "place")))
@@ -221,7 +220,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "d
     open_ones = located(mixed.filter("how > 0"))
     blocks = max(1, -(-mixed.filter("how = 1").count() * (length * 3 // 2) // BLOCK_BYTES))
     wanted = open_ones.groupBy("id", "variant").agg(F.collect_set(F.struct("start", "count", "anchor", "how")).alias("parts"))
-    pieces = texts.join(wanted, ["id", "variant"]).dropDuplicates(["id", "variant"]).select("id", "variant", "text", "parts").mapInArrow(cut_out, "id long, variant int, start long, anchor long, piece binary").checkpoint()
+    pieces = stored(texts.join(wanted, ["id", "variant"]).dropDuplicates(["id", "variant"]).select("id", "variant", "text", "parts").mapInArrow(cut_out, "id long, variant int, start long, anchor long, piece binary"))
 
     def compare(block: pa.Table) -> pa.Table:
         block = block.filter(pa.array(with_partners(block.column("piece").to_pylist(), block.column("anchor").to_numpy(), length)))
@@ -255,10 +254,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "d
                 ends.append(end[np.r_[new - 1, len(end) - 1]])
             yield pa.RecordBatch.from_arrays([*b.columns[:2], pa.array(begins, pa.list_(pa.int64())), pa.array(ends, pa.list_(pa.int64()))], names=["id", "variant", "begins", "ends"])
 
-    removed = strings.mapInArrow(joined_runs, "id long, variant int, begins array<long>, ends array<long>").checkpoint()
+    removed = stored(strings.mapInArrow(joined_runs, "id long, variant int, begins array<long>, ends array<long>"))
     runs = removed.agg(F.sum(F.size("begins") + 4)).first()[0] or 0
-    if runs <= BROADCAST_RUNS:
-        removed = F.broadcast(removed)
+    removed = removed.hint("broadcast" if runs <= BROADCAST_RUNS else "merge")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
