@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components
 from starloom.llm.hashing import FACTOR, SpanHasher, mix
+from starloom.llm.storage import stored
 
 #: Chunks of a signature, and 16-bit minhashes in each.
 CHUNKS, PLACES = 10, 5
@@ -130,7 +131,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = 5,
             sums = [[int(mix(s ^ np.uint64(seed)).sum(dtype=np.uint64).view(np.int64)) for s in sets] for seed in (1, 2)]
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array([len(s) for s in sets], pa.int64()), *[pa.array(x, pa.int64()) for x in sums], pa.array(keys, pa.list_(pa.int64()))], names=["id", "n_shingles", "s1", "s2", "keys"])
 
-    described = texts.mapInArrow(describe, "id long, n_shingles long, s1 long, s2 long, keys array<long>").checkpoint()
+    described = stored(texts.mapInArrow(describe, "id long, n_shingles long, s1 long, s2 long, keys array<long>"))
     classes = described.filter("n_shingles > 0").groupBy("s1", "s2").agg(F.min("id").alias("class"), F.first("keys").alias("keys"), F.first("n_shingles").alias("size")).filter("class is not null")
 
     # Keys that at least two classes share.
@@ -149,10 +150,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = 5,
             columns = [[i for i, _ in rows], [int(mix(s).sum(dtype=np.uint64).view(np.int64)) for _, s in rows], [signature(s).astype(np.uint8).tobytes() for _, s in rows], [s.tobytes() for _, s in rows]]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.binary()), strict=True)], names=["class", "digest", "marks", "shingles"])
 
-    sets = texts.join(lookup(known.select(F.col("class").alias("id"))), "id", "left_semi").mapInArrow(sets_of, "class long, digest long, marks binary, shingles binary").dropDuplicates(["class", "digest"]).drop("digest").checkpoint()
+    sets = stored(texts.join(lookup(known.select(F.col("class").alias("id"))), "id", "left_semi").mapInArrow(sets_of, "class long, digest long, marks binary, shingles binary").dropDuplicates(["class", "digest"]).drop("digest"))
 
     def links_of(dealt: DataFrame) -> DataFrame:
-        return dealt.join(sets, "class").groupBy("block").applyInArrow(lambda rows: links_in_block(rows, percent), "a long, b long").distinct().checkpoint()
+        return dealt.join(sets.hint("merge"), "class").groupBy("block").applyInArrow(lambda rows: links_in_block(rows, percent), "a long, b long").distinct().checkpoint()
 
     # Leaders against their circles.
     number = lambda parts: F.pmod(F.xxhash64("class"), F.greatest(parts, F.lit(1))).cast("int")
