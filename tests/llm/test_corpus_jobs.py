@@ -258,12 +258,16 @@ def test_jobs_take_empty_tables(spark, docs):
     assert quality.classify(docs, labels).filter("keep").count() == docs.count()
 
 
-def test_pipeline_keeps_clean_documents_once(spark, data_dir):
+def test_every_pipeline_stage_takes_effect(spark, data_dir):
+    """Each filter drops documents, the removal of passages only shortens them, and most documents stay."""
     source = f"{data_dir}/odd"
-    docs, counts = spark.read.parquet(f"{source}/documents.parquet"), []
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    size = lambda df: df.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    sizes = [size(docs)]
     for _, stage in corpus_pipeline.STAGES[:4]:
         kept = stage(spark, docs, source).checkpoint()
         assert kept.columns == docs.columns
-        counts.append(kept.count())
+        sizes.append(size(kept))
         docs = kept
-    assert counts == sorted(counts, reverse=True) and counts[-1] > 600
+    (n0, _), (n1, _), (n2, b2), (n3, b3), (n4, _) = sizes
+    assert n0 > n1 > n2 == n3 > n4 > 600 and b3 < b2
