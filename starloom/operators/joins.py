@@ -6,7 +6,9 @@
   the bound the join shuffles, and keys that hold a large share of the large
   side (and its NULL keys, which never match) are salted across several tasks
   while the matching lookup rows are replicated once per salt.
-* ``missing_keys`` is an anti join that aggregates the child keys first.
+* ``left_lookup_ids`` is the same join for integer keys.  A lookup too large to
+  broadcast is packed first, a bit per key, so the large table rarely shuffles.
+* ``missing_keys`` is an anti join that counts the keys it leaves.
 """
 
 from __future__ import annotations
@@ -14,9 +16,9 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, IntegralType, StructField, StructType
 
 # A lookup with at most this many rows and bytes is broadcast.  The session
 # setting below overrides the number of rows.
@@ -75,6 +77,10 @@ def _shuffle_partitions(df: DataFrame) -> int:
         return 200
 
 
+def _broadcast_rows(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(BROADCAST_ROWS)) or BROADCAST_ROWS)
+
+
 def left_lookup(
     big: DataFrame,
     lookup: DataFrame,
@@ -93,7 +99,7 @@ def left_lookup(
     setting ``spark.starloom.broadcastRows``, else two million rows.
     """
     if broadcast_rows is None:
-        broadcast_rows = int(big.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(BROADCAST_ROWS)) or BROADCAST_ROWS)
+        broadcast_rows = _broadcast_rows(big)
     small_enough = lookup_rows <= broadcast_rows if lookup_rows is not None else fits_broadcast(lookup, broadcast_rows)
     if small_enough:
         small = F.broadcast(lookup)
@@ -104,6 +110,35 @@ def left_lookup(
     return salted_left_join(big, lookup, big_key, lookup_key, extra)
 
 
+def left_lookup_ids(big: DataFrame, lookup: DataFrame, big_key: str, lookup_key: str, serial: str | None = None, lookup_rows: int | None = None) -> DataFrame:
+    """``left_lookup`` for integer keys; the rows of ``lookup`` must differ.
+
+    Unless ``lookup_rows`` is known to be small, the lookup is packed: 64
+    neighbouring keys with equal columns take one row, with a bit for each.
+    ``serial`` names an integer column that mostly rises with the key, such as
+    a surrogate key; the row keeps its first value, and counting bits gives the
+    others.  Dense keys thus take about a 64th of the rows, which can be
+    broadcast; scattered ones take as many as before, and the join shuffles.
+    """
+    if lookup_rows is not None and lookup_rows <= _broadcast_rows(big):
+        return left_lookup(big, lookup, big_key, lookup_key, lookup_rows=lookup_rows)
+    place = lambda key: key.cast("long").bitwiseAND(F.lit(63)).cast("int")
+    bit = lambda key: F.call_function("shiftleft", F.lit(1).cast("long"), place(key))
+    before = lambda mask, key: F.bit_count(mask.bitwiseAND(F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("long"), place(key)))))
+    block = lambda key: F.shiftright(key.cast("long"), 6)
+
+    own, added = F.col(lookup_key), [c for c in lookup.columns if c != lookup_key]
+    rows = lookup.filter(own.isNotNull()).withColumn("_lblock", block(own))
+    if serial:
+        rows = rows.withColumn("_present", F.bit_or(bit(own)).over(Window.partitionBy("_lblock")))
+        rows = rows.withColumn(serial, F.col(serial) - before(F.col("_present"), own))
+    packed = rows.groupBy("_lblock", *(["_present"] if serial else []), *added).agg(F.bit_or(bit(own)).alias("_holders"))
+    found = left_lookup(big.withColumn("_block", block(F.col(big_key))), packed, "_block", "_lblock", extra=lambda b, v: v["_holders"].bitwiseAND(bit(b[big_key])) != 0)
+    if serial:
+        found = found.withColumn(serial, F.col(serial) + before(F.col("_present"), F.col(big_key)))
+    return found.select(*big.columns, *added)
+
+
 def salted_left_join(
     big: DataFrame,
     lookup: DataFrame,

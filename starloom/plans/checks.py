@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.functions.expr import is_padded
 from starloom.operators import quality
 from starloom.operators.cleanse import current_rows
-from starloom.operators.joins import left_lookup, missing_keys
+from starloom.operators.joins import left_lookup, left_lookup_ids, missing_keys
 from starloom.plans import rules
 from starloom.plans.silver import clean_sales
 from starloom.plans.warehouse import SalesWarehouse
@@ -158,8 +158,8 @@ def fact_dimension_flags(w: SalesWarehouse) -> DataFrame:
     prods = w.dim_products.select(F.col("product_key").alias("_pk")).distinct().withColumn("_has_product", F.lit(True))
     custs = w.dim_customers.select(F.col("customer_key").alias("_ck")).distinct().withColumn("_has_customer", F.lit(True))
     fact = w.fact_sales  # builds the dimensions, whose row counts are known from then on
-    f = left_lookup(fact, prods, "product_key", "_pk", lookup_rows=w.dimension_rows.get("dim_products"))
-    f = left_lookup(f, custs, "customer_key", "_ck", lookup_rows=w.dimension_rows.get("dim_customers"))
+    f = left_lookup_ids(fact, prods, "product_key", "_pk", lookup_rows=w.dimension_rows.get("dim_products"))
+    f = left_lookup_ids(f, custs, "customer_key", "_ck", lookup_rows=w.dimension_rows.get("dim_customers"))
     return f.withColumn("_has_product", F.coalesce("_has_product", F.lit(False))).withColumn(
         "_has_customer", F.coalesce("_has_customer", F.lit(False))
     )

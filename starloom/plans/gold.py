@@ -3,7 +3,7 @@
 Dimensions get dense surrogate keys (see ``operators.keys``) and are
 checkpointed, so the fact and the reports read one fixed numbering.  Lookups of
 the fact go through ``left_lookup``: broadcast when the key map is provably
-small, a salted shuffle otherwise.  Reports aggregate the fact by key first and
+small, a salted shuffle otherwise; customer ids are packed before that.  Reports aggregate the fact by key first and
 attach dimension attributes afterwards, so wide columns never cross a shuffle
 and the NULL-key group is reduced on the map side.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.expr import concat_nullsafe, int_div, month_gap, year_gap
 from starloom.operators.cleanse import current_rows, prefer_source, rename_columns
-from starloom.operators.joins import enrich, left_lookup
+from starloom.operators.joins import enrich, left_lookup, left_lookup_ids
 from starloom.operators.keys import keyed_with_count
 from starloom.operators.segments import band, band_from_top, spending_segment
 from starloom.plans import rules
@@ -104,7 +104,7 @@ def fact_sales(
     prod = products.select(F.col("product_number").alias("_pn"), F.col("product_key"))
     cust = customers.select(F.col("customer_id").alias("_cid"), F.col("customer_key"))
     f = left_lookup(sales, prod, "sls_prd_key", "_pn", lookup_rows=product_rows)
-    f = left_lookup(f, cust, "sls_cust_id", "_cid", lookup_rows=customer_rows)
+    f = left_lookup_ids(f, cust, "sls_cust_id", "_cid", serial="customer_key", lookup_rows=customer_rows)
     return rename_columns(f, {
         "sls_ord_num": "order_number",
         "product_key": "product_key",

@@ -1,8 +1,11 @@
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starloom.operators import joins
 from starloom.operators.joins import left_lookup, missing_keys, salted_left_join
 from starloom.operators.keys import add_surrogate_key
+from starloom.plans import gold
 
 
 def test_surrogate_key_is_dense_and_ordered(spark):
@@ -53,6 +56,44 @@ def test_left_lookup_paths_agree(spark):
     assert broadcast.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(broadcast).count() == 0
 
 
+@pytest.fixture()
+def only_broadcast(spark, monkeypatch):
+    """Lookups above ten rows may not be broadcast, and the large side may not be shuffled."""
+    def shuffled(*args, **kw):
+        raise AssertionError("the large side was shuffled")
+
+    monkeypatch.setattr(joins, "salted_left_join", shuffled)
+    spark.conf.set(joins.BROADCAST_ROWS_CONF, "10")
+    yield
+    spark.conf.unset(joins.BROADCAST_ROWS_CONF)
+
+
+def test_fact_of_many_customers_is_not_shuffled(spark, only_broadcast):
+    ids = [i for i in range(-100, 300) if i % 7]
+    customers = spark.createDataFrame(list(zip(ids + [None], range(1, 400))), "customer_id long, customer_key long")
+    products = spark.createDataFrame([("A", 1)], "product_number string, product_key long")
+    # The sales lines are made up; customer 7 is unknown.
+    lines = [("SO1", "A", c, None, None, None, 1, 1, 1) for c in [*ids, 7, None]]
+    dates = "sls_order_dt date, sls_ship_dt date, sls_due_dt date"
+    sales = spark.createDataFrame(lines, f"sls_ord_num string, sls_prd_key string, sls_cust_id long, {dates}, sls_sales int, sls_quantity int, sls_price int")
+    fact = gold.fact_sales(sales, products, customers, 1, len(ids) + 1)
+    assert sorted(r.customer_key or 0 for r in fact.collect()) == [0, 0, *range(1, len(ids) + 1)]
+
+
+def test_packed_lookup_equals_plain_left_join(spark):
+    # Repeated ids, keys in no order, and the ends of a block and of the range of numbers.
+    pairs = [(k % 150 - 70, (k * 37) % 401) for k in range(401)] + [(63, 1000), (64, 1001), (2**63 - 1, 1002), (-2**63, 1003), (None, 1004)]
+    lookup = spark.createDataFrame([(a, b, "even" if b % 2 == 0 else None) for a, b in pairs], "id long, serial long, label string")
+    big = spark.createDataFrame([(k,) for k in [*range(-90, 100), 2**63 - 1, -2**63, None, 5, 5]], "key long")
+    expected = big.join(lookup, big.key == lookup.id, "left").drop("id")
+    for rows in ("0", "2000000"):
+        spark.conf.set(joins.BROADCAST_ROWS_CONF, rows)
+        for serial in ("serial", None):
+            got = joins.left_lookup_ids(big, lookup, "key", "id", serial=serial)
+            assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+    spark.conf.unset(joins.BROADCAST_ROWS_CONF)
+
+
 def test_left_lookup_with_range_condition(spark):
     big = spark.createDataFrame([(1, 5), (1, 15), (2, 1), (None, 3)], "key int, d int")
     versions = spark.createDataFrame([(1, 0, 9, "a"), (1, 10, None, "b"), (2, 5, None, "c")], "vk int, lo int, hi int, tag string")
