@@ -9,13 +9,15 @@ rather than sales lines.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.baskets import items_together
 from starloom.operators.cleanse import parse_int_dates, repair_measures
-from starloom.operators.joins import interval_lookup, left_lookup
+from starloom.operators.joins import interval_lookup, left_lookup_ids
 from starloom.operators.ranking import add_rows_below
 from starloom.plans import gold, loads
 from starloom.plans.analytics import _dated, _monthly_sales, _sum_long, _wh
@@ -104,27 +106,47 @@ def reconcile_sales_layers(spark, source_dir, as_of=None, *, warehouse=None) ->
     return years.select("order_year", *names, (F.col("silver_amount") - F.col("raw_amount")).alias("repair_difference"), (F.col("fact_amount") - F.col("silver_amount")).alias("fanout_difference"))
 
 
+CUBE_KEYS, CUBE_FLAGS = ["order_year", "country", "category"], ["all_years", "all_countries", "all_categories"]
+
+
+def _subset(left_out: tuple[bool, ...]) -> Callable[[Column], Column]:
+    """What a year, country and category become in one subset: those left out are NULL, and their flag is true."""
+    def of(combination: Column) -> Column:
+        values = [F.when(F.lit(not out), combination[k]).alias(k) for k, out in zip(CUBE_KEYS, left_out)]
+        return F.struct(*values, *[F.lit(out).alias(f) for f, out in zip(CUBE_FLAGS, left_out)])
+
+    return of
+
+
 def sales_by_subset(w) -> DataFrame:
     """Sales, units, orders and customers for all eight subsets of order year, country and category.
 
     Lines are summed up by year, country and category before they are grouped
-    by subset; orders and customers are made distinct first.
+    by subset.  For distinct orders (and customers), the combinations of each
+    are gathered, and orders with the same combinations are counted together;
+    only these few kinds of orders are then spread over the subsets.
     """
     fact = _dated(w.fact_sales).select(F.year("order_date").alias("order_year"), "customer_key", "product_key", "order_number", "sales_amount", "quantity")
-    lines = left_lookup(fact, w.dim_customers.select(F.col("customer_key").alias("_ck"), "country"), "customer_key", "_ck", lookup_rows=w.dimension_rows.get("dim_customers"))
-    lines = left_lookup(lines, w.dim_products.select(F.col("product_key").alias("_pk"), "category"), "product_key", "_pk", lookup_rows=w.dimension_rows.get("dim_products"))
-    keys, flags, names = ["order_year", "country", "category"], ["all_years", "all_countries", "all_categories"], ["total_sales", "total_quantity", "total_orders", "total_customers"]
-    sums = lines.groupBy(keys).agg(_sum_long("sales_amount").alias("total_sales"), _sum_long("quantity").alias("total_quantity"))
+    lines = left_lookup_ids(fact, w.dim_customers.select(F.col("customer_key").alias("_ck"), "country"), "customer_key", "_ck", lookup_rows=w.dimension_rows.get("dim_customers"))
+    lines = left_lookup_ids(lines, w.dim_products.select(F.col("product_key").alias("_pk"), "category"), "product_key", "_pk", lookup_rows=w.dimension_rows.get("dim_products"))
+    keys, names = CUBE_KEYS, ["total_sales", "total_quantity", "total_orders", "total_customers"]
     none = F.lit(None).cast("long")
+    subsets = [_subset(left_out) for left_out in product([False, True], repeat=len(keys))]
 
-    def by_subset(df: DataFrame, measures: dict) -> DataFrame:
-        found = df.cube(keys).agg(*[(F.grouping(k) == 1).alias(f) for k, f in zip(keys, flags)], *[measures.get(n, F.max(none)).alias(n) for n in names])
-        return found.select(*keys, *flags, *names)
+    def by_subset(df: DataFrame, found: Column, measures: dict) -> DataFrame:
+        return df.select(F.explode(found).alias("s"), *[measures.get(n, none).alias(n) for n in names]).select("s.*", *names)
 
-    parts = by_subset(sums, {n: F.sum(n) for n in names[:2]})
-    parts = parts.unionByName(by_subset(lines.select(*keys, "order_number").distinct(), {"total_orders": F.count_distinct("order_number")}))
-    parts = parts.unionByName(by_subset(lines.select(*keys, "customer_key").distinct(), {"total_customers": F.count_distinct("customer_key")}))
-    return parts.groupBy(*keys, *flags).agg(*[F.max(n).alias(n) for n in names])
+    def members(member: str, name: str) -> DataFrame:
+        held = lines.filter(F.col(member).isNotNull()).select(member, *keys).distinct()
+        kinds = held.groupBy(member).agg(F.sort_array(F.collect_list(F.struct(keys))).alias("held")).groupBy("held").agg(F.count("*").alias("n"))
+        each = F.flatten(F.array(*[F.array_distinct(F.transform("held", subset)) for subset in subsets]))
+        return by_subset(kinds, each, {name: F.col("n")})
+
+    sums = lines.groupBy(keys).agg(_sum_long("sales_amount").alias("total_sales"), _sum_long("quantity").alias("total_quantity"))
+    parts = by_subset(sums, F.array(*[subset(F.struct(keys)) for subset in subsets]), {n: F.col(n) for n in names[:2]})
+    parts = parts.unionByName(members("order_number", "total_orders")).unionByName(members("customer_key", "total_customers"))
+    totals = parts.groupBy(*keys, *CUBE_FLAGS).agg(*[F.sum(n).alias(n) for n in names])
+    return totals.fillna(0, names[2:])
 
 
 def sales_cube(spark, source_dir, as_of=None, *, warehouse=None, root=None) -> DataFrame:

@@ -78,3 +78,11 @@ def test_band_null_label(spark):
     ages = spark.createDataFrame([(19,), (None,)], "a int")
     got = [r[0] for r in ages.select(band("a", rules.AGE_BANDS, rules.AGE_BAND_DEFAULT, null_label="Unknown")).collect()]
     assert got == ["Under 20", "Unknown"]
+
+
+def test_cube_does_not_multiply_lines(spark, data_dir):
+    from starloom.plans.insights import sales_by_subset
+    from starloom.plans.warehouse import SalesWarehouse
+
+    totals = sales_by_subset(SalesWarehouse(spark, f"{data_dir}/sf0.001", "2025-01-01"))
+    assert "Expand" not in totals._jdf.queryExecution().optimizedPlan().toString()
