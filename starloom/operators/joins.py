@@ -30,6 +30,9 @@ BROADCAST_ROWS_CONF = "spark.starloom.broadcastRows"
 HOT_KEY_SHARE = 0.01
 MAX_HOT_KEYS = 100
 
+# Rows meet all intervals of their key if no key has more than this many, one for each day of a month.
+FEW_INTERVALS = 31
+
 
 def enrich(master: DataFrame, lookups: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
     """Left-join each ``(lookup, master_key, lookup_key)`` to the master in turn.
@@ -194,8 +197,10 @@ def interval_lookup(
     intervals; the bound on candidates below holds when the intervals of one
     chain do not overlap, as rebuilt validity ranges do.
 
-    No step pairs every row of a key with every interval of that key:
-    empty intervals (end before start) can never match and are dropped;
+    Empty intervals (end before start) can never match and are dropped.  While
+    no key has more than ``FEW_INTERVALS`` others, rows join on the key plus the
+    containment test, so the lookup stays as small as the intervals.  Otherwise
+    no step pairs every row of a key with every interval of that key:
     closed intervals are split into the calendar months they cover; each
     open-ended interval is paired only with the distinct months in which its
     key has rows.  Rows then join on (key, month) plus the containment test,
@@ -208,7 +213,14 @@ def interval_lookup(
     def bucket_of(key: Column, m: Column) -> Column:
         return F.when(key.isNotNull() & m.isNotNull(), F.concat(key.cast("string"), F.lit("|"), m.cast("string")))
 
+    def contains(b: DataFrame, v: DataFrame) -> Column:
+        return (v[start] <= b[point]) & (v[end].isNull() | (v[end] >= b[point]))
+
     usable = intervals.filter(F.col(end).isNull() | (F.col(end) >= F.col(start)))
+    most = usable.filter(F.col(lookup_key).isNotNull()).groupBy(lookup_key).agg(F.count("*").alias("_n")).agg(F.max("_n")).first()[0]
+    if (most or 0) <= FEW_INTERVALS:
+        return left_lookup(big, usable, big_key, lookup_key, extra=contains)
+
     first = F.trunc(F.col(start), "month")
     closed = usable.filter(F.col(end).isNotNull()).withColumn(
         "_month", F.explode(F.sequence(first, F.trunc(F.col(end), "month"), F.expr("interval 1 month")))
@@ -225,10 +237,6 @@ def interval_lookup(
     lookup = closed.unionByName(open_rows).withColumn("_lbucket", bucket_of(F.col(lookup_key), F.col("_month")))
     lookup = lookup.drop("_month", lookup_key)
     probe = big.withColumn("_bucket", bucket_of(F.col(big_key), month))
-
-    def contains(b: DataFrame, v: DataFrame) -> Column:
-        return (v[start] <= b[point]) & (v[end].isNull() | (v[end] >= b[point]))
-
     return left_lookup(probe, lookup, "_bucket", "_lbucket", extra=contains).drop("_bucket")
 
 

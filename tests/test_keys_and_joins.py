@@ -94,6 +94,15 @@ def test_packed_lookup_equals_plain_left_join(spark):
     spark.conf.unset(joins.BROADCAST_ROWS_CONF)
 
 
+def test_few_intervals_are_not_split_into_months(spark, only_broadcast):
+    import datetime as dt
+
+    versions = spark.createDataFrame([("a", 1, dt.date(2000, 1, 1), dt.date(2009, 12, 31)), ("a", 2, dt.date(2010, 1, 1), None)], "vk string, vid int, s date, e date")
+    big = spark.createDataFrame([("a", dt.date(y, 6, 1)) for y in range(1999, 2012)] + [("b", dt.date(2000, 6, 1)), (None, None)], "k string, d date")
+    got = joins.interval_lookup(big, versions, "k", "d", "vk", "s", "e")
+    assert sorted(r.vid or 0 for r in got.collect()) == [0] * 3 + [1] * 10 + [2] * 2
+
+
 def test_left_lookup_with_range_condition(spark):
     big = spark.createDataFrame([(1, 5), (1, 15), (2, 1), (None, 3)], "key int, d int")
     versions = spark.createDataFrame([(1, 0, 9, "a"), (1, 10, None, "b"), (2, 5, None, "c")], "vk int, lo int, hi int, tag string")
