@@ -245,12 +245,17 @@ def missing_keys(
 ) -> DataFrame:
     """Child keys that match no parent key, with the number of child rows holding each.
 
-    NULL child keys are skipped; a NULL parent key hides nothing.  Child keys
-    are counted before the anti join, so each distinct key crosses the shuffle
-    once per task.
+    NULL child keys are skipped; a NULL parent key hides nothing.  Only missing
+    keys are counted, so no task holds the keys that are found.
     """
     ck = F.col(child_key) if isinstance(child_key, str) else child_key
     pk = F.col(parent_key) if isinstance(parent_key, str) else parent_key
-    counted = child.filter(ck.isNotNull()).groupBy(ck.alias("_key")).agg(F.count(F.lit(1)).alias("rows"))
-    parents = parent.select(pk.alias("_key")).filter(F.col("_key").isNotNull()).distinct()
-    return counted.join(parents, "_key", "left_anti").withColumnRenamed("_key", "missing_key")
+    keys = child.filter(ck.isNotNull()).select(ck.alias("_key"))
+    parents = parent.filter(pk.isNotNull()).select(pk.alias("_parent"))
+    if all(isinstance(df.schema[0].dataType, IntegralType) for df in (keys, parents)):
+        known = left_lookup_ids(keys, parents.distinct().withColumn("_known", F.lit(True)), "_key", "_parent")
+        missing = known.filter(F.col("_known").isNull())
+    else:
+        small = F.broadcast(parents) if fits_broadcast(parents, _broadcast_rows(child)) else parents
+        missing = keys.join(small, F.col("_key") == F.col("_parent"), "left_anti")
+    return missing.groupBy(F.col("_key").alias("missing_key")).agg(F.count(F.lit(1)).alias("rows"))

@@ -103,6 +103,13 @@ def test_few_intervals_are_not_split_into_months(spark, only_broadcast):
     assert sorted(r.vid or 0 for r in got.collect()) == [0] * 3 + [1] * 10 + [2] * 2
 
 
+def test_found_keys_are_not_counted(spark):
+    child, parent = (spark.createDataFrame([(c,) for c in text], "k string") for text in ("aabbbc", "abd"))
+    missing = missing_keys(child, parent, "k", "k")
+    assert [tuple(r) for r in missing.collect()] == [("c", 1)]
+    assert missing._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
+
+
 def test_left_lookup_with_range_condition(spark):
     big = spark.createDataFrame([(1, 5), (1, 15), (2, 1), (None, 3)], "key int, d int")
     versions = spark.createDataFrame([(1, 0, 9, "a"), (1, 10, None, "b"), (2, 5, None, "c")], "vk int, lo int, hi int, tag string")
