@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.expr import parse_int_date
 from starloom.operators.cleanse import exact_measures
-from starloom.operators.joins import left_lookup
+from starloom.operators.joins import left_lookup, left_lookup_ids
 from starloom.operators.keys import keyed_with_count
 from starloom.operators.quality import bad_measures
 from starloom.plans.loads import _new_gold_layer
@@ -109,7 +109,7 @@ def quarantine_sales_lines(spark: SparkSession, source_dir: str, as_of=None, roo
     )
     products = w.products.select(F.col("prd_key").alias("_pk")).distinct().withColumn("_product", F.lit(True))
     customers = w.customers.select(F.col("cst_id").alias("_ck")).distinct().withColumn("_customer", F.lit(True))
-    lines = left_lookup(left_lookup(lines, products, "sls_prd_key", "_pk"), customers, "sls_cust_id", "_ck")
+    lines = left_lookup_ids(left_lookup(lines, products, "sls_prd_key", "_pk"), customers, "sls_cust_id", "_ck")
 
     either = lambda tests: F.coalesce(F.array_max(F.array(*tests)), F.lit(False))
     plausible = lambda c: F.coalesce(F.col(c).between(F.lit(dt.date(1900, 1, 1)), F.lit(dt.date(2050, 1, 1))), F.lit(False))

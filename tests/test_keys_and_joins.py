@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from starloom.operators import joins
 from starloom.operators.joins import left_lookup, missing_keys, salted_left_join
 from starloom.operators.keys import add_surrogate_key
-from starloom.plans import gold
+from starloom.plans import deliveries, gold
 
 
 def test_surrogate_key_is_dense_and_ordered(spark):
@@ -110,6 +110,11 @@ def test_found_keys_are_not_counted(spark):
     assert missing._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
 
 
+def test_quarantine_of_many_customers_is_not_shuffled(spark, data_dir, scratch, only_broadcast):
+    spark.conf.set(joins.BROADCAST_ROWS_CONF, "149")  # as many as there are product versions, but fewer than customers
+    assert deliveries.quarantine_sales_lines(spark, f"{data_dir}/sf0.01", root=scratch).count() > 0
+
+
 def test_left_lookup_with_range_condition(spark):
     big = spark.createDataFrame([(1, 5), (1, 15), (2, 1), (None, 3)], "key int, d int")
     versions = spark.createDataFrame([(1, 0, 9, "a"), (1, 10, None, "b"), (2, 5, None, "c")], "vk int, lo int, hi int, tag string")
