@@ -118,6 +118,16 @@ def fact_sales(
     })
 
 
+def add_distinct_count(totals: DataFrame, lines: DataFrame, key: str, member: str, name: str) -> DataFrame:
+    """Adds how many different non-NULL values of ``member`` the lines of each ``key`` hold; a NULL key is one of its own.
+
+    Only the two columns are grouped, so no task holds the sums once per member."""
+    pairs = lines.filter(F.col(member).isNotNull()).select(F.col(key).alias("_key"), member).distinct()
+    counts = pairs.groupBy("_key").agg(F.count(F.lit(1)).alias("_members"))
+    joined = totals.join(counts, totals[key].eqNullSafe(counts["_key"]), "left")
+    return joined.withColumn(name, F.coalesce("_members", F.lit(0))).drop("_key", "_members")
+
+
 def customer_totals(fact: DataFrame, dated_only: bool = True) -> DataFrame:
     """Per customer key (NULL one group): lines, sales, units, products, first and last order."""
     f = fact.filter(F.col("order_date").isNotNull()) if dated_only else fact
@@ -136,12 +146,7 @@ def report_customers(fact: DataFrame, customers: DataFrame, as_of: dt.date, dist
     lifespan and averages.  ``total_orders`` counts lines unless ``distinct_orders``."""
     totals = customer_totals(fact)
     if distinct_orders:
-        orders = fact.filter(F.col("order_date").isNotNull()).groupBy("customer_key").agg(
-            F.count_distinct("order_number").alias("_orders")
-        )
-        totals = totals.join(orders, totals["customer_key"].eqNullSafe(orders["customer_key"]), "left").drop(
-            orders["customer_key"]
-        ).withColumn("total_orders", F.col("_orders")).drop("_orders")
+        totals = add_distinct_count(totals, fact.filter(F.col("order_date").isNotNull()), "customer_key", "order_number", "total_orders")
     attrs = customers.select("customer_key", "customer_number", "first_name", "last_name", "birthdate")
     joined = totals.join(attrs, "customer_key", "left")
     age = year_gap(F.col("birthdate"), F.lit(as_of))
@@ -174,13 +179,13 @@ def report_products(fact: DataFrame, products: DataFrame, as_of: dt.date) -> Dat
     unit = F.when(usable, F.col("sales_amount").cast("decimal(20,0)") / F.col("quantity").cast("decimal(10,0)"))
     totals = f.groupBy("product_key").agg(
         F.sum(F.col("sales_amount").cast("long")).alias("_sales"),
-        F.count_distinct("order_number").alias("_orders"),
         F.sum(F.col("quantity").cast("long")).alias("total_quantity_sold"),
-        F.count_distinct("customer_key").alias("total_customers"),
         F.avg(unit).alias("_unit_price"),
         F.min("order_date").alias("_first"),
         F.max("order_date").alias("last_order_date"),
     )
+    totals = add_distinct_count(totals, f, "product_key", "order_number", "_orders")
+    totals = add_distinct_count(totals, f, "product_key", "customer_key", "total_customers")
     attrs = products.select("product_key", "product_name", "category", "subcategory", "cost")
     joined = totals.join(attrs, "product_key", "left")
     lifespan = month_gap("_first", "last_order_date")

@@ -54,6 +54,17 @@ def test_report_products_price_rounds_half_away(spark):
     assert (r.total_customers, r.customer_lifespan_with_website, r.average_order_revenue, r.average_monthly_revenue) == (2, 2, 0, 0)
 
 
+def test_report_products_counts_without_multiplying_lines(spark):
+    day = dt.date(2001, 1, 5)
+    rows = [("A", 1, 7, day), ("A", 1, 7, day), ("B", 1, 7, day), ("B", 1, None, day), ("C", None, 8, day), ("C", None, 9, day), (None, 2, None, day)]
+    fact = spark.createDataFrame([(o, p, c, d, d, d, 10, 1, 10) for o, p, c, d in rows], FACT)
+    products = spark.createDataFrame([(1, "P", "C", "S", 5)], "product_key bigint, product_name string, category string, subcategory string, cost int")
+    out = report_products(fact, products, AS_OF)
+    found = {r["product_key"]: (r["total_quantity_sold"], r["total_customers"], r["average_order_revenue"]) for r in out.collect()}
+    assert found == {1: (4, 1, 20), None: (2, 2, 20), 2: (1, 0, 0)}
+    assert "Expand" not in out._jdf.queryExecution().executedPlan().toString()
+
+
 def test_period_comparisons(spark):
     years = spark.createDataFrame([("p", 1995, 10), ("p", 1997, 11)], "name string, y int, s long")
     out = trends.period_over_period(trends.compare_to_average(years, "name", "s"), ["name"], "y", "s", "py")
