@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from starloom.functions.expr import is_padded
+from starloom.operators.joins import BROADCAST_ROWS
+from starloom.session import checkpoint_dir
 
 
 def _pairs(df: DataFrame, cols: Sequence[str], prefix: str = "", as_text: bool = True) -> DataFrame:
@@ -199,3 +201,17 @@ def count_rows_matching(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame
     return row.unpivot([], list(rules), "check_name", "violations").select(
         "check_name", F.col("violations").cast("long")
     )
+
+
+def repeated_rows(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """Each distinct row that occurs more than once, with its number of ``copies``.
+
+    Rows are first counted by a hash, which takes little memory; only those whose
+    hash repeats are then compared in full.  Above ``most`` repeated
+    hashes, all rows are compared at once.
+    """
+    checkpoint_dir(df.sparkSession)
+    mark = F.xxhash64(*df.columns)
+    repeated = df.groupBy(mark.alias("_mark")).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_mark").checkpoint()
+    rows = df.join(F.broadcast(repeated), mark == F.col("_mark"), "left_semi") if repeated.count() <= most else df
+    return rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)

@@ -18,7 +18,7 @@ from starloom.operators import explore, trends
 from starloom.operators.cleanse import prefer_source, preview_changes, repair_measures
 from starloom.operators.dedupe import dedupe_latest
 from starloom.operators.joins import interval_lookup, left_lookup
-from starloom.operators.quality import bad_measures, source_conflicts, text_length
+from starloom.operators.quality import bad_measures, repeated_rows, source_conflicts, text_length
 from starloom.operators.quality import profile_columns as profile
 from starloom.operators.segments import band, band_counts, spending_segment
 from starloom.plans import rules
@@ -435,7 +435,7 @@ def customer_record_history(spark, source_dir, as_of=None, *, warehouse=None) ->
 def duplicate_sales_lines(spark, source_dir, as_of=None, *, warehouse=None) -> DataFrame:
     """Raw sales lines delivered more than once, with their number of copies."""
     raw = _wh(spark, source_dir, as_of, warehouse).raw("crm_sales_details")
-    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    return repeated_rows(raw)
 
 
 def preview_cleansing_changes(spark, source_dir, as_of=None, *, warehouse=None) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from starloom.operators import joins
 from starloom.operators.joins import left_lookup, missing_keys, salted_left_join
 from starloom.operators.keys import add_surrogate_key
+from starloom.operators.quality import repeated_rows
 from starloom.plans import deliveries, gold
 
 
@@ -149,7 +150,7 @@ def test_reports_do_not_depend_on_partition_count(spark, data_dir):
 
 
 def test_missing_and_conflict_checks(spark):
-    from starloom.operators.quality import check_missing, source_conflicts
+    from starloom.operators.quality import repeated_rows, check_missing, source_conflicts
 
     df = spark.createDataFrame([("n/a", "F"), (None, None), ("Male", "M"), ("Male", "M")], "a string, b string")
     assert check_missing(df, "a").count() == 2
@@ -180,3 +181,13 @@ def test_interval_lookup_matches_brute_force(spark):
     expected = big.join(iv, cond, "left").drop("vk")
     assert got.count() == expected.count()
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
+
+
+def test_only_rows_with_repeated_hash_are_compared(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("a", None), ("a", None), ("a", None), ("b", 1), (None, 1)], "s string, n int")
+    plans = []
+    for most in (10, 0):
+        out = repeated_rows(df, most)
+        assert {tuple(r) for r in out.collect()} == {("a", 1, 2), ("a", None, 3)}
+        plans.append("LeftSemi" in out._jdf.queryExecution().executedPlan().toString())
+    assert plans == [True, False]
