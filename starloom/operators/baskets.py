@@ -31,9 +31,11 @@ def items_together(lines: DataFrame, basket: str, item: str, block_items: int =
     checkpoint_dir(lines.sparkSession)
     held = lines.filter(F.col(basket).isNotNull() & F.col(item).isNotNull()).select(F.col(basket).alias("basket"), F.col(item).alias("item")).distinct().checkpoint()
     sizes = held.groupBy("basket").agg(F.count("*").alias("n"))
-    n_baskets = sizes.count()
-    large = sizes.filter(F.col("n") > block_items).select(F.col("basket").alias("_large"), F.ceil(F.col("n") / block_items).cast("int").alias("blocks"))
-    dealt = left_lookup(held, large, "basket", "_large").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    n_baskets, n_large = sizes.agg(F.count("*"), F.count_if(F.col("n") > block_items)).first()
+    dealt = held.withColumn("blocks", F.lit(1))
+    if n_large:
+        large = sizes.filter(F.col("n") > block_items).select(F.col("basket").alias("_large"), F.ceil(F.col("n") / block_items).cast("int").alias("_blocks"))
+        dealt = left_lookup(dealt, large, "basket", "_large", lookup_rows=n_large).withColumn("blocks", F.coalesce("_blocks", "blocks"))
     dealt = dealt.withColumn("block", F.pmod(F.hash("item"), F.col("blocks")))
     rows = dealt.select("basket", "item", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     rows = rows.groupBy("basket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).agg(F.sort_array(F.collect_list(F.struct("item", "block"))).alias("members"))

@@ -3,6 +3,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starloom.operators import joins
+from starloom.operators.baskets import items_together
 from starloom.operators.joins import left_lookup, missing_keys, salted_left_join
 from starloom.operators.keys import add_surrogate_key
 from starloom.operators.quality import repeated_rows
@@ -191,3 +192,10 @@ def test_only_rows_with_repeated_hash_are_compared(spark):
         assert {tuple(r) for r in out.collect()} == {("a", 1, 2), ("a", None, 3)}
         plans.append("LeftSemi" in out._jdf.queryExecution().executedPlan().toString())
     assert plans == [True, False]
+
+
+def test_small_baskets_are_not_looked_up_among_large_ones(spark):
+    lines = spark.createDataFrame([("o1", "a"), ("o1", "b"), ("o1", "c"), ("o2", "a"), ("o2", "b")], "o string, i string")
+    whole, dealt = (items_together(lines, "o", "i", block_items=n) for n in (100, 2))
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, dealt.collect()))
+    assert ["_large" in df._jdf.queryExecution().optimizedPlan().toString() for df in (whole, dealt)] == [False, True]
