@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -160,6 +161,17 @@ def test_benchmark_windows_are_found(spark, docs, rows):
     same(decontamination.benchmark_hits(docs, spark.createDataFrame(items, "item_id long, text string")), ["doc_id", "n_words", "n_hit", "items"], expected)
 
 
+def test_texts_are_cut_into_pieces_without_an_object_each():
+    texts = pa.array([b"left out", b"One  two\none ", b"", b" one"], pa.binary()).slice(1)
+    found = language_model.TextPieces(texts)
+    assert isinstance(found.names, pa.BinaryArray)
+    assert [found.names[i].as_py() for i in found.flat] == [b"One", b"  two", b"\none", b" ", b" one"]
+    assert found.row.tolist() == [0, 0, 0, 0, 2]
+    one, two, again, blank, last = found.words[found.flat]
+    assert one == again == last != two and blank == 0
+    assert [x & 255 if x >= 0 else None for x in found.letter.tolist()] == [ord("O"), ord("t"), ord("o"), None, ord("o")]
+
+
 def test_base_score_is_the_unigram_model_and_the_other_beats_chance(docs, rows):
     held_out = lambda i: (i or 0) % 4 == 1
     split = lambda t: [*(t or "").encode().lower().split(), None]
