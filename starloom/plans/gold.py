@@ -131,14 +131,14 @@ def add_distinct_count(totals: DataFrame, lines: DataFrame, key: str, member: st
 def customer_totals(fact: DataFrame, dated_only: bool = True) -> DataFrame:
     """Per customer key (NULL one group): lines, sales, units, products, first and last order."""
     f = fact.filter(F.col("order_date").isNotNull()) if dated_only else fact
-    return f.groupBy("customer_key").agg(
+    totals = f.groupBy("customer_key").agg(
         F.count("order_number").alias("total_orders"),
         F.sum(F.col("sales_amount").cast("long")).alias("total_sales"),
         F.sum(F.col("quantity").cast("long")).alias("total_quantity_purchased"),
-        F.count_distinct("product_key").alias("total_products"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
+    return add_distinct_count(totals, f, "customer_key", "product_key", "total_products")
 
 
 def report_customers(fact: DataFrame, customers: DataFrame, as_of: dt.date, distinct_orders: bool = False) -> DataFrame:

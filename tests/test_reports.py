@@ -65,6 +65,17 @@ def test_report_products_counts_without_multiplying_lines(spark):
     assert "Expand" not in out._jdf.queryExecution().executedPlan().toString()
 
 
+def test_report_customers_counts_products_apart_from_sums(spark):
+    day = dt.date(2001, 1, 5)
+    rows = [("A", 1, 7, day), ("A", 1, 7, day), ("A", None, 7, day), ("B", 2, 7, None), ("C", 3, None, day), ("C", 4, None, day), ("D", None, 8, day)]
+    fact = spark.createDataFrame([(o, p, c, d, d, d, 10, 1, 10) for o, p, c, d in rows], FACT)
+    customers = spark.createDataFrame([(7, "AW7", "Ann", None, None)], "customer_key bigint, customer_number string, first_name string, last_name string, birthdate date")
+    out = report_customers(fact, customers, AS_OF)
+    assert {r["customer_key"]: (r["total_orders"], r["total_sales"], r["total_products"]) for r in out.collect()} == {7: (3, 30, 1), None: (2, 20, 2), 8: (1, 10, 0)}
+    # Sums kept per customer and product would take a row for nearly every line.
+    assert "count(distinct" not in out._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_period_comparisons(spark):
     years = spark.createDataFrame([("p", 1995, 10), ("p", 1997, 11)], "name string, y int, s long")
     out = trends.period_over_period(trends.compare_to_average(years, "name", "s"), ["name"], "y", "s", "py")
