@@ -46,7 +46,7 @@ def write_counted(df: DataFrame, path: str, count_values: bool = False) -> tuple
     obs = Observation()
     columns = df.schema.fields if count_values else []
     filled = [F.count(F.nullif(F.col(c.name), F.lit("")) if c.dataType == StringType() else F.col(c.name)).alias(f"v{i}") for i, c in enumerate(columns)]
-    df.observe(obs, F.count(F.lit(1)).alias("rows"), *filled).write.mode("overwrite").parquet(path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows"), *filled).write.mode("overwrite").option("compression", "zstd").parquet(path)
     found = obs.get
     return found["rows"], sum(found[f"v{i}"] for i in range(len(columns))) if count_values else None
 
@@ -320,7 +320,7 @@ def _publish_gold(spark, source_dir, as_of, root, name: str) -> DataFrame:
         build_gold_tables(spark, root, w.as_of, w, snapshot)
     else:
         layer = _new_gold_layer()
-        w.gold(name).write.parquet(table_path(root, layer, name))
+        w.gold(name).write.option("compression", "zstd").parquet(table_path(root, layer, name))
         publish_gold(spark, root, layer, [name], snapshot)
     return read_table(spark, root, "gold", name)
 

@@ -35,6 +35,12 @@ def test_refresh_is_idempotent_and_audited(spark, data_dir, scratch):
     assert checks["customer_key_repeats"] == 0 and checks["product_key_repeats"] == 0
 
 
+def test_written_tables_are_compressed_well(spark, scratch):
+    assert loads.write_counted(spark.range(3), f"{scratch}/t") == (3, None)
+    files = [f"{scratch}/t/{f}" for f in os.listdir(f"{scratch}/t") if f.endswith(".parquet")]
+    assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files if pq.ParquetFile(f).metadata.num_rows} == {"ZSTD"}
+
+
 def test_failed_load_is_recorded_then_raised(spark, scratch):
     with pytest.raises(loads.LoadError) as err:
         loads.load_bronze_tables(spark, f"{scratch}/no-such-folder", scratch)
