@@ -62,12 +62,15 @@ def parse_int_date(c: ColumnOrName) -> Column:
 
     Only values with exactly eight digits that name a real calendar day give a
     date; 0, NULL, negatives, other lengths and impossible days give NULL.
+    The expression is kept short: Java doesn't compile a generated method of
+    more than 8,000 bytes, and one method holds a line's dates, repairs and lookups.
     """
     c = _col(c)
-    y = F.call_function("div", c, F.lit(10000))
-    m = F.pmod(F.call_function("div", c, F.lit(100)), F.lit(100))
-    d = F.pmod(c, F.lit(100))
-    return F.when(c.between(10000000, 99999999), calendar_date(y, m, d))
+    month_day = c % F.lit(10000)
+    first = F.make_date(F.call_function("div", c, F.lit(10000)), F.call_function("div", month_day, F.lit(100)), F.lit(1))
+    day = month_day % F.lit(100)
+    real = day.between(1, F.dayofmonth(F.last_day(first)))
+    return F.when(c.between(10000000, 99999999) & month_day.between(100, 1299), F.when(real, F.date_add(first, (day - 1).cast("int"))))
 
 
 def parse_iso_date(c: ColumnOrName) -> Column:
